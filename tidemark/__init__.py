@@ -14,3 +14,11 @@ that Catalyst plans, prunes and pushes down the whole job.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package that run on executors (pandas UDFs, the
+# fetch policy) are shipped by value, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -26,8 +26,10 @@ ORDER_COLUMNS = ["order_id", "customer_name", "amount", "order_date", "status",
 # One record: quoted chunks (which may hold line breaks) and unquoted runs, up to a
 # line end or the end of the text. An unterminated quote runs to the end.
 _RECORD = r'\G((?:"[^"]*+"|[^"\r\n]++)*+(?:"[^"]*+\z)?)(?:\r\n|\n|\r|\z)'
-# One field of a record: at the start or after a comma, quoted chunks and unquoted runs.
-_FIELD = r'\G(?:^|,)((?:"[^"]*+"|[^",]++)*+(?:"[^"]*+\z)?)'
+# One field of a record prefixed with ',': the separator, then quoted chunks and
+# unquoted runs. Every match consumes its separator, so empty fields never make
+# an empty match (after which \G could not continue).
+_FIELD = r'\G,((?:"[^"]*+"|[^",]++)*+(?:"[^"]*+\z)?)'
 
 
 def _unquote(field: Column) -> Column:
@@ -37,7 +39,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), _unquote)
 
 
 def parse_records(files: DataFrame, content: str = "content", keep=("file_path",),
