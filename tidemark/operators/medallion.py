@@ -60,29 +60,15 @@ def flatten_company(users: DataFrame) -> DataFrame:
     return users.withColumn("company_name", name.cast("string"))
 
 
-def author_columns(users: DataFrame) -> DataFrame:
-    """Users narrowed to the join key and the three author columns Silver keeps."""
-    return flatten_company(users).select(
-        F.col("id").alias("author_id"),
-        F.col("name").alias("user_name"),
-        F.col("email").alias("user_email"),
-        "company_name",
-    )
-
-
 def join_posts_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Inner equi-join ``posts.userId = users.id``; orphan and null-author posts drop out."""
-    authors = author_columns(users)
-    return posts.join(authors, posts["userId"] == authors["author_id"], "inner").drop("author_id")
+    author_rows = authors(users)
+    return posts.join(author_rows, posts["userId"] == author_rows["author_id"], "inner").drop("author_id")
 
 
 def comments_per_post(comments: DataFrame) -> DataFrame:
     """``(postId, comment_count)`` for every non-null postId, repeated rows counted."""
-    return (
-        comments.where(F.col("postId").isNotNull())
-        .groupBy("postId")
-        .agg(F.count(F.lit(1)).alias("comment_count"))
-    )
+    return counts_per_post(comments)
 
 
 def join_comment_counts(posts: DataFrame, counts: DataFrame, id_col: str = "id") -> DataFrame:
@@ -117,40 +103,47 @@ def is_non_empty(c: str) -> F.Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def ranked_posts(users: DataFrame, posts: DataFrame, comments: DataFrame, extra_keys=()) -> DataFrame:
-    """Joined, counted and ranked posts before the empty-text filter.
+def slim_posts(posts: DataFrame, extra_keys=()) -> DataFrame:
+    """Posts reduced to ids, title, word counts and a ``keep`` flag (title and body non-empty).
 
-    Carries ``userId`` and a ``keep`` flag (title and body present and non-empty)
-    instead of the body text. ``extra_keys`` (e.g. a fetch round id) are added to
-    every join and partition key, so independent rounds never mix.
+    The body text is dropped here, before any shuffle.
     """
-    keys = list(extra_keys)
-    slim_posts = with_word_counts(posts.select(*keys, "id", "userId", "title", "body")).withColumn(
+    return with_word_counts(posts.select(*extra_keys, "id", "userId", "title", "body")).withColumn(
         "keep", is_non_empty("title") & is_non_empty("body")
     ).drop("body")
-    authors = flatten_company(users).select(
-        *keys,
+
+
+def authors(users: DataFrame, extra_keys=()) -> DataFrame:
+    """Users as join key plus the author columns Silver keeps."""
+    return flatten_company(users).select(
+        *extra_keys,
         F.col("id").alias("author_id"),
         F.col("name").alias("user_name"),
         F.col("email").alias("user_email"),
         "company_name",
     )
-    cond = slim_posts["userId"] == authors["author_id"]
-    for k in keys:
-        cond = cond & (slim_posts[k] == authors[k])
-    joined = slim_posts.join(authors, cond, "inner").drop("author_id", *[authors[k] for k in keys])
 
-    counts = (
+
+def counts_per_post(comments: DataFrame, extra_keys=()) -> DataFrame:
+    return (
         comments.where(F.col("postId").isNotNull())
-        .groupBy(*keys, "postId")
+        .groupBy(*extra_keys, "postId")
         .agg(F.count(F.lit(1)).alias("comment_count"))
     )
+
+
+def join_and_rank(posts: DataFrame, author_rows: DataFrame, counts: DataFrame, extra_keys=()) -> DataFrame:
+    """Join slim posts to authors (inner) and counts (left, 0 when none), then rank per author."""
+    keys = list(extra_keys)
+    cond = posts["userId"] == author_rows["author_id"]
+    for k in keys:
+        cond = cond & (posts[k] == author_rows[k])
+    joined = posts.join(author_rows, cond, "inner").drop("author_id", *[author_rows[k] for k in keys])
     cond = joined["id"] == counts["postId"]
     for k in keys:
         cond = cond & (joined[k] == counts[k])
     joined = joined.join(counts, cond, "left").drop("postId", *[counts[k] for k in keys])
     joined = joined.withColumn("comment_count", F.coalesce(F.col("comment_count"), F.lit(0).cast("bigint")))
-
     if keys:
         group = "_round_author"
         joined = joined.withColumn(group, F.struct(*keys, "userId"))
@@ -158,6 +151,18 @@ def ranked_posts(users: DataFrame, posts: DataFrame, comments: DataFrame, extra_
     return dense_rank_by_length(joined)
 
 
+def ranked_posts(users: DataFrame, posts: DataFrame, comments: DataFrame, extra_keys=()) -> DataFrame:
+    """Joined, counted and ranked posts before the empty-text filter.
+
+    Carries ``userId`` and a ``keep`` flag (title and body present and non-empty)
+    instead of the body text. ``extra_keys`` (e.g. a fetch round id) are added to
+    every join and partition key, so independent rounds never mix.
+    """
+    return join_and_rank(
+        slim_posts(posts, extra_keys), authors(users, extra_keys), counts_per_post(comments, extra_keys), extra_keys
+    )
+
+
 def silver_projection(ranked: DataFrame, extra_keys=()) -> DataFrame:
     """Keep non-empty posts and give Silver its nine columns (body and author id dropped)."""
     return ranked.where(F.col("keep")).select(
