@@ -153,3 +153,75 @@ def medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(gold_path).select(
         F.col(ROUND).cast("bigint").alias(ROUND), "user_name", "total_posts", "total_comments_received", "avg_body_length"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+ATTEMPTS_SQL = """
+WITH r AS (
+  SELECT *, coalesce(http_status BETWEEN 200 AND 299, false)
+              AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'ARRAY' ELSE false END AS ok
+  FROM api_responses),
+q AS (
+  SELECT batch_id, entity, count(*)::BIGINT AS attempts, min(attempt) FILTER (WHERE ok) AS success_attempt,
+         arg_max_null(http_status, attempt) AS final_status,
+         bool_or(attempt = 1 AND NOT ok) AS f1, bool_or(attempt = 2 AND NOT ok) AS f2,
+         coalesce(bool_or(attempt = 1 AND ok), false) AS ok1, coalesce(bool_or(attempt = 2 AND ok), false) AS ok2,
+         coalesce(bool_or(attempt = 3 AND ok), false) AS ok3
+  FROM r GROUP BY batch_id, entity),
+s AS (
+  SELECT r.batch_id, r.entity, r.requested_at, r.payload FROM r JOIN q
+    ON r.batch_id = q.batch_id AND r.entity = q.entity AND r.attempt = q.success_attempt)
+"""
+
+FETCH_RETRY_OUTCOME_SQL = ATTEMPTS_SQL + """
+SELECT batch_id, entity, attempts, success_attempt::INT AS success_attempt, success_attempt IS NOT NULL AS succeeded,
+       (CASE WHEN coalesce(f1, false) AND coalesce(success_attempt > 1, true) THEN 1 ELSE 0 END
+        + CASE WHEN coalesce(f2, false) AND coalesce(success_attempt > 2, true) THEN 2 ELSE 0 END)::BIGINT
+         AS wait_seconds,
+       final_status::INT AS final_status
+FROM q"""
+
+FETCH_RETRY_ROUNDS_SQL = ATTEMPTS_SQL + """
+SELECT 1::INT AS round, count(*)::BIGINT AS attempted, count_if(ok1)::BIGINT AS succeeded,
+       count_if(NOT ok1)::BIGINT AS failed, 0::BIGINT AS wait_before_seconds FROM q
+UNION ALL
+SELECT 2, count_if(NOT ok1), count_if(NOT ok1 AND ok2), count_if(NOT ok1 AND NOT ok2), 1 FROM q
+UNION ALL
+SELECT 3, count_if(NOT ok1 AND NOT ok2), count_if(NOT ok1 AND NOT ok2 AND ok3),
+       count_if(NOT ok1 AND NOT ok2 AND NOT ok3), 2 FROM q"""
+
+RESPONSE_STATUS_COUNTS_SQL = """
+SELECT entity, attempt,
+       CASE WHEN http_status BETWEEN 200 AND 299
+                 AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'ARRAY' ELSE false END THEN 'ok'
+            WHEN http_status BETWEEN 200 AND 299 THEN 'bad payload'
+            WHEN http_status IS NULL THEN 'no response'
+            ELSE 'http ' || CAST(http_status AS VARCHAR) END AS outcome,
+       count(*)::BIGINT AS attempts
+FROM api_responses GROUP BY ALL"""
+
+INGESTION_STAMP_SQL = ATTEMPTS_SQL + """
+SELECT batch_id, entity, json_array_length(payload)::BIGINT AS records,
+       strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS ingested_at
+FROM s"""
+
+JSON_POSTS_SQL = ATTEMPTS_SQL + """
+SELECT batch_id, position::BIGINT AS position, CAST(e ->> 'userId' AS BIGINT) AS userId,
+       CAST(e ->> 'id' AS BIGINT) AS id, e ->> 'title' AS title, e ->> 'body' AS body
+FROM (SELECT batch_id, unnest(range(1, json_array_length(payload)::BIGINT + 1)) AS position,
+             unnest(CAST(payload AS JSON[])) AS e
+      FROM s WHERE entity = 'posts')"""
+
+JSON_COMMENTS_SQL = ATTEMPTS_SQL + """
+SELECT batch_id, position::BIGINT AS position, CAST(e ->> 'postId' AS BIGINT) AS postId,
+       CAST(e ->> 'id' AS BIGINT) AS id, e ->> 'name' AS name, e ->> 'email' AS email, e ->> 'body' AS body
+FROM (SELECT batch_id, unnest(range(1, json_array_length(payload)::BIGINT + 1)) AS position,
+             unnest(CAST(payload AS JSON[])) AS e
+      FROM s WHERE entity = 'comments')"""
+
+BRONZE_INGEST_SQL = ATTEMPTS_SQL + """
+SELECT s.batch_id, s.entity, json_array_length(s.payload)::BIGINT AS rows_written
+FROM s JOIN (SELECT batch_id FROM s GROUP BY batch_id HAVING count(DISTINCT entity) = 3) k USING (batch_id)"""

@@ -342,3 +342,127 @@ def approx_top_commented_posts(spark: SparkSession, data_dir: str, share: float
     return counts.where(F.col("n") >= total * F.lit(share)).select(
         "postId", F.col("n").cast("double").alias("comment_count_estimate")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables registered as views under their names).
+# ---------------------------------------------------------------------------
+
+_WS = (
+    r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
+
+
+def _words_sql(col: str) -> str:
+    return f"len(regexp_extract_all({col}, '[^{_WS}]+'))::BIGINT"
+
+
+SILVER_STEPS_SQL = f"""
+WITH u AS (SELECT id AS author_id, name AS user_name, email AS user_email, company.name AS company_name
+           FROM api_users),
+p AS (SELECT id, userId, title, body, {_words_sql('title')} AS title_word_count,
+             {_words_sql('body')} AS body_word_count FROM api_posts),
+c AS (SELECT postId, count(*)::BIGINT AS comment_count FROM api_comments WHERE postId IS NOT NULL GROUP BY postId),
+j AS (SELECT p.*, u.user_name, u.user_email, u.company_name, coalesce(c.comment_count, 0)::BIGINT AS comment_count
+      FROM p JOIN u ON p.userId = u.author_id LEFT JOIN c ON p.id = c.postId),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY userId ORDER BY body_word_count DESC NULLS LAST)::BIGINT
+                AS user_post_rank FROM j),
+silver AS (SELECT id AS post_id, user_name, user_email, company_name, title, title_word_count, body_word_count,
+                  comment_count, user_post_rank, userId
+           FROM r WHERE title IS NOT NULL AND title <> '' AND body IS NOT NULL AND body <> ''),
+gold AS (SELECT user_name, count(*)::BIGINT AS total_posts, sum(comment_count)::BIGINT AS total_comments_received,
+                avg(body_word_count) AS avg_body_length FROM silver GROUP BY user_name)
+"""
+
+FLATTEN_COMPANY_SQL = "SELECT id, company.name AS company_name FROM api_users"
+
+JOIN_POSTS_USERS_SQL = SILVER_STEPS_SQL + """
+SELECT p.id, p.userId, p.title, p.body, u.user_name, u.user_email, u.company_name
+FROM p JOIN u ON p.userId = u.author_id"""
+
+COMMENTS_PER_POST_SQL = SILVER_STEPS_SQL + "SELECT postId, comment_count FROM c"
+
+JOIN_COMMENT_COUNTS_SQL = SILVER_STEPS_SQL + """
+SELECT p.id, coalesce(c.comment_count, 0)::BIGINT AS comment_count FROM p LEFT JOIN c ON p.id = c.postId"""
+
+WORD_COUNTS_SQL = SILVER_STEPS_SQL + "SELECT id, title_word_count, body_word_count FROM p"
+
+USER_POST_RANK_SQL = SILVER_STEPS_SQL + "SELECT id, userId, body_word_count, user_post_rank FROM r"
+
+NON_EMPTY_POSTS_SQL = SILVER_STEPS_SQL + """
+SELECT id, userId, title, body_word_count, user_post_rank FROM r
+WHERE title IS NOT NULL AND title <> '' AND body IS NOT NULL AND body <> ''"""
+
+SILVER_ENRICHED_POSTS_SQL = SILVER_STEPS_SQL + """
+SELECT post_id, user_name, user_email, company_name, title, title_word_count, body_word_count, comment_count,
+       user_post_rank
+FROM silver"""
+
+GOLD_USER_SUMMARY_SQL = SILVER_STEPS_SQL + "SELECT * FROM gold"
+
+GATE_NOT_NULL_SQL = SILVER_STEPS_SQL + """
+SELECT column_name, null_rows::BIGINT AS null_rows FROM (
+  SELECT 'post_id' AS column_name, count_if(post_id IS NULL) AS null_rows, 1 AS o FROM silver UNION ALL
+  SELECT 'user_name', count_if(user_name IS NULL), 2 FROM silver UNION ALL
+  SELECT 'user_email', count_if(user_email IS NULL), 3 FROM silver UNION ALL
+  SELECT 'title', count_if(title IS NULL), 4 FROM silver UNION ALL
+  SELECT 'title_word_count', count_if(title_word_count IS NULL), 5 FROM silver UNION ALL
+  SELECT 'body_word_count', count_if(body_word_count IS NULL), 6 FROM silver UNION ALL
+  SELECT 'comment_count', count_if(comment_count IS NULL), 7 FROM silver UNION ALL
+  SELECT 'user_post_rank', count_if(user_post_rank IS NULL), 8 FROM silver)"""
+
+GATE_NON_NEGATIVE_SQL = SILVER_STEPS_SQL + """
+SELECT count_if(comment_count IS NULL OR comment_count < 0)::BIGINT AS violating_rows FROM silver"""
+
+PARQUET_SINK_SQL = SILVER_STEPS_SQL + """
+SELECT 'silver_enriched_posts' AS table_name, (SELECT count(*) FROM silver)::BIGINT AS rows_written
+UNION ALL SELECT 'gold_user_summary', (SELECT count(*) FROM gold)::BIGINT"""
+
+DUPLICATE_USER_IDS_SQL = """
+SELECT id, count(*)::BIGINT AS rows, count(DISTINCT u)::BIGINT AS versions, count(DISTINCT name)::BIGINT AS names
+FROM (SELECT id, name, api_users AS u FROM api_users) GROUP BY id HAVING count(*) >= 2"""
+
+ORPHAN_POSTS_SQL = """
+SELECT id, userId, CASE WHEN userId IS NULL THEN 'null author' ELSE 'unknown author' END AS reason
+FROM api_posts p WHERE userId IS NULL OR NOT EXISTS (SELECT 1 FROM api_users u WHERE u.id = p.userId)"""
+
+ORPHAN_COMMENTS_SQL = """
+SELECT postId, count(*)::BIGINT AS comments FROM api_comments c
+WHERE postId IS NULL OR NOT EXISTS (SELECT 1 FROM api_posts p WHERE p.id = c.postId) GROUP BY postId"""
+
+INGEST_VOLUME_BY_DAY_SQL = """
+SELECT entity, CAST(CAST(ingested_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS ingest_day,
+       count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS distinct_ids
+FROM (SELECT 'users' AS entity, id, ingested_at FROM api_users UNION ALL
+      SELECT 'posts', id, ingested_at FROM api_posts UNION ALL
+      SELECT 'comments', id, ingested_at FROM api_comments)
+GROUP BY 1, 2"""
+
+COMMENT_COUNT_DISTRIBUTION_SQL = SILVER_STEPS_SQL + """
+SELECT comment_count, count(*)::BIGINT AS posts FROM silver GROUP BY comment_count"""
+
+POSTS_WITHOUT_COMMENTS_SQL = SILVER_STEPS_SQL + """
+SELECT user_name, count_if(comment_count = 0)::BIGINT AS uncommented_posts, count(*)::BIGINT AS total_posts
+FROM silver GROUP BY user_name HAVING count_if(comment_count = 0) > 0"""
+
+COMPANY_SUMMARY_SQL = SILVER_STEPS_SQL + """
+SELECT company_name, count(*)::BIGINT AS posts, count(DISTINCT user_email)::BIGINT AS authors,
+       sum(comment_count)::BIGINT AS total_comments_received, avg(body_word_count) AS avg_body_length
+FROM silver GROUP BY company_name"""
+
+TOP_POSTS_PER_USER_SQL = SILVER_STEPS_SQL + """
+SELECT userId, position, post_id, body_word_count, comment_count FROM (
+  SELECT userId, post_id, body_word_count, comment_count,
+         row_number() OVER (PARTITION BY userId ORDER BY body_word_count DESC, post_id ASC, comment_count DESC)::BIGINT
+           AS position
+  FROM silver) WHERE position <= 3"""
+
+SILVER_GOLD_RECONCILE_SQL = SILVER_STEPS_SQL + """
+SELECT s.silver_rows, s.silver_comments, g.gold_rows, g.gold_posts, g.gold_comments, s.distinct_names,
+       g.gold_posts = s.silver_rows AND g.gold_comments = s.silver_comments AND g.gold_rows = s.distinct_names
+         AS consistent
+FROM (SELECT count(*)::BIGINT AS silver_rows, coalesce(sum(comment_count), 0)::BIGINT AS silver_comments,
+             count(DISTINCT user_name)::BIGINT AS distinct_names FROM silver) s,
+     (SELECT count(*)::BIGINT AS gold_rows, coalesce(sum(total_posts), 0)::BIGINT AS gold_posts,
+             coalesce(sum(total_comments_received), 0)::BIGINT AS gold_comments FROM gold) g"""

@@ -239,3 +239,135 @@ def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("variants") >= 2)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables registered as views under their names).
+# The tests run each statement next to the Spark query of the same name.
+# ---------------------------------------------------------------------------
+
+_WS = (
+    r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
+
+
+def _strip_sql(col: str) -> str:
+    return f"regexp_replace(coalesce({col}, ''), '^[{_WS}]+|[{_WS}]+\\z', '', 'g')"
+
+
+_DATE_PATTERN_SQL = r"^[0-9]{4}-(1[0-2]|0?[1-9])-(3[01]|[12][0-9]|[0 ]?[1-9])$"
+
+ANNOTATED_ORDERS_SQL = f"""
+WITH t AS (
+  SELECT source_file, line_no, landed_at,
+         {_strip_sql('order_id')} AS oid, {_strip_sql('customer_name')} AS cname,
+         {_strip_sql('amount')} AS amt, {_strip_sql('order_date')} AS dt, {_strip_sql('status')} AS st
+  FROM order_records),
+v AS (
+  SELECT *,
+    CASE WHEN regexp_matches(amt, '{rules.NUMBER_PATTERN}') THEN try_cast(regexp_replace(amt, '_', '', 'g') AS DOUBLE) END AS value,
+    CASE WHEN regexp_matches(dt, '{_DATE_PATTERN_SQL}') AND dt NOT LIKE '0000%'
+         THEN try(make_date(CAST(split_part(dt, '-', 1) AS INT), CAST(split_part(dt, '-', 2) AS INT),
+                            CAST(trim(split_part(dt, '-', 3)) AS INT))) END AS day
+  FROM t),
+i AS (
+  SELECT *,
+    CASE WHEN oid = '' THEN 'Missing order_id' END AS i1,
+    CASE WHEN amt = '' THEN 'Missing amount' WHEN value IS NULL THEN 'Invalid amount: ' || amt
+         WHEN value < 0 THEN 'Negative amount: ' || CAST(value AS VARCHAR) END AS i2,
+    CASE WHEN day IS NULL THEN 'Invalid date: ' || dt END AS i3,
+    CASE WHEN cname = '' THEN 'Missing customer_name' END AS i4
+  FROM v),
+a AS (SELECT *, list_filter([i1, i2, i3, i4], lambda x: x IS NOT NULL) AS issues FROM i),
+clean AS (
+  SELECT source_file, line_no, oid AS order_id, cname AS customer_name, value AS amount, dt AS order_date,
+         CASE WHEN st = '' THEN 'unknown' ELSE st END AS status,
+         CASE WHEN value <= 0 THEN 'zero' WHEN value < 100 THEN 'small' WHEN value < 500 THEN 'medium'
+              ELSE 'large' END AS amount_category,
+         day
+  FROM a WHERE len(issues) = 0)
+"""
+
+STRIP_FIELDS_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT source_file, line_no, oid AS order_id, cname AS customer_name, amt AS amount, dt AS order_date, st AS status
+FROM t"""
+
+PARSE_AMOUNT_SQL = ANNOTATED_ORDERS_SQL + "SELECT source_file, line_no, value AS amount_value, i2 AS amount_issue FROM i"
+
+PARSE_ORDER_DATE_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT source_file, line_no, dt AS order_date_text, day AS order_day, i3 AS date_issue FROM i"""
+
+STATUS_DEFAULT_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT source_file, line_no, CASE WHEN st = '' THEN 'unknown' ELSE st END AS status FROM t"""
+
+AMOUNT_CATEGORY_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT source_file, line_no, value AS amount,
+       CASE WHEN value <= 0 THEN 'zero' WHEN value < 100 THEN 'small' WHEN value < 500 THEN 'medium'
+            ELSE 'large' END AS amount_category
+FROM i WHERE i2 IS NULL"""
+
+CHECK_ORDER_ID_SQL = ANNOTATED_ORDERS_SQL + "SELECT source_file, line_no, i1 AS issue FROM i WHERE i1 IS NOT NULL"
+CHECK_AMOUNT_SQL = ANNOTATED_ORDERS_SQL + "SELECT source_file, line_no, i2 AS issue FROM i WHERE i2 IS NOT NULL"
+CHECK_ORDER_DATE_SQL = ANNOTATED_ORDERS_SQL + "SELECT source_file, line_no, i3 AS issue FROM i WHERE i3 IS NOT NULL"
+CHECK_CUSTOMER_NAME_SQL = ANNOTATED_ORDERS_SQL + "SELECT source_file, line_no, i4 AS issue FROM i WHERE i4 IS NOT NULL"
+
+ORDER_CLEAN_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT source_file, line_no, order_id, customer_name, amount, order_date, status, amount_category FROM clean"""
+
+QUALITY_TOTALS_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT count(*)::BIGINT AS total_records, count_if(len(issues) = 0)::BIGINT AS valid_records,
+       count_if(len(issues) > 0)::BIGINT AS error_records
+FROM a"""
+
+ERROR_RATE_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT printf('%.1f', coalesce(count_if(len(issues) > 0)::DOUBLE / nullif(count(*), 0) * 100, 0.0))::DOUBLE AS error_rate
+FROM a"""
+
+ISSUE_COUNTS_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT issue, count(*)::BIGINT AS count FROM (SELECT unnest(issues) AS issue FROM a) GROUP BY issue"""
+
+ISSUE_KIND_COUNTS_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT split_part(issue, ': ', 1) AS issue_kind, count(*)::BIGINT AS count
+FROM (SELECT unnest(issues) AS issue FROM a) GROUP BY 1"""
+
+QUALITY_BY_FILE_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT source_file, count(*)::BIGINT AS total_records, count_if(len(issues) = 0)::BIGINT AS valid_records,
+       count_if(len(issues) > 0)::BIGINT AS error_records,
+       printf('%.1f', count_if(len(issues) > 0)::DOUBLE / count(*) * 100)::DOUBLE AS error_rate
+FROM a GROUP BY source_file"""
+
+QUALITY_BY_LANDING_DAY_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landing_day, count(*)::BIGINT AS total_records,
+       count_if(len(issues) = 0)::BIGINT AS valid_records, count_if(len(issues) > 0)::BIGINT AS error_records,
+       printf('%.1f', count_if(len(issues) > 0)::DOUBLE / count(*) * 100)::DOUBLE AS error_rate
+FROM a GROUP BY 1"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT customer_name, count(*)::BIGINT AS orders,
+       coalesce(sum(amount) FILTER (WHERE isfinite(amount)), 0.0) AS total_amount,
+       count_if(NOT isfinite(amount))::BIGINT AS nonfinite_orders,
+       count_if(amount_category = 'zero')::BIGINT AS zero_orders,
+       count_if(amount_category = 'small')::BIGINT AS small_orders,
+       count_if(amount_category = 'medium')::BIGINT AS medium_orders,
+       count_if(amount_category = 'large')::BIGINT AS large_orders
+FROM clean GROUP BY customer_name"""
+
+TOP_CUSTOMERS_BY_AMOUNT_SQL = ANNOTATED_ORDERS_SQL + """,
+s AS (SELECT customer_name, count(*)::BIGINT AS orders,
+             coalesce(sum(amount) FILTER (WHERE isfinite(amount)), 0.0) AS total_amount
+      FROM clean GROUP BY customer_name)
+SELECT row_number() OVER (ORDER BY total_amount DESC, customer_name ASC)::BIGINT AS rank,
+       customer_name, total_amount, orders
+FROM s ORDER BY total_amount DESC, customer_name ASC LIMIT 10"""
+
+MONTHLY_CATEGORY_COUNTS_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT strftime(day, '%Y-%m') AS month, amount_category, count(*)::BIGINT AS orders FROM clean GROUP BY 1, 2"""
+
+STATUS_COUNTS_SQL = ANNOTATED_ORDERS_SQL + "SELECT status, count(*)::BIGINT AS orders FROM clean GROUP BY status"
+
+REPEATED_ORDER_IDS_SQL = ANNOTATED_ORDERS_SQL + """
+SELECT order_id, count(*)::BIGINT AS occurrences,
+       count(DISTINCT {'c': customer_name, 'a': amount, 'd': order_date, 's': status})::BIGINT AS versions,
+       count(DISTINCT source_file)::BIGINT AS files
+FROM clean GROUP BY order_id HAVING count(*) >= 2"""
