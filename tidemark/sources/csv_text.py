@@ -23,19 +23,26 @@ from tidemark.operators.positions import with_positions
 
 ORDER_COLUMNS = ["order_id", "customer_name", "amount", "order_date", "status", "note"]
 
-# One record: quoted chunks (which may hold line breaks) and unquoted runs, up to a
-# line end or the end of the text. An unterminated quote runs to the end.
-_RECORD = r'\G((?:"[^"]*+"|[^"\r\n]++)*+(?:"[^"]*+\z)?)(?:\r\n|\n|\r|\z)'
-# One field of a record prefixed with ',': the separator, then quoted chunks and
-# unquoted runs. Every match consumes its separator, so empty fields never make
-# an empty match (after which \G could not continue).
-_FIELD = r'\G,((?:"[^"]*+"|[^",]++)*+(?:"[^"]*+\z)?)'
+# A field is quoted only when it starts with '"': then '""' is a literal quote,
+# line breaks and commas are data, and text after the closing quote is kept
+# literally; an unterminated quote runs to the end of the text. Otherwise the
+# field runs to the next comma or line break and quotes in it are literal.
+_QUOTED = r'"(?:[^"]++|"")*+"[^,\r\n]*+'
+_OPEN = r'"(?:[^"]++|"")*+\z'
+_PLAIN = r'[^,\r\n]*+'
+_FIELD_BODY = f"(?:{_QUOTED}|{_OPEN}|{_PLAIN})"
+# One record: fields separated by commas, ended by CRLF, LF, CR or the end of the text.
+_RECORD = rf"\G({_FIELD_BODY}(?:,{_FIELD_BODY})*+)(?:\r\n|\n|\r|\z)"
+# One field of a record prefixed with ',': every match consumes its separator,
+# so empty fields never make an empty match (after which \G could not continue).
+_FIELD = rf"\G,({_FIELD_BODY})"
 
 
 def _unquote(field: Column) -> Column:
-    """Value of a raw field: a quoted field loses its quotes and ``""`` becomes ``"``."""
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), '"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """Value of a raw field: a quoted field loses its quotes, ``""`` becomes ``"``, tail kept."""
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)', 1), '""', '"')
+    tail = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
+    return F.when(field.startswith('"'), F.concat(inner, tail)).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
