@@ -108,6 +108,8 @@ def start_bronze_landing(log: DataFrame, bronze_dir: str, checkpoint: str, **tri
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         payloads = batch.withColumn("ingested_at", iso_utc_text(F.timestamp_micros("requested_at_micros"))).persist()
         try:
             for entity, table in bronze_tables(payloads).items():

@@ -20,22 +20,23 @@ EPOCH = "epoch"
 
 
 def stream_files(spark: SparkSession, directory: str, glob: str | None = None, schema=None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, recursive: bool = True) -> DataFrame:
     """A Parquet file stream over ``directory`` (optionally only files matching ``glob``).
 
     The schema is taken from the files present now unless given; new files are
-    picked up by later micro-batches.
+    picked up by later micro-batches. With ``recursive`` files in nested landing
+    folders (e.g. one per day) are found too.
     """
     if schema is None:
         reader = spark.read
         if glob:
             reader = reader.option("pathGlobFilter", glob)
         schema = reader.parquet(directory).schema
-    stream = spark.readStream.schema(schema)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", str(recursive).lower())
     if glob:
         stream = stream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return stream.parquet(directory)
 
 
@@ -43,7 +44,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     """Stream table ``name`` of ``data_dir``: a folder of part files, or a single ``name.parquet`` file."""
     path = os.path.join(data_dir, f"{name}.parquet")
     if os.path.isfile(path):
-        return stream_files(spark, data_dir, f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+        return stream_files(spark, data_dir, f"{name}.parquet", max_files_per_trigger=max_files_per_trigger,
+                            recursive=False)
     return stream_files(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
