@@ -83,20 +83,40 @@ def with_word_counts(posts: DataFrame) -> DataFrame:
     )
 
 
-def dense_rank_by_length(df: DataFrame, group: str = "userId", value: str = "body_word_count",
-                         out: str = "user_post_rank") -> DataFrame:
-    """Dense rank of ``value`` within ``group``, largest first, nulls last; ties share a rank.
+def length_ranks(posts: DataFrame, group=("userId",), value: str = "body_word_count",
+                 out: str = "user_post_rank") -> DataFrame:
+    """Dense rank of each distinct ``value`` within ``group``: largest first, nulls last.
+
+    Ranking the distinct (group, value) pairs gives the same dense rank as
+    ranking rows; the distinct is map-side combined, so a prolific author
+    contributes at most one row per distinct length to the window.
+    """
+    group = list(group)
+    pairs = posts.select(*group, value).distinct()
+    order = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
+    return pairs.withColumn(out, F.dense_rank().over(order).cast("bigint"))
+
+
+def attach_ranks(df: DataFrame, ranks: DataFrame, group=("userId",), value: str = "body_word_count") -> DataFrame:
+    """Join ranks back on the group and (null-safely) the value.
 
-    Ranked over distinct (group, value) pairs, then joined back null-safely, so
-    the window sees at most one row per distinct length of each author.
+    The join key includes the length, so one author's rows spread over many tasks.
     """
-    pairs = df.select(group, value).distinct()
-    ranks = pairs.withColumn(
-        out, F.dense_rank().over(Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last())).cast("bigint")
+    group = list(group)
+    renamed = ranks.select(
+        *[F.col(c).alias(f"_rank_{c}") for c in group], F.col(value).alias("_rank_value"),
+        *[c for c in ranks.columns if c not in group and c != value],
     )
-    ranks = ranks.withColumnRenamed(group, "_rank_group").withColumnRenamed(value, "_rank_value")
-    cond = (df[group] == ranks["_rank_group"]) & df[value].eqNullSafe(ranks["_rank_value"])
-    return df.join(ranks, cond, "inner").drop("_rank_group", "_rank_value")
+    cond = df[value].eqNullSafe(renamed["_rank_value"])
+    for c in group:
+        cond = cond & (df[c] == renamed[f"_rank_{c}"])
+    return df.join(renamed, cond, "inner").drop("_rank_value", *[f"_rank_{c}" for c in group])
+
+
+def dense_rank_by_length(df: DataFrame, group=("userId",), value: str = "body_word_count",
+                         out: str = "user_post_rank") -> DataFrame:
+    """Add the dense rank of ``value`` within ``group`` (largest first, nulls last) to ``df``."""
+    return attach_ranks(df, length_ranks(df, group, value, out), group, value)
 
 
 def is_non_empty(c: str) -> F.Column:
@@ -133,7 +153,11 @@ def counts_per_post(comments: DataFrame, extra_keys=()) -> DataFrame:
 
 
 def join_and_rank(posts: DataFrame, author_rows: DataFrame, counts: DataFrame, extra_keys=()) -> DataFrame:
-    """Join slim posts to authors (inner) and counts (left, 0 when none), then rank per author."""
+    """Join slim posts to authors (inner) and counts (left, 0 when none), then rank per author.
+
+    Ranks come from the posts themselves: a post whose author is missing is
+    dropped by the join anyway, so the ranking needs no join with users.
+    """
     keys = list(extra_keys)
     cond = posts["userId"] == author_rows["author_id"]
     for k in keys:
@@ -144,11 +168,8 @@ def join_and_rank(posts: DataFrame, author_rows: DataFrame, counts: DataFrame, e
         cond = cond & (joined[k] == counts[k])
     joined = joined.join(counts, cond, "left").drop("postId", *[counts[k] for k in keys])
     joined = joined.withColumn("comment_count", F.coalesce(F.col("comment_count"), F.lit(0).cast("bigint")))
-    if keys:
-        group = "_round_author"
-        joined = joined.withColumn(group, F.struct(*keys, "userId"))
-        return dense_rank_by_length(joined, group=group).drop(group)
-    return dense_rank_by_length(joined)
+    group = (*keys, "userId")
+    return attach_ranks(joined, length_ranks(posts.where(F.col("userId").isNotNull()), group), group)
 
 
 def ranked_posts(users: DataFrame, posts: DataFrame, comments: DataFrame, extra_keys=()) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +39,19 @@ def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(os.path.join(out, "order_clean"))
 
 
+RUN_TABLE_SCHEMAS = {
+    "commits": "source_file string, landed_at timestamp, run string",
+    "clean": CLEAN_SCHEMA + ", run string",
+    "errors": (
+        "source_file string, line_no bigint, raw struct<order_id:string,customer_name:string,amount:string,"
+        "order_date:string,status:string,note:string>, issues array<string>, run string"
+    ),
+    "report": (
+        "run string, total_records bigint, valid_records bigint, error_records bigint, issue string, count bigint"
+    ),
+}
+
+
 class IncrementalOrders:
     """File-by-file validation into append-only outputs, with a durable commit log.
 
@@ -60,57 +72,41 @@ class IncrementalOrders:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        for name, schema in RUN_TABLE_SCHEMAS.items():
+            empty = spark.createDataFrame([], schema)
+            empty.write.mode("ignore").partitionBy("run").parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _read(self, name: str) -> DataFrame | None:
-        """The table ``name``, or None before its first write."""
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except AnalysisException as exc:
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
-
-    def committed(self) -> DataFrame | None:
-        """``(run, source_file)`` of every committed file."""
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(RUN_TABLE_SCHEMAS[name]).parquet(self._path(name))
+
+    def committed(self) -> DataFrame:
+        """``(source_file, landed_at, run)`` of every committed file."""
         return self._read("commits")
 
     def pending_files(self, records: DataFrame) -> DataFrame:
         files = records.select("source_file", "landed_at").distinct()
-        done = self.committed()
-        if done is not None:
-            files = files.join(done.select("source_file"), "source_file", "left_anti")
-        return files
+        return files.join(self.committed().select("source_file"), "source_file", "left_anti")
 
     def run(self, records: DataFrame, max_files: int | None = None, stop_before_commit: bool = False) -> int:
         """Process up to ``max_files`` uncommitted files (oldest landing first); return files committed."""
         pending = self.pending_files(records)
         if max_files is not None:
             pending = pending.orderBy("landed_at", "source_file").limit(max_files)
-        batch = pending.select("source_file").persist()
+        batch = pending.persist()
         try:
             if batch.isEmpty():
                 return 0
             run_id = uuid.uuid4().hex
-            rows = records.join(batch, "source_file", "left_semi")
+            rows = records.join(batch.select("source_file"), "source_file", "left_semi")
             annotated = validation.annotate(rows).withColumn("run", F.lit(run_id)).persist()
             try:
                 part = ("run",)
-                write_parquet(validation.clean(annotated, keys=("run", *KEYS)), self._path("clean"), partition_by=part)
-                write_parquet(validation.rejected(annotated, keys=("run", *KEYS)), self._path("errors"), partition_by=part)
-                counts = quality.issue_counts(annotated)
-                totals = quality.quality_totals(annotated)
-                report = totals.select(
-                    F.lit(run_id).alias("run"), "total_records", "valid_records", "error_records",
-                    F.lit(None).cast("string").alias("issue"), F.lit(None).cast("bigint").alias("count"),
-                ).unionByName(counts.select(
-                    F.lit(run_id).alias("run"),
-                    *[F.lit(None).cast("bigint").alias(c) for c in ("total_records", "valid_records", "error_records")],
-                    "issue", F.col("count").cast("bigint"),
-                ))
-                write_parquet(report, self._path("report"), partition_by=part)
+                write_parquet(validation.clean(annotated, keys=(*KEYS, "run")), self._path("clean"), partition_by=part)
+                write_parquet(validation.rejected(annotated, keys=(*KEYS, "run")), self._path("errors"), partition_by=part)
+                write_parquet(self._run_report(annotated, run_id), self._path("report"), partition_by=part)
             finally:
                 annotated.unpersist()
             if stop_before_commit:
@@ -121,10 +117,23 @@ class IncrementalOrders:
         finally:
             batch.unpersist()
 
+    @staticmethod
+    def _run_report(annotated: DataFrame, run_id: str) -> DataFrame:
+        """One totals row (issue null) plus one row per issue message for this run."""
+        totals = quality.quality_totals(annotated).select(
+            F.lit(run_id).alias("run"), "total_records", "valid_records", "error_records",
+            F.lit(None).cast("string").alias("issue"), F.lit(None).cast("bigint").alias("count"),
+        )
+        counts = quality.issue_counts(annotated).select(
+            F.lit(run_id).alias("run"),
+            *[F.lit(None).cast("bigint").alias(c) for c in ("total_records", "valid_records", "error_records")],
+            "issue", F.col("count").cast("bigint"),
+        )
+        return totals.unionByName(counts)
+
     def _committed_rows(self, name: str) -> DataFrame:
-        rows = self._read(name)
         runs = self.committed().select("run").distinct()
-        return rows.join(runs, "run", "left_semi").drop("run")
+        return self._read(name).join(runs, "run", "left_semi").drop("run")
 
     def clean_rows(self) -> DataFrame:
         return self._committed_rows("clean")
