@@ -44,9 +44,9 @@ ISSUE_KINDS = [
 
 def amount_value(text: Column) -> Column:
     """Parse stripped amount text into a double, null when it is not a number."""
-    no_underscores = F.regexp_replace(text, "_", "")
+    no_underscores = F.replace(text, F.lit("_"), F.lit(""))
     # Java's parser rejects a signed NaN; Python accepts it, so drop that sign.
-    unsigned_nan = F.regexp_replace(no_underscores, r"(?i)^[+-](?=nan\z)", "")
+    unsigned_nan = F.when(F.lower(text).isin("+nan", "-nan"), F.lit("nan")).otherwise(no_underscores)
     return F.when(text.rlike(NUMBER_PATTERN), unsigned_nan.try_cast("double"))
 
 

@@ -17,6 +17,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
+# The same characters as a plain string, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 STRIP_PATTERN = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
 WORD_PATTERN = rf"[^{WHITESPACE_CLASS}]+"
 
@@ -26,8 +33,11 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing whitespace; a null value becomes ''."""
-    return F.regexp_replace(F.coalesce(_col(c), F.lit("")), STRIP_PATTERN, "")
+    """Remove leading and trailing whitespace; a null value becomes ''.
+
+    ``trim`` with a character set walks in from both ends without a regex.
+    """
+    return F.trim(F.coalesce(_col(c), F.lit("")), F.lit(WHITESPACE_CHARS))
 
 
 def word_count(c) -> Column:

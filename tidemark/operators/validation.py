@@ -35,54 +35,79 @@ def stripped_fields(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in ORDER_FIELDS], *[strip_ws(c).alias(c) for c in ORDER_FIELDS])
 
 
-def _checks(df: DataFrame) -> dict[str, Column]:
-    amount_text = strip_ws("amount")
-    value = rules.amount_value(amount_text)
-    date_text = strip_ws("order_date")
-    return {
-        "order_id": rules.required_issue(strip_ws("order_id"), rules.MISSING_ORDER_ID),
-        "amount": rules.amount_issue(amount_text, value),
-        "order_date": rules.date_issue(date_text, rules.order_day(date_text)),
-        "customer_name": rules.required_issue(strip_ws("customer_name"), rules.MISSING_CUSTOMER),
-        "value": value,
-    }
+# Helper columns of an annotated frame: stripped texts and parsed values.
+_TEXT = {f: f"_{f}_text" for f in ORDER_FIELDS}
+_DAY = "_order_day"
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """Strip once, parse once: each later expression reads these columns by name.
 
-def annotate(df: DataFrame) -> DataFrame:
-    """Add ``amount_value`` (parsed amount) and ``issues`` (all messages, rule order)."""
+    Keeping the stages as separate projections stops the optimizer from
+    inlining (and so re-running) a parse in every expression that uses it.
+    """
     df = with_missing_fields(df)
-    checks = _checks(df)
-    issues = F.array_compact(
-        F.array(checks["order_id"], checks["amount"], checks["order_date"], checks["customer_name"])
+    df = df.select("*", *[strip_ws(f).alias(t) for f, t in _TEXT.items()])
+    return df.select(
+        "*",
+        rules.amount_value(F.col(_TEXT["amount"])).alias(AMOUNT_VALUE),
+        rules.order_day(F.col(_TEXT["order_date"])).alias(_DAY),
     )
-    return df.withColumn(AMOUNT_VALUE, checks["value"]).withColumn(ISSUES, issues)
+
+
+def _issue_columns() -> dict[str, Column]:
+    return {
+        "order_id": rules.required_issue(F.col(_TEXT["order_id"]), rules.MISSING_ORDER_ID),
+        "amount": rules.amount_issue(F.col(_TEXT["amount"]), F.col(AMOUNT_VALUE)),
+        "order_date": rules.date_issue(F.col(_TEXT["order_date"]), F.col(_DAY)),
+        "customer_name": rules.required_issue(F.col(_TEXT["customer_name"]), rules.MISSING_CUSTOMER),
+    }
+
+
+def annotate(df: DataFrame) -> DataFrame:
+    """Add ``amount_value`` (parsed amount) and ``issues`` (all messages, rule order).
+
+    The frame also carries helper columns (stripped texts, parsed date) that
+    :func:`clean` reuses instead of stripping again.
+    """
+    checks = _issue_columns()
+    issues = F.array_compact(F.array(checks["order_id"], checks["amount"], checks["order_date"], checks["customer_name"]))
+    return _staged(df).withColumn(ISSUES, issues)
 
 
 def rule_issue(df: DataFrame, rule: str) -> DataFrame:
     """Rows failing one rule (``order_id``, ``amount``, ``order_date``, ``customer_name``)."""
-    df = with_missing_fields(df)
-    issue = _checks(df)[rule]
-    return df.withColumn("issue", issue).where(F.col("issue").isNotNull())
+    return _staged(df).withColumn("issue", _issue_columns()[rule]).where(F.col("issue").isNotNull())
+
+
+def select_where(df: DataFrame, keep: Column, keys, columns: list[Column]) -> DataFrame:
+    """``keys`` and ``columns`` of the rows where ``keep`` holds, each computed once.
+
+    A ``where`` on a computed column is pushed below the projection with the
+    whole computation inlined, so every parse would run twice. Emitting each
+    row's output through ``inline`` of a zero-or-one element array leaves no
+    filter to push down.
+    """
+    row = F.struct(*columns, keep.alias("_keep"))
+    return df.select(*keys, F.inline(F.filter(F.array(row), lambda r: r["_keep"]))).drop("_keep")
 
 
 def clean(annotated: DataFrame, keys=()) -> DataFrame:
     """Clean rows of an annotated frame: stripped text, parsed amount, status default, category."""
-    return annotated.where(F.size(ISSUES) == 0).select(
-        *keys,
-        strip_ws("order_id").alias("order_id"),
-        strip_ws("customer_name").alias("customer_name"),
+    status = F.col(_TEXT["status"])
+    return select_where(annotated, F.size(ISSUES) == 0, keys, [
+        F.col(_TEXT["order_id"]).alias("order_id"),
+        F.col(_TEXT["customer_name"]).alias("customer_name"),
         F.col(AMOUNT_VALUE).alias("amount"),
-        strip_ws("order_date").alias("order_date"),
-        rules.status_default("status").alias("status"),
+        F.col(_TEXT["order_date"]).alias("order_date"),
+        F.when(status == "", F.lit(rules.UNKNOWN_STATUS)).otherwise(status).alias("status"),
         rules.amount_category(F.col(AMOUNT_VALUE)).alias("amount_category"),
-    )
+    ])
 
 
 def rejected(annotated: DataFrame, keys=()) -> DataFrame:
     """Rejected rows: the untouched fields as ``raw`` plus the ``issues`` list."""
-    return annotated.where(F.size(ISSUES) > 0).select(
-        *keys,
+    return select_where(annotated, F.size(ISSUES) > 0, keys, [
         F.struct(*[F.col(c) for c in RAW_FIELDS]).alias("raw"),
-        F.col(ISSUES),
-    )
+        F.col(ISSUES).alias(ISSUES),
+    ])

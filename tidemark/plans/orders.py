@@ -134,6 +134,34 @@ def quality_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_by(annotated, "landing_day")
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: totals, error rate and the message -> rejected-records map (nothing written)."""
+    return quality.quality_report(annotated_records(spark, data_dir))
+
+
+def orders_quality_drift(spark: SparkSession, data_dir: str, trailing_days: int = 7) -> DataFrame:
+    """Per UTC landing day: error rate against the rate of the preceding ``trailing_days`` days.
+
+    ``trailing_rate`` pools the records of the previous days (null when none
+    landed); ``drift`` is the day's rate minus it, in percentage points. The
+    window runs over one aggregated row per day, so its single partition holds
+    as many rows as there are landing days.
+    """
+    from tidemark.functions.numbers import percentage, round_one_decimal
+    from tidemark.functions.time import utc_date
+
+    daily = quality.quality_by(
+        annotated_records(spark, data_dir).withColumn("landing_day", utc_date(F.col("landed_at"))), "landing_day"
+    ).withColumn("_day", F.unix_date("landing_day"))
+    trailing = Window.orderBy("_day").rangeBetween(-trailing_days, -1)
+    prior_total = F.sum("total_records").over(trailing)
+    prior_errors = F.sum("error_records").over(trailing)
+    return daily.select(
+        "landing_day", "total_records", "error_records", "error_rate",
+        F.when(prior_total > 0, percentage(prior_errors, prior_total)).alias("trailing_rate"),
+    ).withColumn("drift", round_one_decimal(F.col("error_rate") - F.col("trailing_rate")))
+
+
 def approx_issue_message_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.issue_cardinality(annotated_records(spark, data_dir))
 
