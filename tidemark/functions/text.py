@@ -26,6 +26,7 @@ WHITESPACE_CHARS = (
 
 STRIP_PATTERN = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
 WORD_PATTERN = rf"[^{WHITESPACE_CLASS}]+"
+SEPARATOR_PATTERN = rf"[{WHITESPACE_CLASS}]+"
 
 
 def _col(c) -> Column:
@@ -41,5 +42,16 @@ def strip_ws(c) -> Column:
 
 
 def word_count(c) -> Column:
-    """Number of maximal runs of non-whitespace characters; null stays null."""
-    return F.regexp_count(_col(c), F.lit(WORD_PATTERN)).cast("bigint")
+    """Number of maximal runs of non-whitespace characters; null stays null.
+
+    Trim, then split on whitespace runs and take the size: no word strings are
+    materialised as match results (``regexp_count`` collects every match).
+    """
+    text = _col(c)
+    trimmed = F.trim(text, F.lit(WHITESPACE_CHARS))
+    return (
+        F.when(text.isNull(), F.lit(None))
+        .when(trimmed == "", F.lit(0))
+        .otherwise(F.size(F.split(trimmed, SEPARATOR_PATTERN)))
+        .cast("bigint")
+    )
