@@ -31,6 +31,7 @@ PAIRS = [
     (orders.monthly_category_counts, orders.MONTHLY_CATEGORY_COUNTS_SQL),
     (orders.status_counts, orders.STATUS_COUNTS_SQL),
     (orders.repeated_order_ids, orders.REPEATED_ORDER_IDS_SQL),
+    (orders.orders_quality_drift, orders.ORDERS_QUALITY_DRIFT_SQL),
     (orders_jobs.orders_incremental_job, orders.ORDER_CLEAN_SQL),
     (streams.orders_stream_validation, orders.ORDER_CLEAN_SQL),
     (medallion.flatten_company, medallion.FLATTEN_COMPANY_SQL),
@@ -38,6 +39,7 @@ PAIRS = [
     (medallion.comments_per_post, medallion.COMMENTS_PER_POST_SQL),
     (streams.comment_counts_stream, medallion.COMMENTS_PER_POST_SQL),
     (medallion.join_comment_counts, medallion.JOIN_COMMENT_COUNTS_SQL),
+    (medallion.parquet_scan, medallion.PARQUET_SCAN_SQL),
     (medallion.word_counts, medallion.WORD_COUNTS_SQL),
     (medallion.user_post_rank, medallion.USER_POST_RANK_SQL),
     (medallion.non_empty_posts, medallion.NON_EMPTY_POSTS_SQL),

@@ -39,6 +39,15 @@ def json_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.entity_records(responses(spark, data_dir), "comments")
 
 
+def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of every succeeded payload, any entity: its fields as a text map.
+
+    The untyped landing form: field names and values are kept whatever the
+    entity's schema, nested objects as their JSON text.
+    """
+    return api.payload_records(api.succeeded_payloads(responses(spark, data_dir)))
+
+
 def fetch_retry_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.request_outcomes(responses(spark, data_dir))
 

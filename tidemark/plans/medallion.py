@@ -39,6 +39,20 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.silver_projection(ranked(spark, data_dir))
 
 
+def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of the Bronze Parquet tables: rows and distinct ids per table.
+
+    Each scan reads only the ``id`` column; counts are map-side combined.
+    """
+    parts = [
+        read_table(spark, data_dir, table).agg(
+            F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids")
+        )
+        for table in (API_USERS, API_POSTS, API_COMMENTS)
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def flatten_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.flatten_company(read_table(spark, data_dir, API_USERS)).select("id", "company_name")
 
@@ -431,6 +445,11 @@ ORPHAN_COMMENTS_SQL = """
 SELECT postId, count(*)::BIGINT AS comments FROM api_comments c
 WHERE postId IS NULL OR NOT EXISTS (SELECT 1 FROM api_posts p WHERE p.id = c.postId) GROUP BY postId"""
 
+PARQUET_SCAN_SQL = """
+SELECT 'api_users' AS table_name, count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS distinct_ids FROM api_users
+UNION ALL SELECT 'api_posts', count(*)::BIGINT, count(DISTINCT id)::BIGINT FROM api_posts
+UNION ALL SELECT 'api_comments', count(*)::BIGINT, count(DISTINCT id)::BIGINT FROM api_comments"""
+
 INGEST_VOLUME_BY_DAY_SQL = """
 SELECT entity, CAST(CAST(ingested_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS ingest_day,
        count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS distinct_ids

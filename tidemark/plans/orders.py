@@ -399,3 +399,20 @@ SELECT order_id, count(*)::BIGINT AS occurrences,
        count(DISTINCT {'c': customer_name, 'a': amount, 'd': order_date, 's': status})::BIGINT AS versions,
        count(DISTINCT source_file)::BIGINT AS files
 FROM clean GROUP BY order_id HAVING count(*) >= 2"""
+
+ORDERS_QUALITY_DRIFT_SQL = ANNOTATED_ORDERS_SQL + """,
+daily AS (
+  SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landing_day, count(*)::BIGINT AS total_records,
+         count_if(len(issues) > 0)::BIGINT AS error_records,
+         printf('%.1f', count_if(len(issues) > 0)::DOUBLE / count(*) * 100)::DOUBLE AS error_rate
+  FROM a GROUP BY 1),
+prior AS (
+  SELECT *, sum(total_records) OVER w AS prior_total, sum(error_records) OVER w AS prior_errors
+  FROM daily
+  WINDOW w AS (ORDER BY landing_day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT landing_day, total_records, error_records, error_rate,
+       CASE WHEN prior_total > 0 THEN printf('%.1f', prior_errors::DOUBLE / prior_total * 100)::DOUBLE END
+         AS trailing_rate,
+       CASE WHEN prior_total > 0 THEN printf('%.1f', error_rate -
+         printf('%.1f', prior_errors::DOUBLE / prior_total * 100)::DOUBLE)::DOUBLE END AS drift
+FROM prior"""

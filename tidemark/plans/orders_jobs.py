@@ -172,6 +172,6 @@ def orders_incremental_job(spark: SparkSession, data_dir: str, runs: int = 3) ->
     files = records.select("source_file").distinct().count()
     per_run = max(1, -(-files // runs))
     job.run(records, max_files=per_run, stop_before_commit=True)
-    while job.run(records, max_files=per_run):
-        pass
+    for _ in range(runs):
+        job.run(records, max_files=per_run)
     return job.clean_rows().select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
