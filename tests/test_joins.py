@@ -1,0 +1,28 @@
+"""The skew-aware join gives exactly the rows of a plain join, hot keys included."""
+
+import pytest
+
+from tidemark.operators.joins import hot_keys, skew_aware_join
+
+
+@pytest.fixture(scope="module")
+def sides(spark):
+    # Key 1 holds a third of the left rows; some keys are null or unmatched; key 1 has two right rows.
+    left = spark.createDataFrame(
+        [(i, 1 if i % 3 == 0 else (None if i % 7 == 0 else i % 50)) for i in range(3000)], "id long, k long")
+    right = spark.createDataFrame([(k, f"n{k}") for k in range(0, 40)] + [(1, "again")], "rk long, name string")
+    return left, right
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_same_rows_as_plain_join(sides, how):
+    left, right = sides
+    got = sorted(map(tuple, skew_aware_join(left, right, ["k"], ["rk"], how, hot_share=0.05).collect()), key=repr)
+    expected = sorted(map(tuple, left.join(right, left.k == right.rk, how).collect()), key=repr)
+    assert got == expected
+
+
+def test_hot_keys_are_bounded(sides):
+    left, _ = sides
+    assert [r[0] for r in hot_keys(left, ["k"], hot_share=0.05).collect()] == [1]
+    assert hot_keys(left, ["k"], hot_share=0.5).count() == 0

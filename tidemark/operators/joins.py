@@ -1,0 +1,62 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
+
+One author can write a third of all posts, and one post can draw a third of all
+comments. A shuffle join sends every row of a key to one task, so such a key
+would make one task do a third of the work. :func:`skew_aware_join` first finds
+the *hot* keys, those holding at least ``hot_share`` of the big side's rows
+(there can be at most ``1 / hot_share`` of them, so the key list has a proven
+bound), joins their rows by broadcasting only the small side's rows for those
+keys, and joins everything else with an ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.001
+
+
+def _condition(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]) -> Column:
+    cond = None
+    for lk, rk in zip(left_keys, right_keys):
+        term = left[lk] == right[rk]
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def hot_keys(df: DataFrame, keys: list[str], hot_share: float = HOT_SHARE) -> DataFrame:
+    """Key values holding at least ``hot_share`` of the rows (at most ``1 / hot_share`` of them).
+
+    Counts are map-side combined and the total is a scalar subquery, so only
+    the key columns are read and nothing is collected.
+    """
+    total = df.agg(F.count(F.lit(1))).scalar()
+    present = None
+    for k in keys:
+        present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    return counts.where(F.col("_rows") >= total * F.lit(hot_share)).select(
+        *[F.col(k).alias(f"_hot_{k}") for k in keys]
+    )
+
+
+def skew_aware_join(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
+                    how: str = "inner", hot_share: float = HOT_SHARE) -> DataFrame:
+    """``left.join(right, left_keys == right_keys, how)`` with hot left keys split off.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: joins in which
+    each left row's result depends only on the right rows of its own key.
+    Null keys never match and stay on the shuffle side.
+    """
+    hot = F.broadcast(hot_keys(left, left_keys, hot_share))
+    left_marks = _condition(left, hot, left_keys, [f"_hot_{k}" for k in left_keys])
+    left_hot = left.join(hot, left_marks, "left_semi")
+    left_cold = left.join(hot, left_marks, "left_anti")
+    right_hot = right.join(hot, _condition(right, hot, right_keys, [f"_hot_{k}" for k in left_keys]), "left_semi")
+    right_hot = F.broadcast(right_hot)
+    hot_part = left_hot.join(right_hot, _condition(left_hot, right_hot, left_keys, right_keys), how)
+    cold_part = left_cold.join(right, _condition(left_cold, right, left_keys, right_keys), how)
+    return hot_part.unionByName(cold_part)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import word_count
+from tidemark.operators.joins import skew_aware_join
 
 SILVER_COLUMNS = [
     "post_id",
@@ -61,9 +62,12 @@ def flatten_company(users: DataFrame) -> DataFrame:
 
 
 def join_posts_users(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Inner equi-join ``posts.userId = users.id``; orphan and null-author posts drop out."""
-    author_rows = authors(users)
-    return posts.join(author_rows, posts["userId"] == author_rows["author_id"], "inner").drop("author_id")
+    """Inner equi-join ``posts.userId = users.id``; orphan and null-author posts drop out.
+
+    Prolific authors are joined by broadcasting their user rows (see
+    :func:`tidemark.operators.joins.skew_aware_join`).
+    """
+    return skew_aware_join(posts, authors(users), ["userId"], ["author_id"]).drop("author_id")
 
 
 def comments_per_post(comments: DataFrame) -> DataFrame:
@@ -159,10 +163,10 @@ def join_and_rank(posts: DataFrame, author_rows: DataFrame, counts: DataFrame, e
     dropped by the join anyway, so the ranking needs no join with users.
     """
     keys = list(extra_keys)
-    cond = posts["userId"] == author_rows["author_id"]
-    for k in keys:
-        cond = cond & (posts[k] == author_rows[k])
-    joined = posts.join(author_rows, cond, "inner").drop("author_id", *[author_rows[k] for k in keys])
+    author_rows = author_rows.select(*[F.col(k).alias(f"_author_{k}") for k in keys],
+                                     *[c for c in author_rows.columns if c not in keys])
+    joined = skew_aware_join(posts, author_rows, [*keys, "userId"], [*[f"_author_{k}" for k in keys], "author_id"])
+    joined = joined.drop("author_id", *[f"_author_{k}" for k in keys])
     cond = joined["id"] == counts["postId"]
     for k in keys:
         cond = cond & (joined[k] == counts[k])
