@@ -54,20 +54,32 @@ def source_order(spark: SparkSession, data_dir: str, pattern: str = ORDERS_PATTE
     return with_positions(records, ["file_path", "record_no"]).select("position", "file_path", "record_no")
 
 
-def write_order_outputs(records: DataFrame, output_dir: str, keys=()) -> dict[str, int]:
+def write_order_outputs(records: DataFrame, output_dir: str, keys=(),
+                        max_report_keys: int = quality.MAX_REPORT_KEYS) -> dict[str, int]:
     """Validate ``records`` and replace the three JSON outputs under ``output_dir``.
 
     The annotated frame is persisted so that validation runs once for the clean
-    output, the rejected output and the report.
+    output, the rejected output and the report. The report's message map is one
+    row, so the number of distinct messages is checked first: above
+    ``max_report_keys`` the job fails before writing anything (the full
+    histogram stays available as the ``issue_counts`` table).
     """
     annotated = validation.annotate(records).persist()
+    counts = quality.issue_counts(annotated).persist()
     try:
+        distinct_messages = counts.count()
+        if distinct_messages > max_report_keys:
+            raise ValueError(
+                f"{distinct_messages} distinct issue messages exceed the report map limit of {max_report_keys}"
+            )
         written = {
             "order_clean": write_json(validation.clean(annotated, keys=keys), os.path.join(output_dir, "order_clean")),
             "order_errors": write_json(validation.rejected(annotated, keys=keys), os.path.join(output_dir, "order_errors")),
-            "quality_report": write_json(quality.quality_report(annotated), os.path.join(output_dir, "quality_report")),
+            "quality_report": write_json(quality.quality_report(annotated, counts),
+                                         os.path.join(output_dir, "quality_report")),
         }
     finally:
+        counts.unpersist()
         annotated.unpersist()
     return written
 
