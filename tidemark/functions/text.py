@@ -1,9 +1,9 @@
 """Unicode-aware whitespace handling as native column expressions.
 
-Spark's ``trim`` only removes ASCII spaces and ``split(c, "\\s+")`` counts an
-empty string as one word. The jobs need the whitespace set that Python's
-``str.strip()`` and ``str.split()`` use, so both are expressed with a Java
-regex over that exact character class.
+Spark's one-argument ``trim`` only removes ASCII spaces and ``split(c, "\\s+")``
+counts an empty string as one word. The jobs need the whitespace set that
+Python's ``str.strip()`` and ``str.split()`` use, so stripping trims exactly that
+character set and word counting splits on runs of it.
 """
 
 from pyspark.sql import Column
@@ -24,8 +24,6 @@ WHITESPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-STRIP_PATTERN = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
-WORD_PATTERN = rf"[^{WHITESPACE_CLASS}]+"
 SEPARATOR_PATTERN = rf"[{WHITESPACE_CLASS}]+"
 
 

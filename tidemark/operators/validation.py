@@ -29,12 +29,6 @@ def with_missing_fields(df: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     return df
 
 
-def stripped_fields(df: DataFrame) -> DataFrame:
-    """The five order fields with leading/trailing Unicode whitespace removed, null as ''."""
-    df = with_missing_fields(df, ORDER_FIELDS)
-    return df.select(*[c for c in df.columns if c not in ORDER_FIELDS], *[strip_ws(c).alias(c) for c in ORDER_FIELDS])
-
-
 # Helper columns of an annotated frame: stripped texts and parsed values.
 _TEXT = {f: f"_{f}_text" for f in ORDER_FIELDS}
 _DAY = "_order_day"

@@ -162,7 +162,7 @@ class IncrementalOrders:
         )
 
 
-def orders_incremental_job(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def orders_incremental_job(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Validate the table in several incremental runs (one of them stopped before committing).
 
     Returns the clean rows of all committed runs, which equal a single full run.
