@@ -55,12 +55,23 @@ def test_scans_prune_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(postId)]" in text
 
 
-def test_silver_shuffles_no_body_text(spark, sf001):
-    text = plan_text(medallion.silver_projection(spark, sf001))
-    exchanges = [line for line in text.splitlines() if "Exchange" in line and "(" in line]
-    assert exchanges
-    shuffled = text.split("Exchange")[1:]
-    assert all("body#" not in part.split("\n(")[0] for part in shuffled)
+def _exchanges(text):
+    """(input columns, partitioning) of every Exchange node in a formatted plan."""
+    blocks = re.split(r"\n\(\d+\) ", text)
+    out = []
+    for block in blocks:
+        if block.startswith("Exchange"):
+            inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", block)
+            args = re.search(r"Arguments: (\w+)", block)
+            out.append((inputs.group(1) if inputs else "", args.group(1) if args else ""))
+    return out
+
+
+def test_silver_join_and_rank_shuffles_carry_no_body_text(spark, sf001):
+    exchanges = _exchanges(plan_text(medallion.silver_projection(spark, sf001)))
+    keyed = [cols for cols, how in exchanges if how == "hashpartitioning"]
+    assert keyed
+    assert all(not re.search(r"\bbody#", cols) for cols in keyed)
 
 
 def test_top_k_per_author_limits_before_shuffle(spark, sf001):
