@@ -238,3 +238,33 @@ def gold_summary(silver: DataFrame, extra_keys=()) -> DataFrame:
         F.sum("comment_count").cast("bigint").alias("total_comments_received"),
         F.avg("body_word_count").alias("avg_body_length"),
     )
+
+
+RECONCILE_COLUMNS = ["silver_rows", "silver_comments", "gold_rows", "gold_posts", "gold_comments", "distinct_names"]
+
+
+def reconcile(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """One row checking that Gold adds up to Silver (posts, comments and names).
+
+    Both sides are aggregated to one row each and merged by a union and a
+    single aggregate, so the check is two scans and no join.
+    """
+    silver_totals = silver.agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.coalesce(F.sum("comment_count"), F.lit(0)).cast("bigint").alias("silver_comments"),
+        F.count_distinct("user_name").alias("distinct_names"),
+    )
+    gold_totals = gold.agg(
+        F.count(F.lit(1)).alias("gold_rows"),
+        F.coalesce(F.sum("total_posts"), F.lit(0)).cast("bigint").alias("gold_posts"),
+        F.coalesce(F.sum("total_comments_received"), F.lit(0)).cast("bigint").alias("gold_comments"),
+    )
+    merged = silver_totals.unionByName(gold_totals, allowMissingColumns=True).agg(
+        *[F.max(c).cast("bigint").alias(c) for c in RECONCILE_COLUMNS]
+    )
+    return merged.withColumn(
+        "consistent",
+        (F.col("gold_posts") == F.col("silver_rows"))
+        & (F.col("gold_comments") == F.col("silver_comments"))
+        & (F.col("gold_rows") == F.col("distinct_names")),
+    )

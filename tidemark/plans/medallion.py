@@ -80,22 +80,21 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_post_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined posts with their dense rank by body words within the author (ranked from the posts)."""
     users = read_table(spark, data_dir, API_USERS)
-    posts = read_table(spark, data_dir, API_POSTS).select("id", "userId", "body")
-    joined = m.join_posts_users(posts, users).withColumn("body_word_count", word_count("body"))
-    return m.dense_rank_by_length(joined.select("id", "userId", "body_word_count")).select(
-        "id", "userId", "body_word_count", "user_post_rank"
-    )
+    posts = read_table(spark, data_dir, API_POSTS).select("id", "userId", word_count("body").alias("body_word_count"))
+    joined = m.join_posts_users(posts, users)
+    ranks = m.length_ranks(posts.where(F.col("userId").isNotNull()))
+    return m.attach_ranks(joined, ranks).select("id", "userId", "body_word_count", "user_post_rank")
 
 
 def non_empty_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked joined posts whose title and body are present and non-empty (ranks not recomputed)."""
     users = read_table(spark, data_dir, API_USERS)
-    posts = read_table(spark, data_dir, API_POSTS).select("id", "userId", "title", "body")
-    joined = m.join_posts_users(posts, users).select(
-        "id", "userId", "title", word_count("body").alias("body_word_count"),
-        (m.is_non_empty("title") & m.is_non_empty("body")).alias("keep"),
-    )
-    return m.dense_rank_by_length(joined).where("keep").select(
+    posts = m.slim_posts(read_table(spark, data_dir, API_POSTS))
+    joined = m.join_posts_users(posts, users)
+    ranks = m.length_ranks(posts.where(F.col("userId").isNotNull()))
+    return m.attach_ranks(joined, ranks).where("keep").select(
         "id", "userId", "title", "body_word_count", "user_post_rank"
     )
 
@@ -300,33 +299,9 @@ def top_posts_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 
 
 def silver_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row checking that Gold adds up to Silver.
-
-    Silver totals are scalar subqueries over Silver; Gold totals aggregate the
-    Gold rows built from the same Silver plan.
-    """
-    s = silver(spark, data_dir)
-    silver_rows = s.agg(F.count(F.lit(1))).scalar()
-    silver_comments = s.agg(F.coalesce(F.sum("comment_count"), F.lit(0)).cast("bigint")).scalar()
-    distinct_names = s.agg(F.count_distinct("user_name")).scalar()
-    totals = m.gold_summary(s).agg(
-        F.count(F.lit(1)).alias("gold_rows"),
-        F.coalesce(F.sum("total_posts"), F.lit(0)).cast("bigint").alias("gold_posts"),
-        F.coalesce(F.sum("total_comments_received"), F.lit(0)).cast("bigint").alias("gold_comments"),
-    )
-    return totals.select(
-        silver_rows.cast("bigint").alias("silver_rows"),
-        silver_comments.alias("silver_comments"),
-        "gold_rows",
-        "gold_posts",
-        "gold_comments",
-        distinct_names.cast("bigint").alias("distinct_names"),
-    ).withColumn(
-        "consistent",
-        (F.col("gold_posts") == F.col("silver_rows"))
-        & (F.col("gold_comments") == F.col("silver_comments"))
-        & (F.col("gold_rows") == F.col("distinct_names")),
-    )
+    """Publish Silver and Gold, then check the written Gold against the written Silver."""
+    _, silver_path, gold_path = _published(spark, data_dir, "silver_gold_reconcile")
+    return m.reconcile(spark.read.parquet(silver_path), spark.read.parquet(gold_path))
 
 
 def approx_body_word_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
