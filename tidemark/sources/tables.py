@@ -26,10 +26,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     would run on one core. Large inputs already have many splits and are left
     untouched. Counting partitions only plans the scan; no job runs.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
