@@ -17,12 +17,20 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=(), compression: str = "snappy") -> int:
+def write_parquet(df: DataFrame, path: str, partition_by=(), compression: str = "snappy", sort_by=()) -> int:
     """Write ``df`` as a Parquet table at ``path``, replacing it; return the rows written.
 
     With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so other partitions stay intact.
+    (dynamic partition overwrite), so other partitions stay intact. ``sort_by``
+    orders rows inside each file, so filters on those columns can skip row
+    groups by their statistics.
     """
+    if partition_by:
+        # Cluster rows by partition first: each partition folder gets one set of
+        # files instead of one small file per task.
+        df = df.repartition(*partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     observed, obs = _observed(df)
     writer = observed.write.mode("overwrite").option("compression", compression)
     if partition_by:

@@ -4,17 +4,23 @@ Bronze users, posts and comments arrive as three streams in any interleaving.
 Each micro-batch:
 
 1. appends its rows to slim Bronze copies: users and posts (without body text,
-   with word counts) partitioned by the author's hash bucket, and per-post
-   comment count partials;
+   with word counts) partitioned by the author's hash bucket, a post -> author
+   bucket index and per-post comment count partials, both partitioned by the
+   post's hash bucket;
 2. finds the author buckets the batch can change: new users, authors of new
-   posts, and authors of posts that received new comments;
-3. recomputes Silver (join, counts, rank, filter) for those buckets only, runs
-   both gates on it, and replaces just those Silver partitions;
-4. recomputes Gold for the author-name buckets present in the new Silver rows
-   and replaces just those Gold partitions.
-
-Rows are only ever added, so a Silver or Gold partition never has to shrink to
-empty. Every write replaces the partitions of its own epoch or bucket, so a
+   posts, and authors of posts that received new comments (looked up in the
+   post buckets those comments name);
+3. recomputes Silver (join, counts, rank, filter) for those author buckets only,
+   runs both gates on it, and replaces just those Silver partitions, together
+   with their per-author-name contributions to Gold (posts, comments, words),
+   one small row per author bucket and name;
+4. rebuilds Gold for the name buckets those contributions touch.
+
+Bronze, Silver and contribution reads are pruned to the partitions a
+micro-batch touches; contributions are filtered by name bucket, which their
+row-group statistics make cheap because each file is sorted by it. Rows are only ever
+added, so no Silver, contribution or Gold partition has to shrink to empty.
+Every write replaces the partitions of its own epoch or bucket, so a
 micro-batch replayed after a restart rewrites the same data and nothing is
 counted twice. The bucket lists collected to the driver are bounded by the
 bucket count.
@@ -32,7 +38,7 @@ from tidemark.operators import medallion as m
 from tidemark.sources.sinks import write_parquet
 from tidemark.streaming.common import start
 
-BUCKETS = 64
+BUCKETS = 16
 EPOCH = "epoch"
 
 CHANGE_SCHEMA = (
@@ -42,19 +48,23 @@ CHANGE_SCHEMA = (
 USERS_SCHEMA = "id bigint, name string, email string, company_name string, user_bucket int, epoch bigint"
 POSTS_SCHEMA = (
     "id bigint, userId bigint, title string, title_word_count bigint, body_word_count bigint, keep boolean, "
-    "user_bucket int, epoch bigint"
+    "post_bucket int, user_bucket int, epoch bigint"
 )
-PARTIALS_SCHEMA = "postId bigint, comment_count bigint, epoch bigint"
+OWNERS_SCHEMA = "id bigint, user_bucket int, post_bucket int, epoch bigint"
+PARTIALS_SCHEMA = "postId bigint, comment_count bigint, post_bucket int, epoch bigint"
 SILVER_SCHEMA = (
     "post_id bigint, user_name string, user_email string, company_name string, title string, "
-    "title_word_count bigint, body_word_count bigint, comment_count bigint, user_post_rank bigint, "
-    "name_bucket int, user_bucket int"
+    "title_word_count bigint, body_word_count bigint, comment_count bigint, user_post_rank bigint, user_bucket int"
+)
+CONTRIBUTIONS_SCHEMA = (
+    "user_name string, posts bigint, comments bigint, words bigint, name_bucket int, user_bucket int"
 )
 GOLD_SCHEMA = "user_name string, total_posts bigint, total_comments_received bigint, avg_body_length double, name_bucket int"
 
 
-def bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c) if isinstance(c, str) else c), F.lit(BUCKETS)).cast("int")
+def bucket(c, buckets: int = BUCKETS) -> F.Column:
+    """Hash bucket of a key; raise ``BUCKETS`` for larger tables (more, smaller partitions)."""
+    return F.pmod(F.xxhash64(F.col(c) if isinstance(c, str) else c), F.lit(buckets)).cast("int")
 
 
 def changes(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -70,6 +80,11 @@ def changes(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFram
     return tagged(users, "users").unionByName(tagged(posts, "posts")).unionByName(tagged(comments, "comments")).select(*cols)
 
 
+def _buckets(df: DataFrame, column: str) -> list[int]:
+    """Distinct bucket numbers of ``df`` (at most ``BUCKETS`` values)."""
+    return sorted(r[0] for r in df.select(column).distinct().collect())
+
+
 class IncrementalGold:
     """Silver and Gold kept current under ``root`` from a stream of Bronze changes."""
 
@@ -102,45 +117,77 @@ class IncrementalGold:
         write_parquet(users, self.path("users"), partition_by=("user_bucket", EPOCH))
         posts = m.slim_posts(batch.where((F.col("entity") == "posts") & F.col("userId").isNotNull()))
         posts = posts.select("id", "userId", "title", "title_word_count", "body_word_count", "keep",
-                             bucket("userId").alias("user_bucket"), epoch)
+                             bucket("id").alias("post_bucket"), bucket("userId").alias("user_bucket"), epoch)
         write_parquet(posts, self.path("posts"), partition_by=("user_bucket", EPOCH))
-        partials = m.counts_per_post(batch.where(F.col("entity") == "comments")).select("postId", "comment_count", epoch)
-        write_parquet(partials, self.path("comment_counts"), partition_by=(EPOCH,))
+        owners = batch.where((F.col("entity") == "posts") & F.col("userId").isNotNull()).select(
+            "id", bucket("userId").alias("user_bucket"), bucket("id").alias("post_bucket"), epoch)
+        write_parquet(owners, self.path("post_owners"), partition_by=("post_bucket", EPOCH))
+        partials = m.counts_per_post(batch.where(F.col("entity") == "comments")).select(
+            "postId", "comment_count", bucket("postId").alias("post_bucket"), epoch)
+        write_parquet(partials, self.path("comment_counts"), partition_by=("post_bucket", EPOCH))
 
     def _affected_user_buckets(self, batch: DataFrame) -> list[int]:
         from_users = batch.where(F.col("entity") == "users").select(bucket("id").alias("b"))
-        from_posts = batch.where((F.col("entity") == "posts") & F.col("userId").isNotNull()).select(bucket("userId").alias("b"))
-        commented = batch.where((F.col("entity") == "comments") & F.col("postId").isNotNull()).select("postId").distinct()
-        posts = self.read("posts", POSTS_SCHEMA).select("id", "user_bucket")
-        from_comments = posts.join(commented, posts["id"] == commented["postId"], "left_semi").select(
-            F.col("user_bucket").alias("b"))
-        found = from_users.unionByName(from_posts).unionByName(from_comments).distinct()
-        return sorted(r["b"] for r in found.collect())
+        from_posts = batch.where((F.col("entity") == "posts") & F.col("userId").isNotNull()).select(
+            bucket("userId").alias("b"))
+        commented = batch.where((F.col("entity") == "comments") & F.col("postId").isNotNull()).select(
+            "postId", bucket("postId").alias("post_bucket")).distinct().persist()
+        try:
+            post_buckets = _buckets(commented, "post_bucket")
+            owners = self.read("post_owners", OWNERS_SCHEMA).where(F.col("post_bucket").isin(post_buckets))
+            from_comments = owners.join(commented, owners["id"] == commented["postId"], "left_semi").select(
+                F.col("user_bucket").alias("b"))
+            found = from_users.unionByName(from_posts).unionByName(from_comments)
+            return _buckets(found, "b")
+        finally:
+            commented.unpersist()
 
     def _refresh_silver(self, user_buckets: list[int]) -> list[int]:
+        """Recompute Silver and Gold contributions of ``user_buckets``; return touched name buckets."""
         in_buckets = F.col("user_bucket").isin(user_buckets)
         users = self.read("users", USERS_SCHEMA).where(in_buckets)
-        posts = self.read("posts", POSTS_SCHEMA).where(in_buckets).drop("user_bucket", EPOCH)
-        partials = self.read("comment_counts", PARTIALS_SCHEMA)
-        partials = partials.join(posts.select("id").distinct(), partials["postId"] == F.col("id"), "left_semi")
-        counts = partials.groupBy("postId").agg(F.sum("comment_count").cast("bigint").alias("comment_count"))
-        ranked = m.join_and_rank(posts, m.authors(users.drop("user_bucket", EPOCH)), counts)
-        silver = m.silver_projection(ranked.withColumn("user_bucket", bucket("userId")), extra_keys=["user_bucket"])
-        silver = silver.withColumn("name_bucket", bucket("user_name")).persist()
+        posts = self.read("posts", POSTS_SCHEMA).where(in_buckets).persist()
+        try:
+            post_buckets = _buckets(posts, "post_bucket")
+            partials = self.read("comment_counts", PARTIALS_SCHEMA).where(F.col("post_bucket").isin(post_buckets))
+            partials = partials.join(posts.select("id"), partials["postId"] == F.col("id"), "left_semi")
+            counts = partials.groupBy("postId").agg(F.sum("comment_count").cast("bigint").alias("comment_count"))
+            ranked = m.join_and_rank(posts.drop("user_bucket", "post_bucket", EPOCH),
+                                     m.authors(users.drop("user_bucket", EPOCH)), counts)
+            silver = m.silver_projection(ranked.withColumn("user_bucket", bucket("userId")), extra_keys=["user_bucket"])
+            silver = silver.persist()
+        finally:
+            posts.unpersist()
         try:
             m.check_gates(silver)
             write_parquet(silver, self.path("silver"), partition_by=("user_bucket",))
-            return sorted(r["name_bucket"] for r in silver.select("name_bucket").distinct().collect())
+            contributions = silver.groupBy("user_bucket", "user_name").agg(
+                F.count(F.lit(1)).alias("posts"),
+                F.sum("comment_count").cast("bigint").alias("comments"),
+                F.sum("body_word_count").cast("bigint").alias("words"),
+            ).withColumn("name_bucket", bucket("user_name")).persist()
         finally:
             silver.unpersist()
+        try:
+            # Sorted by name bucket inside each author-bucket partition, so the Gold
+            # refresh's name-bucket filter skips row groups through their statistics.
+            write_parquet(contributions, self.path("contributions"), partition_by=("user_bucket",),
+                          sort_by=("name_bucket",))
+            return _buckets(contributions, "name_bucket")
+        finally:
+            contributions.unpersist()
 
     def _refresh_gold(self, name_buckets: list[int]) -> None:
-        silver = self.read("silver", SILVER_SCHEMA).where(F.col("name_bucket").isin(name_buckets))
-        gold = m.gold_summary(silver, extra_keys=["name_bucket"])
+        parts = self.read("contributions", CONTRIBUTIONS_SCHEMA).where(F.col("name_bucket").isin(name_buckets))
+        gold = parts.groupBy("name_bucket", "user_name").agg(
+            F.sum("posts").cast("bigint").alias("total_posts"),
+            F.sum("comments").cast("bigint").alias("total_comments_received"),
+            (F.sum("words") / F.sum("posts")).alias("avg_body_length"),
+        )
         write_parquet(gold, self.path("gold"), partition_by=("name_bucket",))
 
     def silver(self) -> DataFrame:
-        return self.read("silver", SILVER_SCHEMA).drop("name_bucket", "user_bucket")
+        return self.read("silver", SILVER_SCHEMA).drop("user_bucket")
 
     def gold(self) -> DataFrame:
         return self.read("gold", GOLD_SCHEMA).select(
