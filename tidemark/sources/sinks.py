@@ -25,12 +25,10 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), compression: str =
     orders rows inside each file, so filters on those columns can skip row
     groups by their statistics.
     """
-    if partition_by:
-        # Cluster rows by partition first: each partition folder gets one set of
-        # files instead of one small file per task.
-        df = df.repartition(*partition_by)
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        # Partition columns first: the writer needs rows grouped by partition, and
+        # keeping that prefix preserves the secondary order inside each file.
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     observed, obs = _observed(df)
     writer = observed.write.mode("overwrite").option("compression", compression)
     if partition_by:
