@@ -126,3 +126,39 @@ def test_replay_agrees_with_outcomes(spark, sf001, name):
     outcome = {(r.batch_id, r.entity): (r.succeeded, r.wait_seconds)
                for r in ingest.fetch_retry_outcome(spark, sf001).collect()}
     assert replay == outcome
+
+
+def test_live_round_with_stub_api(spark, scratch):
+    # Made-up API records served by a stub transport; no network is used.
+    records = {
+        "users": [{"id": 1, "name": "Ann", "email": "a@x", "company": {"name": "Co"}}],
+        "posts": [{"userId": 1, "id": 10, "title": "Hi", "body": "one two three"},
+                  {"userId": 1, "id": 11, "title": "", "body": "dropped"}],
+        "comments": [{"postId": 10, "id": 5, "body": "c"}, {"postId": 10, "id": 6, "body": "d"}],
+    }
+
+    def factory():
+        def transport(url, timeout):
+            return 200, json.dumps(records[url.rsplit("/", 1)[1]])
+        return transport
+
+    paths = ingest.run_live_round(spark, "https://api.test/v1", 7, scratch, factory)
+    gold = spark.read.parquet(paths["gold"]).collect()
+    assert [(r.batch_id, r.user_name, r.total_posts, r.total_comments_received, r.avg_body_length) for r in gold] == [
+        (7, "Ann", 1, 2, 3.0)
+    ]
+    assert spark.read.parquet(paths["posts"]).count() == 2
+
+
+def test_live_round_with_a_failing_request_lands_nothing(spark, scratch):
+    def factory():
+        def transport(url, timeout):
+            if url.endswith("/comments"):
+                raise TimeoutError("read timed out")
+            return 200, "[]"
+        return transport
+
+    log = ingest.fetch_round(spark, "https://api.test/v1", 8, scratch, factory, sleep=lambda seconds: None)
+    outcomes = {r.entity: (r.attempt, r.http_status) for r in log.collect()}
+    assert outcomes["comments"] == (3, None) and outcomes["users"] == (1, 200)
+    assert ingest.complete_round_payloads(log).count() == 0

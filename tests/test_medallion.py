@@ -1,4 +1,4 @@
-"""Silver and Gold: reference cases, ranking and filter order, joins, gates, rebuild."""
+"""Silver and Gold: basic cases, ranking and filter order, joins, gates, rebuild."""
 
 import os
 

@@ -164,6 +164,50 @@ def medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_round(spark: SparkSession, base_url: str, batch_id: int, staging_dir: str,
+                transport_factory=None, sleep=None) -> DataFrame:
+    """Fetch one round (users, posts, comments) from ``base_url`` and stage the responses.
+
+    The three requests run on executors with the retry policy; their outcomes
+    are written once to ``staging_dir`` and read back, so landing never calls
+    the API again (a lazy plan would refetch on every action or task retry).
+    Returns the staged responses in the attempt-log layout used by
+    :func:`land_bronze`: one row per request with its last attempt.
+    """
+    import time
+
+    from tidemark.sources.http import fetch_requests, urllib_transport
+
+    factory = transport_factory or (lambda: urllib_transport)
+    requests = spark.createDataFrame(
+        [(batch_id, entity, f"{base_url.rstrip('/')}/{entity}") for entity in api.ENTITIES],
+        "batch_id bigint, entity string, url string",
+    ).repartition(len(api.ENTITIES))
+    fetched = fetch_requests(requests, factory, sleep or time.sleep).select(
+        F.lit(None).cast("bigint").alias("response_id"), "batch_id", "entity", "url",
+        F.col("attempts").alias("attempt"), F.current_timestamp().alias("requested_at"),
+        "http_status", "error", "payload",
+    )
+    path = os.path.join(staging_dir, f"round={batch_id}")
+    write_parquet(fetched, path)
+    return spark.read.parquet(path)
+
+
+def run_live_round(spark: SparkSession, base_url: str, batch_id: int, out_dir: str,
+                   transport_factory=None, sleep=None) -> dict[str, str]:
+    """Fetch a round from the API, land Bronze, and build gated Silver and Gold for it.
+
+    All three fetches finish (and are staged) before any Bronze write; a round
+    with a failed request lands nothing. Returns the output table paths.
+    """
+    log = fetch_round(spark, base_url, batch_id, os.path.join(out_dir, "staging"), transport_factory, sleep)
+    paths = land_bronze(log, os.path.join(out_dir, "bronze"))
+    silver_path = os.path.join(out_dir, "silver", "enriched_posts")
+    gold_path = os.path.join(out_dir, "gold", "user_summary")
+    build_rounds(spark, paths, silver_path, gold_path)
+    return {**paths, "silver": silver_path, "gold": gold_path}
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, input tables registered as views under their names).
 # ---------------------------------------------------------------------------
