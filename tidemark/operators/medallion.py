@@ -216,19 +216,30 @@ def null_gate_rows(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(REQUIRED_COLUMNS)}, {stack}) AS (column_name, null_rows)")
 
 
-def raise_on_gate_failure(counts_row) -> None:
+def raise_on_gate_failure(counts_row, sample_post_ids=()) -> None:
     """Raise :class:`DataQualityError` from a collected gate row; null check first."""
     nulls = {c: counts_row[c] for c in REQUIRED_COLUMNS if counts_row[c]}
     if nulls:
         detail = ", ".join(f"{c} ({n} rows)" for c, n in nulls.items())
-        raise DataQualityError(f"{GATE_FAILED} null values found in required fields: {detail}")
+        sample = f"; e.g. post_id {', '.join(str(p) for p in sample_post_ids)}" if sample_post_ids else ""
+        raise DataQualityError(f"{GATE_FAILED} null values found in required fields: {detail}{sample}")
     if counts_row["negative_comment_count"]:
         raise DataQualityError(NEGATIVE_COUNT_MESSAGE)
 
 
-def check_gates(silver: DataFrame) -> None:
-    """Run both gates as one job; raise before anything is written."""
-    raise_on_gate_failure(gate_counts(silver).first())
+def check_gates(silver: DataFrame, sample_size: int = 10) -> None:
+    """Run both gates as one job; raise before anything is written.
+
+    A failing null gate names up to ``sample_size`` offending post ids.
+    """
+    counts = gate_counts(silver).first()
+    sample = []
+    if any(counts[c] for c in REQUIRED_COLUMNS):
+        any_null = None
+        for c in REQUIRED_COLUMNS:
+            any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
+        sample = [r[0] for r in silver.where(any_null).select("post_id").limit(sample_size).collect()]
+    raise_on_gate_failure(counts, sample)
 
 
 def gold_summary(silver: DataFrame, extra_keys=()) -> DataFrame:
