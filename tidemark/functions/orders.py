@@ -42,12 +42,27 @@ ISSUE_KINDS = [
 ]
 
 
+# Characters of a plain number literal. Over this alphabet Java's double parser
+# and Python's float() accept exactly the same strings.
+_PLAIN_NUMBER_CHARS = "0123456789.+-eE"
+
+
 def amount_value(text: Column) -> Column:
-    """Parse stripped amount text into a double, null when it is not a number."""
+    """Parse stripped amount text into a double, null when it is not a number.
+
+    Text made only of digits, sign, point and exponent letters goes straight
+    to the parser; only text with underscores or letters (``inf``, ``nan``,
+    ``1d``, ``0x1p3``...) is checked against the full literal pattern.
+    """
+    plain = F.translate(text, _PLAIN_NUMBER_CHARS, "") == ""
     no_underscores = F.replace(text, F.lit("_"), F.lit(""))
     # Java's parser rejects a signed NaN; Python accepts it, so drop that sign.
     unsigned_nan = F.when(F.lower(text).isin("+nan", "-nan"), F.lit("nan")).otherwise(no_underscores)
-    return F.when(text.rlike(NUMBER_PATTERN), unsigned_nan.try_cast("double"))
+    return (
+        F.when(text == "", F.lit(None).cast("double"))
+        .when(plain, text.try_cast("double"))
+        .when(text.rlike(NUMBER_PATTERN), unsigned_nan.try_cast("double"))
+    )
 
 
 def amount_issue(text: Column, value: Column) -> Column:
@@ -60,9 +75,18 @@ def amount_issue(text: Column, value: Column) -> Column:
 
 
 def order_day(text: Column) -> Column:
-    """Calendar date of stripped ``yyyy-m-d`` text, null when it is not a real date."""
-    zero_padded = F.regexp_replace(text, r"- ([1-9])\z", "-0$1")
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(zero_padded, "yyyy-M-d"))
+    """Calendar date of stripped ``yyyy-m-d`` text, null when it is not a real date.
+
+    The pattern fixes the shape (year 0001-9999, month 1-12, day 1-31); the day
+    is then checked against the month's last day, so ``make_date`` only sees
+    real dates.
+    """
+    parts = F.split(text, "-")
+    year = parts[0].try_cast("int")
+    month = F.element_at(parts, 2).try_cast("int")
+    day = F.trim(F.element_at(parts, 3)).try_cast("int")
+    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(text.rlike(DATE_PATTERN), F.when(day <= last_day, F.make_date(year, month, day)))
 
 
 def date_issue(text: Column, day: Column) -> Column:
