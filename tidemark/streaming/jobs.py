@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.session import work_dir
 from tidemark.sources.tables import API_COMMENTS, API_POSTS, API_RESPONSES, API_USERS, ORDER_RECORDS
