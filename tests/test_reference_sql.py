@@ -32,6 +32,7 @@ PAIRS = [
     (orders.status_counts, orders.STATUS_COUNTS_SQL),
     (orders.repeated_order_ids, orders.REPEATED_ORDER_IDS_SQL),
     (orders.orders_quality_drift, orders.ORDERS_QUALITY_DRIFT_SQL),
+    (orders.late_file_report, orders.LATE_FILE_REPORT_SQL),
     (orders_jobs.orders_incremental_job, orders.ORDER_CLEAN_SQL),
     (streams.orders_stream_validation, orders.ORDER_CLEAN_SQL),
     (medallion.flatten_company, medallion.FLATTEN_COMPANY_SQL),

@@ -162,6 +162,29 @@ def orders_quality_drift(spark: SparkSession, data_dir: str, trailing_days: int
     ).withColumn("drift", round_one_decimal(F.col("error_rate") - F.col("trailing_rate")))
 
 
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that arrived after a file that follows them in sequence, with their quality.
+
+    Files are ordered by file name (which carries the landing sequence). A file
+    is late when it landed after the earliest landing among all later files;
+    ``late_by_hours`` says by how much. Jobs that take files by landing time
+    would skip such files, which is why incremental runs take files by set
+    difference. The window runs over one aggregated row per file.
+    """
+    per_file = quality.quality_by(annotated_records(spark, data_dir), "source_file").join(
+        order_records(spark, data_dir).groupBy("source_file").agg(F.min("landed_at").alias("landed_at")),
+        "source_file",
+    )
+    file_name = F.regexp_extract("source_file", r"[^/]+$", 0)
+    later = Window.orderBy(file_name, F.col("source_file")).rowsBetween(1, Window.unboundedFollowing)
+    with_next = per_file.withColumn("next_landed_at", F.min("landed_at").over(later))
+    late_by = (F.unix_micros("landed_at") - F.unix_micros("next_landed_at")) / F.lit(3_600_000_000.0)
+    return with_next.where(F.col("landed_at") > F.col("next_landed_at")).select(
+        "source_file", "landed_at", "next_landed_at", late_by.alias("late_by_hours"),
+        "total_records", "error_records", "error_rate",
+    )
+
+
 def approx_issue_message_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.issue_cardinality(annotated_records(spark, data_dir))
 
@@ -416,3 +439,18 @@ SELECT landing_day, total_records, error_records, error_rate,
        CASE WHEN prior_total > 0 THEN printf('%.1f', error_rate -
          printf('%.1f', prior_errors::DOUBLE / prior_total * 100)::DOUBLE)::DOUBLE END AS drift
 FROM prior"""
+
+LATE_FILE_REPORT_SQL = ANNOTATED_ORDERS_SQL + """,
+per_file AS (
+  SELECT source_file, min(landed_at) AS landed_at, count(*)::BIGINT AS total_records,
+         count_if(len(issues) > 0)::BIGINT AS error_records,
+         printf('%.1f', count_if(len(issues) > 0)::DOUBLE / count(*) * 100)::DOUBLE AS error_rate
+  FROM a GROUP BY source_file),
+ordered AS (
+  SELECT *, min(landed_at) OVER (ORDER BY regexp_extract(source_file, '[^/]+$', 0), source_file
+                                 ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_landed_at
+  FROM per_file)
+SELECT source_file, landed_at AT TIME ZONE 'UTC' AS landed_at, next_landed_at AT TIME ZONE 'UTC' AS next_landed_at,
+       (epoch_us(landed_at) - epoch_us(next_landed_at)) / 3600000000.0 AS late_by_hours,
+       total_records, error_records, error_rate
+FROM ordered WHERE landed_at > next_landed_at"""
