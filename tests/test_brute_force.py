@@ -157,3 +157,37 @@ def test_quality_report_map_matches_histogram(spark, sf001):
     counts = collections.Counter(m for r in orders.order_issues(spark, sf001).collect() for m in r.issues)
     report = orders.quality_report(spark, sf001).first()
     assert report.error_counts == dict(counts)
+
+
+def test_csv_scan_matches_python_csv_on_every_file(spark, sf001):
+    columns = ("order_id", "customer_name", "amount", "order_date", "status", "note")
+    expected = {}
+    for f in _rows(sf001, "order_csv_files"):
+        text = f["content"][1:] if f["content"].startswith("﻿") else f["content"]
+        rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row != []]
+        if not rows:
+            continue
+        header = rows[0]
+        for no, row in enumerate(rows[1:], 1):
+            expected[(f["file_path"], no)] = {
+                c: (row[header.index(c)] if header.index(c) < len(row) else "") if c in header else "" for c in columns
+            }
+    got = {(r.file_path, r.record_no): {c: r[c] for c in columns} for r in csv_orders.csv_scan(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_hourly_quality_windows_match_python(spark, sf001):
+    from datetime import timezone
+
+    from tidemark.streaming import jobs as streams
+
+    issues = {(r.source_file, r.line_no): len(r.issues) > 0 for r in orders.order_issues(spark, sf001).collect()}
+    per_hour = collections.defaultdict(lambda: [0, 0])
+    for r in _rows(sf001, "order_records"):
+        hour = r["landed_at"].astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        per_hour[hour][0] += 1
+        per_hour[hour][1] += issues[(r["source_file"], r["line_no"])]
+    expected = {h: (t, t - e, e, float(f"{e / t * 100:.1f}")) for h, (t, e) in per_hour.items()}
+    got = {r.window_start: (r.total_records, r.valid_records, r.error_records, r.error_rate)
+           for r in streams.orders_stream_quality_windows(spark, sf001).collect()}
+    assert got == expected
