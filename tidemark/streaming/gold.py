@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import medallion as m
 from tidemark.sources.sinks import write_parquet
+from tidemark.sources.tables import spread
 from tidemark.streaming.common import start
 
 BUCKETS = 16
@@ -99,7 +100,7 @@ class IncrementalGold:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             self._append_bronze(batch, epoch_id)
             user_buckets = self._affected_user_buckets(batch)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.numbers import percentage
 from tidemark.operators import validation
+from tidemark.sources.tables import spread
 from tidemark.streaming.common import latest_per_key, start, write_epoch
 
 KEYS = ["source_file", "line_no"]
@@ -25,7 +26,7 @@ def start_validation(records: DataFrame, sink_dir: str, checkpoint: str, **trigg
     clean_path, quarantine_path = os.path.join(sink_dir, "clean"), os.path.join(sink_dir, "quarantine")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        annotated = validation.annotate(batch).persist()
+        annotated = validation.annotate(spread(batch)).persist()
         try:
             write_epoch(validation.clean(annotated, keys=KEYS), clean_path, epoch_id)
             write_epoch(validation.rejected(annotated, keys=KEYS), quarantine_path, epoch_id)
