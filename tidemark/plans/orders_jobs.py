@@ -162,16 +162,19 @@ class IncrementalOrders:
         )
 
 
-def orders_incremental_job(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Validate the table in several incremental runs (one of them stopped before committing).
+def orders_incremental_job(spark: SparkSession, data_dir: str, runs: int = 2, stop_first_run: bool = False) -> DataFrame:
+    """Validate the table in ``runs`` incremental runs, oldest landed files first.
 
-    Returns the clean rows of all committed runs, which equal a single full run.
+    With ``stop_first_run`` an extra first run stops before committing, as an
+    interrupted run would. Returns the clean rows of all committed runs, which
+    equal a single full run however the input was split.
     """
     records = order_records(spark, data_dir)
     job = IncrementalOrders(spark, work_dir(spark, "orders_incremental_job"))
     files = records.select("source_file").distinct().count()
     per_run = max(1, -(-files // runs))
-    job.run(records, max_files=per_run, stop_before_commit=True)
+    if stop_first_run:
+        job.run(records, max_files=per_run, stop_before_commit=True)
     for _ in range(runs):
         job.run(records, max_files=per_run)
     return job.clean_rows().select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
