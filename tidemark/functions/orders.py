@@ -90,10 +90,12 @@ def order_day(text: Column) -> Column:
 
 
 def date_issue(text: Column, day: Column) -> Column:
+    """'Invalid date: ' plus the text when the date did not parse, else null."""
     return F.when(day.isNull(), F.concat(F.lit(INVALID_DATE), text))
 
 
 def required_issue(text: Column, message: str) -> Column:
+    """``message`` when the stripped text is empty, else null."""
     return F.when(text == "", F.lit(message))
 
 

@@ -82,6 +82,7 @@ def join_comment_counts(posts: DataFrame, counts: DataFrame, id_col: str = "id")
 
 
 def with_word_counts(posts: DataFrame) -> DataFrame:
+    """Add title and body word counts."""
     return posts.withColumn("title_word_count", word_count("title")).withColumn(
         "body_word_count", word_count("body")
     )
@@ -124,6 +125,7 @@ def dense_rank_by_length(df: DataFrame, group=("userId",), value: str = "body_wo
 
 
 def is_non_empty(c: str) -> F.Column:
+    """True when the column is present and not the empty string (no stripping)."""
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
@@ -149,6 +151,7 @@ def authors(users: DataFrame, extra_keys=()) -> DataFrame:
 
 
 def counts_per_post(comments: DataFrame, extra_keys=()) -> DataFrame:
+    """Comments counted per non-null post id (and extra keys), repeats counted."""
     return (
         comments.where(F.col("postId").isNotNull())
         .groupBy(*extra_keys, "postId")

@@ -25,6 +25,7 @@ def _is_valid() -> Column:
 
 
 def totals_columns() -> list[Column]:
+    """Aggregate columns for total, valid and rejected records."""
     return [
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(_is_valid()).alias("valid_records"),
@@ -33,6 +34,7 @@ def totals_columns() -> list[Column]:
 
 
 def with_rate(df: DataFrame) -> DataFrame:
+    """Add the error rate (percent, one decimal) from the error and total counts."""
     return df.withColumn("error_rate", percentage(F.col("error_records"), F.col("total_records")))
 
 

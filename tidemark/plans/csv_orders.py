@@ -27,6 +27,7 @@ CLEAN_SCHEMA = (
 
 
 def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV files table: one row per file with its path, landing time and text."""
     return read_table(spark, data_dir, ORDER_CSV_FILES)
 
 

@@ -24,18 +24,22 @@ ROUND = "batch_id"
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of API fetch attempts."""
     return read_table(spark, data_dir, API_RESPONSES)
 
 
 def json_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User records of every succeeded users request, with nested address and company, by position."""
     return api.entity_records(responses(spark, data_dir), "users")
 
 
 def json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post records of every succeeded posts request, by position in the payload."""
     return api.entity_records(responses(spark, data_dir), "posts")
 
 
 def json_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment records of every succeeded comments request, by position in the payload."""
     return api.entity_records(responses(spark, data_dir), "comments")
 
 
@@ -49,22 +53,27 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_retry_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: attempts used, lowest succeeding attempt, implied back-off waits, last status."""
     return api.request_outcomes(responses(spark, data_dir))
 
 
 def fetch_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retry policy replayed round by round: requests taken, succeeded and failed per round."""
     return api.retry_rounds(responses(spark, data_dir))
 
 
 def ingestion_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per succeeded request: its record count and the single UTC stamp its records get."""
     return api.ingestion_stamps(responses(spark, data_dir))
 
 
 def response_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts per entity, attempt number and outcome, to watch the API's reliability."""
     return api.status_counts(responses(spark, data_dir))
 
 
 def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity and field: presence, JSON nulls and wrongly typed nested objects in the records."""
     return api.field_audit(responses(spark, data_dir))
 
 
@@ -116,6 +125,7 @@ def land_bronze(log: DataFrame, bronze_dir: str) -> dict[str, str]:
 
 
 def landed_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Rows landed per round and entity, read back from the written Bronze tables."""
     parts = [
         spark.read.parquet(path).groupBy(ROUND).agg(F.count(F.lit(1)).alias("rows_written"))
         .select(F.col(ROUND).cast("bigint").alias(ROUND), F.lit(entity).alias("entity"), "rows_written")

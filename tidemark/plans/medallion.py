@@ -32,6 +32,7 @@ def bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 
 def ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined, counted and ranked posts (before the empty-text filter) of the Bronze tables."""
     return m.ranked_posts(*bronze(spark, data_dir))
 
 
@@ -55,26 +56,31 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Bronze user's id with its company name lifted to a flat column."""
     return m.flatten_company(read_table(spark, data_dir, API_USERS)).select("id", "company_name")
 
 
 def join_posts_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze posts with their author's name, email and company; posts without an author drop out."""
     users = read_table(spark, data_dir, API_USERS)
     posts = read_table(spark, data_dir, API_POSTS).select("id", "userId", "title", "body")
     return m.join_posts_users(posts, users)
 
 
 def comments_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze comments counted per non-null post id."""
     return m.comments_per_post(read_table(spark, data_dir, API_COMMENTS))
 
 
 def join_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Bronze post with its comment count, 0 when nobody commented."""
     posts = read_table(spark, data_dir, API_POSTS).select("id")
     counts = m.comments_per_post(read_table(spark, data_dir, API_COMMENTS))
     return m.join_comment_counts(posts, counts).select("id", "comment_count")
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and body word counts of every Bronze post."""
     posts = read_table(spark, data_dir, API_POSTS)
     return posts.select("id", word_count("title").alias("title_word_count"), word_count("body").alias("body_word_count"))
 
@@ -100,6 +106,7 @@ def non_empty_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows with their nine columns, before the publishing gates."""
     return silver(spark, data_dir)
 
 
@@ -261,10 +268,12 @@ def ingest_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How comments spread over Silver posts: posts per comment count."""
     return silver(spark, data_dir).groupBy("comment_count").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def posts_without_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author name: Silver posts that drew no comment, next to all its Silver posts."""
     per_name = silver(spark, data_dir).groupBy("user_name").agg(
         F.count_if(F.col("comment_count") == 0).alias("uncommented_posts"),
         F.count(F.lit(1)).alias("total_posts"),
@@ -273,6 +282,7 @@ def posts_without_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author company: Silver posts, distinct authors, comments received, mean body words."""
     return silver(spark, data_dir).groupBy("company_name").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("user_email").alias("authors"),

@@ -23,10 +23,12 @@ KEYS = ["source_file", "line_no"]
 
 
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed order-records table."""
     return read_table(spark, data_dir, ORDER_RECORDS)
 
 
 def annotated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order records with their parsed amount and the list of validation issues."""
     return validation.annotate(order_records(spark, data_dir))
 
 
@@ -60,6 +62,7 @@ def parse_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's stripped status, 'unknown' when blank or absent."""
     return order_records(spark, data_dir).select(*KEYS, rules.status_default("status").alias("status"))
 
 
@@ -80,54 +83,67 @@ def _rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
 
 
 def check_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose stripped order id is blank."""
     return _rule(spark, data_dir, "order_id")
 
 
 def check_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose amount is missing, not a number, or negative, with the message."""
     return _rule(spark, data_dir, "amount")
 
 
 def check_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose date is not a real yyyy-m-d calendar date, with the message."""
     return _rule(spark, data_dir, "order_date")
 
 
 def check_customer_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose stripped customer name is blank."""
     return _rule(spark, data_dir, "customer_name")
 
 
 def order_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's issues in rule order (empty for a valid record)."""
     return annotated_records(spark, data_dir).select(*KEYS, validation.ISSUES)
 
 
 def order_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records: untouched fields and the reasons."""
     return validation.rejected(annotated_records(spark, data_dir), keys=KEYS)
 
 
 def order_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean records: stripped text, parsed amount, defaulted status, amount category."""
     return clean_orders(spark, data_dir)
 
 
 def quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, valid and rejected record counts."""
     return quality.quality_totals(annotated_records(spark, data_dir))
 
 
 def issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per full issue message, bad value included."""
     return quality.issue_counts(annotated_records(spark, data_dir))
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rejected records in percent, one decimal, 0.0 for no records."""
     return quality.error_rate(annotated_records(spark, data_dir))
 
 
 def issue_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per kind of issue (message text before ': ')."""
     return quality.issue_kind_counts(annotated_records(spark, data_dir))
 
 
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and error rate per landed file."""
     return quality.quality_by(annotated_records(spark, data_dir), "source_file")
 
 
 def quality_by_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and error rate per UTC day the files landed."""
     from tidemark.functions.time import utc_date
 
     annotated = annotated_records(spark, data_dir).withColumn("landing_day", utc_date(F.col("landed_at")))
@@ -186,6 +202,7 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_issue_message_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issue kind: estimated distinct messages and exact occurrences."""
     return quality.issue_cardinality(annotated_records(spark, data_dir))
 
 
@@ -205,6 +222,7 @@ def customer_totals(clean: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned customer name: orders, finite total amount, orders per category."""
     return customer_totals(clean_orders(spark, data_dir))
 
 
@@ -237,6 +255,7 @@ def monthly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders per delivered status."""
     return clean_orders(spark, data_dir).groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
 
 

@@ -46,6 +46,7 @@ def is_json_array(payload: Column) -> Column:
 
 
 def is_2xx(status: Column) -> Column:
+    """True for a 2xx status, false for others and for no response."""
     return F.coalesce((status >= 200) & (status <= 299), F.lit(False))
 
 

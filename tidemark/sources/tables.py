@@ -15,6 +15,7 @@ API_RESPONSES = "api_responses"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

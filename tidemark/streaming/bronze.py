@@ -125,6 +125,7 @@ def start_bronze_landing(log: DataFrame, bronze_dir: str, checkpoint: str, **tri
 
 
 def landed_rounds(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Rows landed per round and entity by the landing stream."""
     return spark.read.parquet(os.path.join(bronze_dir, "landed_rounds")).select(
         F.col(ROUND).cast("bigint").alias(ROUND), "entity", "rows_written"
     )

@@ -27,4 +27,5 @@ def start_comment_counts(comments: DataFrame, sink_dir: str, checkpoint: str, **
 
 
 def current_counts(updates: DataFrame) -> DataFrame:
+    """The latest running count of every post from the stored updates."""
     return latest_per_key(updates, ["postId"])

@@ -74,6 +74,7 @@ def latest_per_key(df: DataFrame, keys: list[str], epoch: str = EPOCH) -> DataFr
 
 
 def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet sink written by a streaming job."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)

@@ -20,6 +20,7 @@ CLEAN_COLUMNS = ["source_file", "line_no", "order_id", "customer_name", "amount"
 
 
 def orders_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order records through validation; return the clean rows delivered."""
     out = work_dir(spark, "orders_stream_validation")
     q = orders.start_validation(stream_table(spark, data_dir, ORDER_RECORDS), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
@@ -27,6 +28,7 @@ def orders_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order records into hourly quality windows; return the final counts."""
     out = work_dir(spark, "orders_stream_quality_windows")
     q = orders.start_quality_windows(stream_table(spark, data_dir, ORDER_RECORDS), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
@@ -34,6 +36,7 @@ def orders_stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def comment_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream Bronze comments into running counts per post; return the final counts."""
     out = work_dir(spark, "comment_counts_stream")
     q = comments.start_comment_counts(stream_table(spark, data_dir, API_COMMENTS), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
@@ -41,6 +44,7 @@ def comment_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the attempt log, landing each round once complete; return rows landed."""
     out = work_dir(spark, "bronze_stream_ingest")
     bronze_dir = os.path.join(out, "bronze")
     q = bronze.start_bronze_landing(stream_table(spark, data_dir, API_RESPONSES), bronze_dir,
@@ -50,6 +54,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the three Bronze tables, refreshing Silver and Gold per micro-batch; return Gold."""
     out = work_dir(spark, "gold_incremental_refresh")
     state, q = gold.start_refresh(
         stream_table(spark, data_dir, API_USERS),
