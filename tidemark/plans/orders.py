@@ -274,16 +274,24 @@ def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customer names per amount category and overall ('all')."""
-    rolled = clean_orders(spark, data_dir).rollup("amount_category").agg(
-        F.approx_count_distinct("customer_name", rsd).cast("double").alias("distinct_customers"),
-        F.grouping("amount_category").alias("_total"),
+def approx_distinct_customers(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct customer names per amount category and overall ('all').
+
+    One HyperLogLog sketch per category (one pass over the clean orders);
+    'all' is the union of those few sketches, a global aggregate that also
+    yields a row (0) when there are no clean orders. ``lg_config_k`` 16 keeps
+    the relative standard error near 0.4 %.
+    """
+    per_category = clean_orders(spark, data_dir).groupBy("amount_category").agg(
+        F.hll_sketch_agg("customer_name", lg_config_k).alias("sketch")
     )
-    return rolled.select(
-        F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("amount_category")).alias("amount_category"),
-        "distinct_customers",
+    categories = per_category.select(
+        "amount_category", F.hll_sketch_estimate("sketch").cast("double").alias("distinct_customers")
     )
+    overall = per_category.agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("distinct_customers")
+    ).select(F.lit("all").alias("amount_category"), "distinct_customers")
+    return categories.unionByName(overall)
 
 
 @F.pandas_udf(T.StringType())
