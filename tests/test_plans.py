@@ -77,3 +77,16 @@ def test_silver_join_and_rank_shuffles_carry_no_body_text(spark, sf001):
 def test_top_k_per_author_limits_before_shuffle(spark, sf001):
     text = plan_text(medallion.top_posts_per_user(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_author_join_splits_hot_keys_when_tables_are_large(spark, sf001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(medallion.join_posts_users(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Hot authors: posts picked by a broadcast semi join on the hot-key list, then a
+    # broadcast join with their user rows; everyone else: a sort-merge join.
+    assert "BroadcastHashJoin LeftSemi" in text and "BroadcastHashJoin Inner" in text
+    assert "SortMergeJoin Inner" in text and "_hot_userId" in text
