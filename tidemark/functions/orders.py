@@ -83,8 +83,8 @@ def order_day(text: Column) -> Column:
     """
     parts = F.split(text, "-")
     year = parts[0].try_cast("int")
-    month = F.element_at(parts, 2).try_cast("int")
-    day = F.trim(F.element_at(parts, 3)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    day = F.trim(F.try_element_at(parts, F.lit(3))).try_cast("int")
     last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     return F.when(text.rlike(DATE_PATTERN), F.when(day <= last_day, F.make_date(year, month, day)))
 

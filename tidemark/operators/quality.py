@@ -54,8 +54,13 @@ def quality_by(annotated: DataFrame, *group: Column | str) -> DataFrame:
 
 
 def issue_messages(annotated: DataFrame) -> DataFrame:
-    """One row per (record, message); a record's messages are distinct by construction."""
-    return annotated.select(F.explode(ISSUES).alias("issue"))
+    """One row per (record, message); a record's messages are distinct by construction.
+
+    ``explode_outer`` plus a filter on its output: a plain ``explode`` makes the
+    optimizer infer ``size(issues) > 0`` and push it into the scan, where the
+    whole validation would run a second time.
+    """
+    return annotated.select(F.explode_outer(ISSUES).alias("issue")).where(F.col("issue").isNotNull())
 
 
 def issue_counts(annotated: DataFrame) -> DataFrame:

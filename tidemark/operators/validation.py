@@ -78,12 +78,14 @@ def select_where(df: DataFrame, keep: Column, keys, columns: list[Column]) -> Da
     """``keys`` and ``columns`` of the rows where ``keep`` holds, each computed once.
 
     A ``where`` on a computed column is pushed below the projection with the
-    whole computation inlined, so every parse would run twice. Emitting each
-    row's output through ``inline`` of a zero-or-one element array leaves no
-    filter to push down.
+    whole computation inlined, so every parse would run twice. Each row's
+    output goes through ``inline_outer`` of a zero-or-one element array instead;
+    the filter on its output cannot move below the generator (and the outer
+    form, unlike ``inline``, makes the optimizer infer no filter of its own).
     """
     row = F.struct(*columns, keep.alias("_keep"))
-    return df.select(*keys, F.inline(F.filter(F.array(row), lambda r: r["_keep"]))).drop("_keep")
+    emitted = df.select(*keys, F.inline_outer(F.filter(F.array(row), lambda r: r["_keep"])))
+    return emitted.where(F.col("_keep").isNotNull()).drop("_keep")
 
 
 def clean(annotated: DataFrame, keys=()) -> DataFrame:

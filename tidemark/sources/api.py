@@ -155,7 +155,10 @@ def ingestion_stamps(responses: DataFrame) -> DataFrame:
 def payload_records(payloads: DataFrame, keep=("batch_id", "entity")) -> DataFrame:
     """One row per array element: ``keep`` columns, ``position`` (1-based) and ``fields`` map."""
     elements = F.from_json(F.col("payload"), "array<map<string,string>>")
-    return payloads.select(*keep, F.posexplode(elements).alias("_pos", "fields")).select(
+    # posexplode_outer plus a filter on its output: a plain posexplode would make
+    # the optimizer push size(from_json(...)) > 0 down and parse every payload twice.
+    exploded = payloads.select(*keep, F.posexplode_outer(elements).alias("_pos", "fields"))
+    return exploded.where(F.col("_pos").isNotNull()).select(
         *keep, (F.col("_pos") + 1).cast("bigint").alias("position"), "fields"
     )
 

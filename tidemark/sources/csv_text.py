@@ -60,10 +60,13 @@ def parse_records(files: DataFrame, content: str = "content", keep=("file_path",
     lines = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != "")
     parsed = files.select(
         *keep,
-        _fields(F.element_at(lines, 1)).alias("_header"),
+        _fields(F.try_element_at(lines, F.lit(1))).alias("_header"),
         F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("_records"),
-    ).where(F.size("_records") > 0)
-    exploded = parsed.select(*keep, "_header", F.posexplode("_records").alias("_pos", "_record"))
+    )
+    # posexplode_outer plus a filter on its output: a plain posexplode would make
+    # the optimizer push size(_records) > 0 into the scan and split each file twice.
+    exploded = parsed.select(*keep, "_header", F.posexplode_outer("_records").alias("_pos", "_record"))
+    exploded = exploded.where(F.col("_pos").isNotNull())
     exploded = exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("bigint").alias("record_no"),
