@@ -90,3 +90,11 @@ def test_author_join_splits_hot_keys_when_tables_are_large(spark, sf001):
     # broadcast join with their user rows; everyone else: a sort-merge join.
     assert "BroadcastHashJoin LeftSemi" in text and "BroadcastHashJoin Inner" in text
     assert "SortMergeJoin Inner" in text and "_hot_userId" in text
+
+
+@pytest.mark.parametrize("query", [orders.issue_counts, orders.order_clean, orders.order_errors, csv_orders.csv_scan,
+                                   ingest.json_posts], ids=lambda q: q.__name__)
+def test_no_inferred_size_filter_reaches_the_scan(spark, sf001, query):
+    # A pushed-down size(...) filter would run the whole per-row parse a second time at the scan.
+    scans = [line for line in plan_text(query(spark, sf001)).splitlines() if "DataFilters" in line]
+    assert scans and all("size(" not in line for line in scans)
