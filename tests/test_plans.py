@@ -96,5 +96,8 @@ def test_author_join_splits_hot_keys_when_tables_are_large(spark, sf001):
                                    ingest.json_posts], ids=lambda q: q.__name__)
 def test_no_inferred_size_filter_reaches_the_scan(spark, sf001, query):
     # A pushed-down size(...) filter would run the whole per-row parse a second time at the scan.
-    scans = [line for line in plan_text(query(spark, sf001)).splitlines() if "DataFilters" in line]
-    assert scans and all("size(" not in line for line in scans)
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        query(spark, sf001).explain()
+    scans = [line for line in buffer.getvalue().splitlines() if "FileScan" in line]
+    assert scans and all("DataFilters: [" in line and "size(" not in line for line in scans)
