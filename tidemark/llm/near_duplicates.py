@@ -7,8 +7,8 @@ Two documents are linked when their sets of word shingles have at least the give
    exclusive or of two bitmaps are set.
 2. Documents with the same set are one node, named by their smallest id.
 3. In every bucket, nodes are compared with two leaders rather than with each other, so a bucket of n
-   copies costs 2n comparisons. The groups found so are merged, and a second pass compares only what is
-   still in different groups of the same bucket.
+   copies costs 2n comparisons. The groups found so are merged, and a second pass compares what is still in
+   different groups of the same bucket. It passes on only pairs that are links.
 4. Sketches that differ too much drop a pair; the rest are confirmed on the full sets.
 """
 
@@ -98,6 +98,11 @@ def _different_bits(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words))
 
 
+def _similar(a: str, b: str, similarity: float) -> Column:
+    both = F.size(F.array_intersect(a, b))
+    return 100 * both >= round(100 * similarity) * (F.size(a) + F.size(b) - both)
+
+
 def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """The buckets whose members aren't all in one group yet, with each member's group."""
     buckets = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -148,19 +153,21 @@ def near_duplicates(
         close = pairs.where(_different_bits("sketch_a", "sketch_b") <= most_different_bits(similarity)).select("a", "b")
         for side in "ab":
             close = close.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        either = F.size("set_a") + F.size("set_b") - both
-        return close.where(100 * both >= round(100 * similarity) * either).select("a", "b")
+        return close.where(_similar("set_a", "set_b", similarity)).select("a", "b")
 
     leaders = buckets.groupBy("bucket").agg(F.array(F.min("node"), F.min_by("node", F.xxhash64("node", "bucket"))).alias("b"))
     edges = saved(links(buckets.join(leaders, "bucket").select(F.col("node").alias("a"), F.explode("b").alias("b"))))
     groups = connected_components(edges)
-    mixed = _mixed(buckets, groups).join(sketches, "node")
-    other = mixed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "sketch")))
-    rest = (
-        mixed.join(other, "bucket")
-        .where("component < component_b")
-        .where(_different_bits("sketch", "sketch_b") <= most_different_bits(similarity))
+    # Shared halves of hashes are at least as many as shared hashes, so no link is lost here.
+    halves = F.transform("shingles", lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int")).alias("halves")
+    mixed = _mixed(buckets, groups).join(sketches, "node").join(sets.select("node", halves), "node")
+    other = mixed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "sketch", "halves")))
+    rest = mixed.join(
+        other,
+        (mixed["bucket"] == other["bucket"])
+        & (F.col("component") < F.col("component_b"))
+        & (_different_bits("sketch", "sketch_b") <= most_different_bits(similarity))
+        & _similar("halves", "halves_b", similarity),
     )
     edges = edges.unionByName(links(rest.select(F.col("node").alias("a"), F.col("node_b").alias("b"))))
     groups = connected_components(edges)
