@@ -1,9 +1,10 @@
-"""API responses: attempt outcomes, retry replay, payload parsing, and the fetch policy."""
+"""API responses: attempt outcomes, payload parsing, and the fetch policy."""
 
 import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import ingest
 from tidemark.sources import api
@@ -85,7 +86,7 @@ def test_stamp_is_utc_with_microseconds(spark):
 def test_bronze_lands_only_complete_rounds(spark, scratch):
     rows = _round(1) + _round(2)[:2] + [(2, "comments", "c", 1, T0, 500, "HTTP 500", None)]
     paths = ingest.land_bronze(_log(spark, rows), scratch)
-    landed = {(r.batch_id, r.entity): r.rows_written for r in ingest.landed_counts(spark, paths).collect()}
+    landed = {(r.batch_id, r.entity): r.rows_written for r in spark.read.parquet(f"{scratch}/landed_rounds").collect()}
     assert landed == {(1, "users"): 2, (1, "posts"): 1, (1, "comments"): 1}
     users = spark.read.parquet(paths["users"]).orderBy("id").collect()
     assert users[0].extra_fields == {"extra": "5"} and users[0].ingested_at == "2025-03-04T02:15:09.123456+00:00"
@@ -120,12 +121,35 @@ def test_fetch_runs_on_executors(spark):
     assert rows["users"].succeeded and json.loads(rows["posts"].payload) == [{"url": "https://api.test/posts"}]
 
 
-@pytest.mark.parametrize("name", ["http_fetch"])
-def test_replay_agrees_with_outcomes(spark, sf001, name):
-    replay = {(r.batch_id, r.entity): (r.succeeded, r.wait_seconds) for r in ingest.http_fetch(spark, sf001).collect()}
-    outcome = {(r.batch_id, r.entity): (r.succeeded, r.wait_seconds)
-               for r in ingest.fetch_retry_outcome(spark, sf001).collect()}
-    assert replay == outcome
+def test_cut_off_response_is_retried():
+    from http.client import IncompleteRead
+
+    replies = iter([IncompleteRead(b"["), (200, "[]")])
+
+    def transport(url, timeout):
+        reply = next(replies)
+        if isinstance(reply, Exception):
+            raise reply
+        return reply
+
+    assert fetch_with_retry("u", transport, lambda seconds: None)["attempts"] == 2
+
+
+def test_payloads_are_one_array_and_keep_every_element(spark):
+    texts = ["[1][2]", "[] x", '[{"id":1},7,"{x",{"id":2}]', " [ ] ", "{}", "[1,"]
+    rows = spark.createDataFrame([(i, "posts", t) for i, t in enumerate(texts)], "batch_id bigint, entity string, payload string")
+    assert [r[0] for r in rows.orderBy("batch_id").select(api.is_json_array(F.col("payload"))).collect()] == [False, False, True, True, False, False]
+    found = api.payload_records(rows.where("batch_id = 2")).orderBy("position").collect()
+    assert [r.position for r in found] == [1, 2, 3, 4] and found[0].fields == {"id": "1"} and found[3].fields == {"id": "2"}
+
+
+def test_jobs_without_a_complete_round_return_no_rows(spark, tmp_path):
+    # A log whose only request failed; every job over it has nothing to land.
+    _log(spark, [(1, "users", "u", 1, T0, 500, "HTTP 500", None)]).write.parquet(str(tmp_path / "api_responses.parquet"))
+    from tidemark.streaming import jobs
+
+    for job in (ingest.bronze_ingest, ingest.medallion_job, jobs.bronze_stream_ingest):
+        assert job(spark, str(tmp_path)).count() == 0
 
 
 def test_live_round_with_stub_api(spark, scratch):
@@ -162,3 +186,5 @@ def test_live_round_with_a_failing_request_lands_nothing(spark, scratch):
     outcomes = {r.entity: (r.attempt, r.http_status) for r in log.collect()}
     assert outcomes["comments"] == (3, None) and outcomes["users"] == (1, 200)
     assert ingest.complete_round_payloads(log).count() == 0
+    with pytest.raises(ConnectionError, match="comments: TimeoutError"):
+        ingest.run_live_round(spark, "https://api.test/v1", 9, scratch, factory, sleep=lambda seconds: None)

@@ -23,30 +23,20 @@ def _silver(spark, users, posts, comments):
     return {r.post_id: r for r in m.build_silver(*_tables(spark, users, posts, comments)).collect()}
 
 
-def test_join_columns(spark):
-    silver = _silver(spark, [(1, "Alice", "alice@example.com", ("Acme",))], [(10, 1, "Hello world", "First post body")],
-                     [(10, 100, "c")])
-    row = silver[10]
-    assert list(row.asDict()) == m.SILVER_COLUMNS
-    assert (row.user_name, row.user_email, row.company_name) == ("Alice", "alice@example.com", "Acme")
-
-
-def test_word_counts(spark):
-    row = _silver(spark, [(1, "Bob", "b@x", ("Beta",))], [(20, 1, "Quick test", "One two three four")],
-                  [(20, 200, "c")])[20]
-    assert (row.title_word_count, row.body_word_count) == (2, 4)
-
-
-def test_gold_and_rank(spark):
-    tables = _tables(spark, [(1, "Carol", "c@x", ("Gamma",))],
-                     [(30, 1, "Short body", "One two"), (31, 1, "Longer body", "One two three four five")],
-                     [(30, 300, "c"), (31, 301, "c")])
+def test_silver_and_gold_of_one_author(spark):
+    tables = _tables(
+        spark,
+        [(5, "Ottoline Reed", "reed@tide.example", ("Saltmarsh",))],
+        [(70, 5, "On eels", "a b\tc\nd"), (71, 5, "Fog", "a b c d e f g")],
+        [(71, 1, "x"), (71, 2, "y"), (70, 3, "z")],
+    )
     silver = m.build_silver(*tables)
-    ranks = {r.post_id: r.user_post_rank for r in silver.collect()}
-    assert ranks == {31: 1, 30: 2}
-    gold = m.gold_summary(silver).first()
-    assert (gold.total_posts, gold.total_comments_received) == (2, 2)
-    assert gold.avg_body_length == pytest.approx(3.5, abs=1e-6)
+    assert silver.columns == m.SILVER_COLUMNS
+    assert sorted(map(tuple, silver.collect())) == [
+        (70, "Ottoline Reed", "reed@tide.example", "Saltmarsh", "On eels", 2, 4, 1, 2),
+        (71, "Ottoline Reed", "reed@tide.example", "Saltmarsh", "Fog", 1, 7, 2, 1),
+    ]
+    assert tuple(m.gold_summary(silver).first()) == ("Ottoline Reed", 2, 3, 5.5)
 
 
 def test_ties_share_rank_and_rank_precedes_filter(spark):

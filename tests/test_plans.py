@@ -10,8 +10,8 @@ from tidemark.plans import csv_orders, ingest, medallion, orders
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
-# Queries whose plans may run Python: Unicode folding of distinct names and the replayed HTTP fetch.
-PYTHON_QUERIES = {"customer_name_variants", "http_fetch"}
+# Queries whose plans may run Python: Unicode folding of distinct names.
+PYTHON_QUERIES = {"customer_name_variants"}
 
 LAZY_QUERIES = [
     (mod, name)
@@ -22,7 +22,7 @@ LAZY_QUERIES = [
                   "customer_name_variants"]),
         (medallion, ["silver_projection", "user_post_rank", "top_posts_per_user", "duplicate_user_ids",
                      "orphan_posts", "ingest_volume_by_day", "approx_body_word_quantiles"]),
-        (ingest, ["json_users", "fetch_retry_outcome", "payload_field_audit", "http_fetch"]),
+        (ingest, ["json_users", "fetch_retry_outcome", "payload_field_audit"]),
         (csv_orders, ["csv_scan", "union_by_name"]),
     ]
     for name in names
@@ -79,17 +79,16 @@ def test_top_k_per_author_limits_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_author_join_splits_hot_keys_when_tables_are_large(spark, sf001):
+def test_silver_scans_posts_once_and_broadcasts_nothing_large(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(medallion.join_posts_users(spark, sf001))
+        text = plan_text(medallion.silver_projection(spark, sf001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    # Hot authors: posts picked by a broadcast semi join on the hot-key list, then a
-    # broadcast join with their user rows; everyone else: a sort-merge join.
-    assert "BroadcastHashJoin LeftSemi" in text and "BroadcastHashJoin Inner" in text
-    assert "SortMergeJoin Inner" in text and "_hot_userId" in text
+    # The one scan of the texts has run already: its slim result is checkpointed.
+    assert not any("body:" in schema for schema in _read_schemas(text))
+    assert "Broadcast" not in text
 
 
 @pytest.mark.parametrize("query", [orders.issue_counts, orders.order_clean, orders.order_errors, csv_orders.csv_scan,

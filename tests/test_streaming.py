@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import medallion as m
 from tidemark.streaming import bronze, comments, gold, orders
-from tidemark.streaming.common import read_sink, stream_files
+from tidemark.streaming.common import stream_files
 
 RECORDS = ("source_file string, line_no bigint, landed_at timestamp, order_id string, customer_name string, "
            "amount string, order_date string, status string, note string")
@@ -34,8 +34,8 @@ def test_validation_stream_restarts_without_loss_or_repeats(spark, scratch):
     _land(spark, _records("f0", T0 - timedelta(days=30), 4), RECORDS, src, "b2")
     q = orders.start_validation(stream_files(spark, src, schema=RECORDS), out, ck)
     q.awaitTermination()
-    clean = sorted((r.source_file, r.line_no) for r in read_sink(spark, os.path.join(out, "clean")).collect())
-    quarantine = read_sink(spark, os.path.join(out, "quarantine")).collect()
+    clean = sorted((r.source_file, r.line_no) for r in spark.read.parquet(os.path.join(out, "clean")).collect())
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert clean == [("f0", 1), ("f0", 2), ("f0", 4), ("f1", 1), ("f1", 2), ("f1", 4), ("f1", 5)]
     assert sorted((r.source_file, r.line_no) for r in quarantine) == [("f0", 3), ("f1", 3), ("f1", 6)]
     assert all(list(r.issues) == ["Missing order_id"] for r in quarantine)
@@ -49,7 +49,7 @@ def test_quality_windows_count_late_rows_in_their_own_hour(spark, scratch):
     _land(spark, _records("f2", T0 - timedelta(hours=5), 3) + _records("f3", T0 + timedelta(minutes=20), 3),
           RECORDS, src, "b2")
     orders.start_quality_windows(stream_files(spark, src, schema=RECORDS), out, ck).awaitTermination()
-    rows = orders.current_windows(read_sink(spark, os.path.join(out, "windows"))).orderBy("window_start").collect()
+    rows = orders.current_windows(spark.read.parquet(os.path.join(out, "windows"))).orderBy("window_start").collect()
     assert [(r.total_records, r.error_records, r.error_rate) for r in rows] == [(3, 1, 33.3), (9, 3, 33.3)]
 
 
@@ -61,7 +61,7 @@ def test_comment_counts_stream_continues_after_restart(spark, scratch):
     comments.start_comment_counts(stream_files(spark, src, schema=schema), out, ck).awaitTermination()
     _land(spark, [(1, 2), (3, 5)], schema, src, "b2")
     comments.start_comment_counts(stream_files(spark, src, schema=schema), out, ck).awaitTermination()
-    got = {r.postId: r.comment_count for r in comments.current_counts(read_sink(spark, os.path.join(out, "counts"))).collect()}
+    got = {r.postId: r.comment_count for r in comments.current_counts(spark.read.parquet(os.path.join(out, "counts"))).collect()}
     assert got == {1: 3, 2: 1, 3: 1}
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import word_count
-from tidemark.operators.joins import skew_aware_join
+from tidemark.session import checkpointed
 
 SILVER_COLUMNS = [
     "post_id",
@@ -64,10 +64,9 @@ def flatten_company(users: DataFrame) -> DataFrame:
 def join_posts_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Inner equi-join ``posts.userId = users.id``; orphan and null-author posts drop out.
 
-    Prolific authors are joined by broadcasting their user rows (see
-    :func:`tidemark.operators.joins.skew_aware_join`).
+    One plain join, so that adaptive execution can split a prolific author's posts over many tasks.
     """
-    return skew_aware_join(posts, authors(users), ["userId"], ["author_id"]).drop("author_id")
+    return posts.join(authors(users), F.col("userId") == F.col("author_id")).drop("author_id")
 
 
 def comments_per_post(comments: DataFrame) -> DataFrame:
@@ -168,7 +167,10 @@ def join_and_rank(posts: DataFrame, author_rows: DataFrame, counts: DataFrame, e
     keys = list(extra_keys)
     author_rows = author_rows.select(*[F.col(k).alias(f"_author_{k}") for k in keys],
                                      *[c for c in author_rows.columns if c not in keys])
-    joined = skew_aware_join(posts, author_rows, [*keys, "userId"], [*[f"_author_{k}" for k in keys], "author_id"])
+    same = posts["userId"] == author_rows["author_id"]
+    for k in keys:
+        same = same & (posts[k] == author_rows[f"_author_{k}"])
+    joined = posts.join(author_rows, same)
     joined = joined.drop("author_id", *[f"_author_{k}" for k in keys])
     cond = joined["id"] == counts["postId"]
     for k in keys:
@@ -184,10 +186,11 @@ def ranked_posts(users: DataFrame, posts: DataFrame, comments: DataFrame, extra_
 
     Carries ``userId`` and a ``keep`` flag (title and body present and non-empty)
     instead of the body text. ``extra_keys`` (e.g. a fetch round id) are added to
-    every join and partition key, so independent rounds never mix.
+    every join and partition key, so independent rounds never mix. The posts without
+    their texts are checkpointed, so that the join and the rank share one scan.
     """
     return join_and_rank(
-        slim_posts(posts, extra_keys), authors(users, extra_keys), counts_per_post(comments, extra_keys), extra_keys
+        checkpointed(slim_posts(posts, extra_keys)), authors(users, extra_keys), counts_per_post(comments, extra_keys), extra_keys
     )
 
 

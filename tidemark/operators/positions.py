@@ -5,8 +5,8 @@ range-partitioned and sorted within partitions; each row's index inside its
 partition comes from ``monotonically_increasing_id`` (whose low 33 bits count
 rows within a partition), and per-partition offsets are a prefix sum over one
 row per partition, a table whose size is bounded by the partition count and is
-therefore safe to broadcast. Both uses of the range-partitioned rows share one
-shuffle (Spark reuses the identical exchange).
+therefore safe to broadcast. The range-partitioned rows are checkpointed first: sampled
+anew, their boundaries could differ between the rows and the offsets.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointed
+
 
 def with_positions(df: DataFrame, order_cols: list[str], out: str = "position",
                    num_partitions: int | None = None) -> DataFrame:
@@ -31,6 +33,7 @@ def with_positions(df: DataFrame, order_cols: list[str], out: str = "position",
     ranged = ranged.withColumn(
         "_local", F.monotonically_increasing_id() - F.col("_part").cast("bigint") * F.lit(1 << 33)
     )
+    ranged = checkpointed(ranged)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -14,11 +14,6 @@ from tidemark.functions.numbers import percentage
 from tidemark.functions.orders import issue_kind
 from tidemark.operators.validation import ISSUES
 
-# Upper bound on distinct messages gathered into the single report map. Messages
-# embed the bad value, so their number grows with the data; the histogram table
-# (issue_counts) has no bound, the one-row map refuses to grow past this.
-MAX_REPORT_KEYS = 1_000_000
-
 
 def _is_valid() -> Column:
     return F.size(ISSUES) == 0

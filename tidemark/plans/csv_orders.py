@@ -43,52 +43,45 @@ def csv_multi_file_scan(spark: SparkSession, data_dir: str, pattern: str = ORDER
 
 def union_by_name(spark: SparkSession, data_dir: str, pattern: str = ORDERS_PATTERN) -> DataFrame:
     """Records of all matched files aligned by header name; a column a file lacks is null."""
-    matched = csv_text.match_files(csv_files(spark, data_dir), pattern)
+    matched = csv_text.matched_files(csv_files(spark, data_dir), pattern)
     return csv_text.parse_records(matched, absent_as_null=True)
 
 
 def source_order(spark: SparkSession, data_dir: str, pattern: str = ORDERS_PATTERN) -> DataFrame:
     """Records numbered in the order a sequential run meets them: by sorted path, then in file."""
-    matched = csv_text.match_files(csv_files(spark, data_dir), pattern)
+    matched = csv_text.matched_files(csv_files(spark, data_dir), pattern)
     records = csv_text.parse_records(matched, columns=[]).select("file_path", "record_no")
     return with_positions(records, ["file_path", "record_no"]).select("position", "file_path", "record_no")
 
 
-def write_order_outputs(records: DataFrame, output_dir: str, keys=(),
-                        max_report_keys: int = quality.MAX_REPORT_KEYS) -> dict[str, int]:
-    """Validate ``records`` and replace the three JSON outputs under ``output_dir``.
+def write_order_outputs(records: DataFrame, output_dir: str, keys=(), with_map: bool = True) -> dict[str, int]:
+    """Validate ``records`` and replace the JSON outputs under ``output_dir``.
 
-    The annotated frame is persisted so that validation runs once for the clean
-    output, the rejected output and the report. The report's message map is one
-    row, so the number of distinct messages is checked first: above
-    ``max_report_keys`` the job fails before writing anything (the full
-    histogram stays available as the ``issue_counts`` table).
+    The annotated frame is persisted so that validation runs once for all outputs:
+    clean orders, rejected rows, the quality report, and ``issue_counts``, which has
+    one row per distinct message. ``with_map`` repeats these counts in the report's
+    single row, for readers that expect them there; messages hold the bad values, so
+    on large inputs that row is large and better left out.
     """
     annotated = validation.annotate(records).persist()
     counts = quality.issue_counts(annotated).persist()
+    totals = quality.with_rate(quality.quality_totals(annotated))
+    outputs = {
+        "order_clean": validation.clean(annotated, keys=keys),
+        "order_errors": validation.rejected(annotated, keys=keys),
+        "issue_counts": counts,
+        "quality_report": quality.quality_report(annotated, counts) if with_map else totals,
+    }
     try:
-        distinct_messages = counts.count()
-        if distinct_messages > max_report_keys:
-            raise ValueError(
-                f"{distinct_messages} distinct issue messages exceed the report map limit of {max_report_keys}"
-            )
-        written = {
-            "order_clean": write_json(validation.clean(annotated, keys=keys), os.path.join(output_dir, "order_clean")),
-            "order_errors": write_json(validation.rejected(annotated, keys=keys), os.path.join(output_dir, "order_errors")),
-            "quality_report": write_json(quality.quality_report(annotated, counts),
-                                         os.path.join(output_dir, "quality_report")),
-        }
+        return {name: write_json(rows, os.path.join(output_dir, name)) for name, rows in outputs.items()}
     finally:
         counts.unpersist()
         annotated.unpersist()
-    return written
 
 
 def run_orders_job(files: DataFrame, pattern: str, output_dir: str) -> dict[str, int]:
     """Resolve ``pattern`` over ``files``, parse, validate and write; no match is an error."""
-    csv_text.resolve_files(files, pattern)
-    matched = csv_text.match_files(files, pattern)
-    return write_order_outputs(csv_text.parse_records(matched), output_dir)
+    return write_order_outputs(csv_text.parse_records(csv_text.matched_files(files, pattern)), output_dir, with_map=False)
 
 
 def orders_job(spark: SparkSession, data_dir: str) -> DataFrame:

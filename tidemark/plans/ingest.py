@@ -8,6 +8,7 @@ rounds never mix and all rounds are processed in parallel.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,11 @@ from tidemark.functions.time import iso_utc_text
 from tidemark.operators import medallion as m
 from tidemark.session import work_dir
 from tidemark.sources import api
-from tidemark.sources.http import replay_fetch
-from tidemark.sources.sinks import write_parquet
+from tidemark.sources.sinks import read_written, write_parquet
 from tidemark.sources.tables import API_RESPONSES, read_table
 
 ROUND = "batch_id"
+LANDED_SCHEMA = f"{ROUND} bigint, entity string, rows_written bigint"
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +78,6 @@ def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.field_audit(responses(spark, data_dir))
 
 
-def http_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch-with-retry policy run on executors against the recorded responses."""
-    return replay_fetch(responses(spark, data_dir))
-
-
 def complete_round_payloads(log: DataFrame) -> DataFrame:
     """Succeeding payloads of rounds whose three requests all succeeded, with the entity stamp."""
     payloads = api.succeeded_payloads(log)
@@ -111,7 +107,8 @@ def land_bronze(log: DataFrame, bronze_dir: str) -> dict[str, str]:
 
     A round is landed only when all three of its requests succeeded; each
     table is partitioned by round, and rerunning replaces only the rounds
-    present. Returns the table paths.
+    present. ``landed_rounds`` records the number of elements of each payload.
+    Returns the table paths.
     """
     payloads = complete_round_payloads(log).persist()
     try:
@@ -119,35 +116,39 @@ def land_bronze(log: DataFrame, bronze_dir: str) -> dict[str, str]:
         for entity, table in bronze_tables(payloads).items():
             paths[entity] = os.path.join(bronze_dir, entity)
             write_parquet(table, paths[entity], partition_by=(ROUND,))
+        elements = F.coalesce(F.json_array_length("payload"), F.lit(0)).cast("bigint").alias("rows_written")
+        landed = payloads.select(ROUND, "entity", elements)
+        write_parquet(landed, os.path.join(bronze_dir, "landed_rounds"), partition_by=(ROUND,))
         return paths
     finally:
         payloads.unpersist()
 
 
-def landed_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows landed per round and entity, read back from the written Bronze tables."""
-    parts = [
-        spark.read.parquet(path).groupBy(ROUND).agg(F.count(F.lit(1)).alias("rows_written"))
-        .select(F.col(ROUND).cast("bigint").alias(ROUND), F.lit(entity).alias("entity"), "rows_written")
-        for entity, path in paths.items()
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def read_bronze(spark: SparkSession, paths: dict[str, str], entity: str) -> DataFrame:
+    """One landed Bronze table, without rows if no round has landed yet."""
+    empty = spark.createDataFrame([], f"{ROUND} bigint, entity string, payload string, ingested_at string")
+    return read_written(spark, paths[entity], bronze_tables(empty)[entity].schema)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each complete fetch round as Bronze; one row per round and entity with rows written."""
-    paths = land_bronze(responses(spark, data_dir), os.path.join(work_dir(spark, "bronze_ingest"), "bronze"))
-    return landed_counts(spark, paths)
+    out = os.path.join(work_dir(spark, "bronze_ingest"), "bronze")
+    land_bronze(responses(spark, data_dir), out)
+    return read_written(spark, os.path.join(out, "landed_rounds"), LANDED_SCHEMA)
 
 
-def build_rounds(spark: SparkSession, bronze_paths: dict[str, str], silver_path: str, gold_path: str) -> None:
+def build_rounds(
+    spark: SparkSession, bronze_paths: dict[str, str], silver_path: str, gold_path: str, rounds: Sequence[int] | None = None
+) -> DataFrame:
     """Silver and Gold per round from landed Bronze; rounds failing a gate publish neither.
 
     Gates are computed for all rounds in one aggregate; failing rounds are
     removed with an anti join before Silver and Gold are written (partitioned
-    by round, so earlier outputs of other rounds stay intact).
+    by round, so earlier outputs of other rounds stay intact). ``rounds`` limits
+    the work to those just landed. Returns the Gold table.
     """
-    users, posts, comments = (spark.read.parquet(bronze_paths[e]) for e in api.ENTITIES)
+    chosen = F.lit(True) if rounds is None else F.col(ROUND).isin(list(rounds))
+    users, posts, comments = (read_bronze(spark, bronze_paths, e).where(chosen) for e in api.ENTITIES)
     silver = m.silver_projection(m.ranked_posts(users, posts, comments, extra_keys=[ROUND]), extra_keys=[ROUND])
     silver = silver.persist()
     try:
@@ -159,19 +160,17 @@ def build_rounds(spark: SparkSession, bronze_paths: dict[str, str], silver_path:
         write_parquet(passed, silver_path, partition_by=(ROUND,))
     finally:
         silver.unpersist()
-    gold = m.gold_summary(spark.read.parquet(silver_path), extra_keys=[ROUND])
+    gold = m.gold_summary(read_written(spark, silver_path, silver.schema).where(chosen), extra_keys=[ROUND])
     write_parquet(gold, gold_path, partition_by=(ROUND,))
+    return read_written(spark, gold_path, gold.schema)
 
 
 def medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch round: land Bronze, build gated Silver and Gold; return every round's Gold rows."""
     out = work_dir(spark, "medallion_job")
     paths = land_bronze(responses(spark, data_dir), os.path.join(out, "bronze"))
-    gold_path = os.path.join(out, "gold", "user_summary")
-    build_rounds(spark, paths, os.path.join(out, "silver", "enriched_posts"), gold_path)
-    return spark.read.parquet(gold_path).select(
-        F.col(ROUND).cast("bigint").alias(ROUND), "user_name", "total_posts", "total_comments_received", "avg_body_length"
-    )
+    gold = build_rounds(spark, paths, os.path.join(out, "silver", "enriched_posts"), os.path.join(out, "gold", "user_summary"))
+    return gold.select(ROUND, "user_name", "total_posts", "total_comments_received", "avg_body_length")
 
 
 def fetch_round(spark: SparkSession, base_url: str, batch_id: int, staging_dir: str,
@@ -208,13 +207,16 @@ def run_live_round(spark: SparkSession, base_url: str, batch_id: int, out_dir: s
     """Fetch a round from the API, land Bronze, and build gated Silver and Gold for it.
 
     All three fetches finish (and are staged) before any Bronze write; a round
-    with a failed request lands nothing. Returns the output table paths.
+    with a failed request lands nothing and raises an error that names it. Returns the output table paths.
     """
     log = fetch_round(spark, base_url, batch_id, os.path.join(out_dir, "staging"), transport_factory, sleep)
+    failed = log.where(F.col("payload").isNull()).select("url", "error").collect()
+    if failed:
+        raise ConnectionError("; ".join(f"{row.url}: {row.error}" for row in failed))
     paths = land_bronze(log, os.path.join(out_dir, "bronze"))
     silver_path = os.path.join(out_dir, "silver", "enriched_posts")
     gold_path = os.path.join(out_dir, "gold", "user_summary")
-    build_rounds(spark, paths, silver_path, gold_path)
+    build_rounds(spark, paths, silver_path, gold_path, [batch_id])
     return {**paths, "silver": silver_path, "gold": gold_path}
 
 

@@ -16,7 +16,6 @@ from pyspark.errors import AnalysisException
 from tidemark.functions.text import word_count
 from tidemark.functions.time import parse_iso_instant, utc_date
 from tidemark.operators import medallion as m
-from tidemark.operators.joins import skew_aware_join
 from tidemark.session import work_dir
 from tidemark.sources.sinks import write_parquet
 from tidemark.sources.tables import API_COMMENTS, API_POSTS, API_USERS, read_table, table_path
@@ -240,7 +239,7 @@ def orphan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts the author join drops: null author id or an id no user has."""
     posts = read_table(spark, data_dir, API_POSTS).select("id", "userId")
     user_ids = read_table(spark, data_dir, API_USERS).select(F.col("id").alias("author_id")).distinct()
-    orphans = skew_aware_join(posts, user_ids, ["userId"], ["author_id"], "left_anti")
+    orphans = posts.join(user_ids, F.col("userId") == F.col("author_id"), "left_anti")
     return orphans.select(
         "id", "userId",
         F.when(F.col("userId").isNull(), F.lit("null author")).otherwise(F.lit("unknown author")).alias("reason"),
@@ -251,7 +250,7 @@ def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments no post receives (null or unknown postId), counted per postId."""
     comments = read_table(spark, data_dir, API_COMMENTS).select("postId")
     post_ids = read_table(spark, data_dir, API_POSTS).select(F.col("id").alias("post_id")).distinct()
-    orphans = skew_aware_join(comments, post_ids, ["postId"], ["post_id"], "left_anti")
+    orphans = comments.join(post_ids, F.col("postId") == F.col("post_id"), "left_anti")
     return orphans.groupBy("postId").agg(F.count(F.lit(1)).alias("comments"))
 
 

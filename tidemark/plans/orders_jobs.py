@@ -87,7 +87,7 @@ class IncrementalOrders:
         return self._read("commits")
 
     def pending_files(self, records: DataFrame) -> DataFrame:
-        files = records.select("source_file", "landed_at").distinct()
+        files = records.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
         return files.join(self.committed().select("source_file"), "source_file", "left_anti")
 
     def run(self, records: DataFrame, max_files: int | None = None, stop_before_commit: bool = False) -> int:
@@ -175,6 +175,6 @@ def orders_incremental_job(spark: SparkSession, data_dir: str, runs: int = 2, st
     per_run = max(1, -(-files // runs))
     if stop_first_run:
         job.run(records, max_files=per_run, stop_before_commit=True)
-    for _ in range(runs):
-        job.run(records, max_files=per_run)
+    while job.run(records, max_files=per_run):
+        pass
     return job.clean_rows().select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])

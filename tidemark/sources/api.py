@@ -42,7 +42,15 @@ _JSON_WS = "[ \\t\\r\\n]*"
 def is_json_array(payload: Column) -> Column:
     """True when the payload is one complete JSON array (nothing before or after it)."""
     shaped = payload.rlike(f"^{_JSON_WS}\\[") & payload.rlike(f"\\]{_JSON_WS}\\z")
-    return F.coalesce(shaped & F.json_array_length(payload).isNotNull(), F.lit(False))
+    return F.coalesce(shaped & elements(payload).isNotNull(), F.lit(False))
+
+
+def elements(payload: Column) -> Column:
+    """The text of each array element; null unless the payload is one array and nothing else.
+
+    Parsed as a field of an object, since a parser of the bare text would stop after the first value.
+    """
+    return F.from_json(F.concat(F.lit('{"a":'), payload, F.lit("}")), "a array<string>")["a"]
 
 
 def is_2xx(status: Column) -> Column:
@@ -154,10 +162,12 @@ def ingestion_stamps(responses: DataFrame) -> DataFrame:
 
 def payload_records(payloads: DataFrame, keep=("batch_id", "entity")) -> DataFrame:
     """One row per array element: ``keep`` columns, ``position`` (1-based) and ``fields`` map."""
-    elements = F.from_json(F.col("payload"), "array<map<string,string>>")
+    # Each element by itself, so that one that isn't an object costs only its own fields.
+    texts = elements(F.col("payload"))
     # posexplode_outer plus a filter on its output: a plain posexplode would make
     # the optimizer push size(from_json(...)) > 0 down and parse every payload twice.
-    exploded = payloads.select(*keep, F.posexplode_outer(elements).alias("_pos", "fields"))
+    exploded = payloads.select(*keep, F.posexplode_outer(texts).alias("_pos", "_text"))
+    exploded = exploded.withColumn("fields", F.from_json("_text", "map<string,string>"))
     return exploded.where(F.col("_pos").isNotNull()).select(
         *keep, (F.col("_pos") + 1).cast("bigint").alias("position"), "fields"
     )

@@ -106,8 +106,8 @@ def glob_regex(pattern: str) -> str:
         parts.append(rx if last else rx + "/")
     body = "".join(parts)
     if "*" not in pattern:
-        return rf"^{body}(?:/(?!\.)[^/]*\.csv)?$"
-    return rf"^{body}$"
+        return rf"^{body}(?:/(?!\.)[^/]*\.csv)?\z"
+    return rf"^{body}\z"
 
 
 def match_files(files: DataFrame, pattern: str, path: str = "file_path") -> DataFrame:
@@ -115,12 +115,17 @@ def match_files(files: DataFrame, pattern: str, path: str = "file_path") -> Data
     return files.where(F.col(path).rlike(glob_regex(pattern)))
 
 
+def matched_files(files: DataFrame, pattern: str, path: str = "file_path") -> DataFrame:
+    """Like :func:`match_files`, but raises ``FileNotFoundError`` when nothing matches: a run needs input."""
+    matched = match_files(files, pattern, path)
+    if matched.select(path).isEmpty():
+        raise FileNotFoundError(f"No input files match {pattern!r}")
+    return matched
+
+
 def resolve_files(files: DataFrame, pattern: str, path: str = "file_path") -> DataFrame:
     """Matched file paths with ``position``: 1-based rank in code-point order of the path.
 
-    Raises ``FileNotFoundError`` when nothing matches: a run with no input is an error.
+    Raises ``FileNotFoundError`` when nothing matches.
     """
-    matched = match_files(files, pattern, path)
-    if matched.select(path).isEmpty():
-        raise FileNotFoundError(f"No input files match {pattern!r}")
-    return with_positions(matched, [path])
+    return with_positions(matched_files(files, pattern, path), [path])

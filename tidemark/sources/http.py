@@ -18,6 +18,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -62,7 +63,7 @@ def fetch_with_retry(url: str, transport: Transport = urllib_transport, sleep=ti
         try:
             status, body = transport(url, timeout)
             error = None
-        except OSError as exc:
+        except (OSError, HTTPException, UnicodeDecodeError) as exc:
             status, body, error = None, None, f"{type(exc).__name__}: {exc}"
         if status is not None and 200 <= status <= 299 and _is_array(body):
             return {"attempts": attempt, "succeeded": True, "wait_seconds": waited,
@@ -87,39 +88,10 @@ def fetch_requests(requests: DataFrame, transport_factory: Callable[[], Transpor
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        names = [f.split()[0] for f in FETCH_SCHEMA.split(", ")]
         for batch in batches:
-            rows = []
             for r in batch.itertuples(index=False):
-                rows.append({"batch_id": r.batch_id, "entity": r.entity, "url": r.url,
-                             **fetch_with_retry(r.url, transport, sleep)})
-            yield pd.DataFrame(rows, columns=[f.split()[0] for f in FETCH_SCHEMA.split(", ")])
+                row = {"batch_id": r.batch_id, "entity": r.entity, "url": r.url, **fetch_with_retry(r.url, transport, sleep)}
+                yield pd.DataFrame([row], columns=names)
 
     return requests.select("batch_id", "entity", "url").mapInPandas(fetch_partition, FETCH_SCHEMA)
-
-
-def replay_fetch(responses: DataFrame) -> DataFrame:
-    """Run the retry policy against a log of recorded attempts instead of the network.
-
-    Each request's recorded attempts (at most three rows) are served in attempt
-    order by a replay transport; a missing attempt acts as no response. Waits are
-    counted, not slept.
-    """
-    attempts = responses.select("batch_id", "entity", "url", "attempt", "http_status", "payload")
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("attempt")
-        by_attempt = {int(a): (s, p) for a, s, p in zip(pdf["attempt"], pdf["http_status"], pdf["payload"])}
-        calls = {"n": 0}
-
-        def transport(url, timeout):
-            calls["n"] += 1
-            status, payload = by_attempt.get(calls["n"], (None, None))
-            if status is None or pd.isna(status):
-                raise TimeoutError("no response recorded")
-            return int(status), payload
-
-        first = pdf.iloc[0]
-        out = fetch_with_retry(first["url"], transport, sleep=lambda s: None)
-        return pd.DataFrame([{"batch_id": first["batch_id"], "entity": first["entity"], "url": first["url"], **out}])
-
-    return attempts.groupBy("batch_id", "entity").applyInPandas(replay, FETCH_SCHEMA)

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -37,6 +39,17 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), compression: str =
     return int(obs.get["rows"])
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The columns of ``schema`` from the Parquet table at ``path``: no rows if no job has written any yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_json(df: DataFrame, path: str) -> int:
     """Write ``df`` as JSON Lines at ``path``, replacing it; null fields are written too."""
     observed, obs = _observed(df)

@@ -19,27 +19,6 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions if it has fewer.
-
-    Parquet splits by row group, so a small table stored as one row group is
-    read by one task and all per-row work (validation, parsing, word counts)
-    would run on one core. Large inputs already have many splits and are left
-    untouched. Counting partitions only plans the scan; no job runs.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    return df.repartition(target) if partitions < target else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``data_dir``, spread over the cluster's cores.
-
-    Catalyst still prunes columns and pushes filters into the scan, below the
-    optional round-robin spread.
-    """
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read table ``name`` of ``data_dir``, in the splits that its files and Spark's settings give."""
+    return spark.read.parquet(table_path(data_dir, name))

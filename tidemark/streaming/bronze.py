@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidemark.functions.time import iso_utc_text
 from tidemark.plans.ingest import ROUND, bronze_tables
 from tidemark.sources import api
-from tidemark.sources.sinks import write_parquet
+from tidemark.sources.sinks import read_written, write_parquet
 from tidemark.streaming.common import start
 
 MAX_ATTEMPTS = 3
@@ -126,6 +126,5 @@ def start_bronze_landing(log: DataFrame, bronze_dir: str, checkpoint: str, **tri
 
 def landed_rounds(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Rows landed per round and entity by the landing stream."""
-    return spark.read.parquet(os.path.join(bronze_dir, "landed_rounds")).select(
-        F.col(ROUND).cast("bigint").alias(ROUND), "entity", "rows_written"
-    )
+    schema = f"{ROUND} bigint, entity string, rows_written bigint"
+    return read_written(spark, os.path.join(bronze_dir, "landed_rounds"), schema)

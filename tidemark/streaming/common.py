@@ -71,11 +71,3 @@ def latest_per_key(df: DataFrame, keys: list[str], epoch: str = EPOCH) -> DataFr
     values = [c for c in df.columns if c not in keys and c != epoch]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(epoch)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def read_sink(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet sink written by a streaming job."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

@@ -35,8 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import medallion as m
-from tidemark.sources.sinks import write_parquet
-from tidemark.sources.tables import spread
+from tidemark.sources.sinks import read_written, write_parquet
 from tidemark.streaming.common import start
 
 BUCKETS = 16
@@ -97,10 +96,10 @@ class IncrementalGold:
         return os.path.join(self.root, name)
 
     def read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return read_written(self.spark, self.path(name), schema)
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch.persist()
         try:
             self._append_bronze(batch, epoch_id)
             user_buckets = self._affected_user_buckets(batch)

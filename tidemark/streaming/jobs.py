@@ -11,12 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import work_dir
+from tidemark.sources.sinks import read_written
 from tidemark.sources.tables import API_COMMENTS, API_POSTS, API_RESPONSES, API_USERS, ORDER_RECORDS
 from tidemark.streaming import bronze, comments, gold, orders
-from tidemark.streaming.common import read_sink, stream_table
+from tidemark.streaming.common import EPOCH, stream_table
 
-CLEAN_COLUMNS = ["source_file", "line_no", "order_id", "customer_name", "amount", "order_date", "status",
-                 "amount_category"]
+CLEAN_SCHEMA = (
+    "source_file string, line_no bigint, order_id string, customer_name string, amount double, order_date string, "
+    "status string, amount_category string"
+)
+WINDOWS_SCHEMA = f"window_start timestamp, total_records bigint, valid_records bigint, error_records bigint, {EPOCH} bigint"
+COUNTS_SCHEMA = f"postId bigint, comment_count bigint, {EPOCH} bigint"
 
 
 def orders_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +29,7 @@ def orders_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "orders_stream_validation")
     q = orders.start_validation(stream_table(spark, data_dir, ORDER_RECORDS), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
-    return read_sink(spark, os.path.join(out, "clean")).select(*CLEAN_COLUMNS)
+    return read_written(spark, os.path.join(out, "clean"), CLEAN_SCHEMA)
 
 
 def orders_stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def orders_stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFra
     out = work_dir(spark, "orders_stream_quality_windows")
     q = orders.start_quality_windows(stream_table(spark, data_dir, ORDER_RECORDS), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
-    return orders.current_windows(read_sink(spark, os.path.join(out, "windows")))
+    return orders.current_windows(read_written(spark, os.path.join(out, "windows"), WINDOWS_SCHEMA))
 
 
 def comment_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def comment_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "comment_counts_stream")
     q = comments.start_comment_counts(stream_table(spark, data_dir, API_COMMENTS), out, os.path.join(out, "_checkpoint"))
     q.awaitTermination()
-    return comments.current_counts(read_sink(spark, os.path.join(out, "counts")))
+    return comments.current_counts(read_written(spark, os.path.join(out, "counts"), COUNTS_SCHEMA))
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
