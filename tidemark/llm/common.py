@@ -9,25 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpointed as saved
+
+__all__ = ["CHUNK", "in_share", "map_chunks", "saved", "texts"]
 
 # Rows handled at a time inside a task, so that its working memory follows a few texts, not an Arrow batch.
 CHUNK = 512
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, from which lost tasks can reread it.
-
-    Spark removes the files when the DataFrame is no longer referenced, if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    root = checkpoint_root(df.sparkSession)
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return df.checkpoint()
-
-
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text, under fixed names, so that no other column of ``docs`` can clash."""
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
