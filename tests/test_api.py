@@ -188,3 +188,13 @@ def test_live_round_with_a_failing_request_lands_nothing(spark, scratch):
     assert ingest.complete_round_payloads(log).count() == 0
     with pytest.raises(ConnectionError, match="comments: TimeoutError"):
         ingest.run_live_round(spark, "https://api.test/v1", 9, scratch, factory, sleep=lambda seconds: None)
+
+
+def test_bronze_keeps_what_typed_columns_cannot_hold(spark, scratch):
+    users = '[{"id": 1, "company": "{not an object}", "address": {"street": "S", "floor": 1.5}}, {"id": 2, "company": {"name": "Co"}}]'
+    log = _log(spark, _round(1, users=users))
+    first, second = spark.read.parquet(ingest.land_bronze(log, scratch)["users"]).orderBy("id").collect()
+    assert first.company is None and first.address.street == "S" and second.company.name == "Co"
+    assert json.loads(first.record) == json.loads(users)[0]
+    audit = {r.field: r.wrong_kind for r in api.field_audit(log).where("entity = 'users'").collect()}
+    assert (audit["company"], audit["address"]) == (1, 0)

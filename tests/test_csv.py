@@ -106,3 +106,30 @@ def test_orders_job_writes_three_outputs(spark, sf001, scratch):
     assert clean.count() == written["order_clean"]
     report = spark.read.json(f"{scratch}/quality_report").first()
     assert report.total_records == written["order_clean"] + written["order_errors"]
+
+
+def test_file_structure_reports_what_parsing_hides(spark):
+    items = [
+        ("a.csv", "order_id,amount,Status,note\n1,2\n\n1,2,3,4\n1,2,3,4,5\n1,2,3,4,\n"),
+        ("b.csv", "﻿order_id,customer_name,amount,order_date,status\r\n"),
+        ("c.csv", ""),
+    ]
+    a, b, c = csv_text.file_structure(_files(spark, items), csv_orders.validation.ORDER_FIELDS).orderBy("file_path").collect()
+    assert a.header == ["order_id", "amount", "Status", "note"]
+    assert (a.missing_columns, a.extra_columns) == (["customer_name", "order_date", "status"], ["Status", "note"])
+    assert (a.records, a.short_records, a.surplus_records) == (4, 1, 2)
+    assert (b.header[0], b.missing_columns, b.extra_columns, b.records) == ("order_id", [], [], 0)
+    assert (c.header, len(c.missing_columns), c.extra_columns, c.records) == ([], 5, [], 0)
+
+
+def test_orders_job_on_files_in_a_folder(spark, tmp_path):
+    inbox = tmp_path / "in box+1" / "2026"
+    inbox.mkdir(parents=True)
+    (inbox / "a b.csv").write_text("order_id,customer_name,amount,order_date\n1,Ann,5,2026-01-01\n2,,5,2026-01-01\n")
+    (inbox.parent / "top.csv").write_text("amount,order_id,order_date,customer_name\n7,3,2026-01-02,Bo\n")
+    (inbox / "other.txt").write_text("order_id\n4\n")
+    files = csv_text.stored_files(spark, str(tmp_path))
+    written = csv_orders.run_orders_job(files, "in box+1/**/*.csv", str(tmp_path / "out"))
+    assert (written["order_clean"], written["order_errors"]) == (2, 1)
+    with pytest.raises(FileNotFoundError):
+        csv_orders.run_orders_job(files, "elsewhere/*.csv", str(tmp_path / "out"))

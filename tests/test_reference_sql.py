@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tidemark.plans import csv_orders, ingest, medallion, orders, orders_jobs
+from tidemark.plans import bronze_history, csv_orders, ingest, medallion, order_versions, orders, orders_jobs
 from tidemark.streaming import jobs as streams
 
 PAIRS = [
@@ -35,6 +35,10 @@ PAIRS = [
     (orders.late_file_report, orders.LATE_FILE_REPORT_SQL),
     (orders_jobs.orders_incremental_job, orders.ORDER_CLEAN_SQL),
     (streams.orders_stream_validation, orders.ORDER_CLEAN_SQL),
+    (order_versions.current_orders, order_versions.CURRENT_ORDERS_SQL),
+    (order_versions.rejected_order_followup, order_versions.REJECTED_ORDER_FOLLOWUP_SQL),
+    (bronze_history.author_activity_by_month, bronze_history.AUTHOR_ACTIVITY_BY_MONTH_SQL),
+    (bronze_history.bronze_compaction, bronze_history.BRONZE_COMPACTION_SQL),
     (medallion.flatten_company, medallion.FLATTEN_COMPANY_SQL),
     (medallion.join_posts_users, medallion.JOIN_POSTS_USERS_SQL),
     (medallion.comments_per_post, medallion.COMMENTS_PER_POST_SQL),
@@ -81,6 +85,7 @@ def _norm(v):
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
     for name in os.listdir(sf001):
         if name.endswith(".parquet"):
             con.sql(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(sf001, name)}')")

@@ -54,6 +54,12 @@ def source_order(spark: SparkSession, data_dir: str, pattern: str = ORDERS_PATTE
     return with_positions(records, ["file_path", "record_no"]).select("position", "file_path", "record_no")
 
 
+def order_file_audit(spark: SparkSession, data_dir: str, pattern: str = ORDERS_PATTERN) -> DataFrame:
+    """Matched files with missing or unexpected columns and records that don't fit the header, which parsing hides."""
+    matched = csv_text.matched_files(csv_files(spark, data_dir), pattern)
+    return csv_text.file_structure(matched, validation.ORDER_FIELDS)
+
+
 def write_order_outputs(records: DataFrame, output_dir: str, keys=(), with_map: bool = True) -> dict[str, int]:
     """Validate ``records`` and replace the JSON outputs under ``output_dir``.
 

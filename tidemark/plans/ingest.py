@@ -50,7 +50,7 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The untyped landing form: field names and values are kept whatever the
     entity's schema, nested objects as their JSON text.
     """
-    return api.payload_records(api.succeeded_payloads(responses(spark, data_dir)))
+    return api.payload_records(api.succeeded_payloads(responses(spark, data_dir))).drop("record")
 
 
 def fetch_retry_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +93,15 @@ def complete_round_payloads(log: DataFrame) -> DataFrame:
 
 
 def bronze_tables(payloads: DataFrame) -> dict[str, DataFrame]:
-    """Typed Bronze rows per entity (all fields kept: unknown ones in ``extra_fields``)."""
+    """Typed Bronze rows per entity, with unknown fields in ``extra_fields``.
+
+    ``record`` keeps the whole record as JSON text, so that what the typed columns can't hold isn't lost: a
+    company that is plain text, say, or a new field of an address. Numbers keep their value, not their spelling.
+    """
     out = {}
     for entity in api.ENTITIES:
         records = api.payload_records(payloads.where(F.col("entity") == entity), keep=(ROUND, "ingested_at"))
-        typed = api.typed_records(records, entity, keep=(ROUND, "ingested_at", "fields"))
+        typed = api.typed_records(records, entity, keep=(ROUND, "ingested_at", "fields", "record"))
         out[entity] = typed.withColumn("extra_fields", api.extra_fields(entity)).drop("fields")
     return out
 

@@ -161,15 +161,15 @@ def ingestion_stamps(responses: DataFrame) -> DataFrame:
 
 
 def payload_records(payloads: DataFrame, keep=("batch_id", "entity")) -> DataFrame:
-    """One row per array element: ``keep`` columns, ``position`` (1-based) and ``fields`` map."""
+    """One row per array element: ``keep`` columns, ``position`` (1-based), ``fields`` map and ``record``, its text."""
     # Each element by itself, so that one that isn't an object costs only its own fields.
     texts = elements(F.col("payload"))
     # posexplode_outer plus a filter on its output: a plain posexplode would make
     # the optimizer push size(from_json(...)) > 0 down and parse every payload twice.
-    exploded = payloads.select(*keep, F.posexplode_outer(texts).alias("_pos", "_text"))
-    exploded = exploded.withColumn("fields", F.from_json("_text", "map<string,string>"))
+    exploded = payloads.select(*keep, F.posexplode_outer(texts).alias("_pos", "record"))
+    exploded = exploded.withColumn("fields", F.from_json("record", "map<string,string>"))
     return exploded.where(F.col("_pos").isNotNull()).select(
-        *keep, (F.col("_pos") + 1).cast("bigint").alias("position"), "fields"
+        *keep, (F.col("_pos") + 1).cast("bigint").alias("position"), "fields", "record"
     )
 
 
@@ -181,9 +181,19 @@ def _long(field: str) -> Column:
     return _text(field).try_cast("bigint")
 
 
+def is_object(field: str) -> Column:
+    """Whether a record's field is a JSON object, and not a string that looks like one; null if it is absent.
+
+    Only a text that starts with a brace is parsed again to tell the two apart.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("record"), f"$.{field}", "variant"))
+    return F.when(_text(field).startswith("{"), F.coalesce(kind != "STRING", F.lit(True))).when(
+        _text(field).isNotNull(), F.lit(False)
+    )
+
+
 def _object(field: str, schema: str) -> Column:
-    raw = _text(field)
-    return F.when(raw.startswith("{"), F.from_json(raw, schema))
+    return F.when(is_object(field), F.from_json(_text(field), schema))
 
 
 def typed_records(records: DataFrame, entity: str, keep=("batch_id", "position")) -> DataFrame:
@@ -226,15 +236,14 @@ def field_audit(responses: DataFrame) -> DataFrame:
     """Per entity and field (expected or seen): records, present, JSON nulls, wrong kind, expected."""
     records = payload_records(succeeded_payloads(responses), keep=("entity",))
     per_entity = records.groupBy("entity").agg(F.count(F.lit(1)).alias("records"))
+    wrong = F.array_compact(F.array(*(F.when(~is_object(field), F.lit(field)) for field in OBJECT_FIELDS)))
     seen = (
-        records.select("entity", F.explode("fields").alias("field", "value"))
+        records.select("entity", wrong.alias("wrong"), F.explode("fields").alias("field", "value"))
         .groupBy("entity", "field")
         .agg(
             F.count(F.lit(1)).alias("present"),
             F.count_if(F.col("value").isNull()).alias("null_values"),
-            F.count_if(
-                F.col("field").isin(OBJECT_FIELDS) & F.col("value").isNotNull() & ~F.col("value").startswith("{")
-            ).alias("wrong_kind"),
+            F.count_if(F.array_contains("wrong", F.col("field"))).alias("wrong_kind"),
         )
     )
     spark = responses.sparkSession

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.positions import with_positions
@@ -38,6 +38,21 @@ _RECORD = rf"\G({_FIELD_BODY}(?:,{_FIELD_BODY})*+)(?:\r\n|\n|\r|\z)"
 _FIELD = rf"\G,({_FIELD_BODY})"
 
 
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a storage folder: ``file_path``, relative to it, and ``content``.
+
+    Any storage that Spark reads will do. Spark passes over names that start with '_' or '.'.
+    """
+    def local(path: str) -> str:
+        return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
+
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # The path comes as a URI; in it, a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    start = F.instr(path, F.lit(local(folder) + "/")) + len(local(folder)) + 1
+    return files.select(F.substr(path, start).alias("file_path"), F.col("value").alias("content"))
+
+
 def _unquote(field: Column) -> Column:
     """Value of a raw field: a quoted field loses its quotes, ``""`` becomes ``"``, tail kept."""
     inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)', 1), '""', '"')
@@ -49,6 +64,12 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), _unquote)
 
 
+def _records(content: str) -> Column:
+    """The text of each record of a file, header first, without blank lines and byte-order mark."""
+    text = F.regexp_replace(F.col(content), "^\ufeff", "")
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != "")
+
+
 def parse_records(files: DataFrame, content: str = "content", keep=("file_path",),
                   columns=ORDER_COLUMNS, absent_as_null: bool = False) -> DataFrame:
     """One row per data record: ``keep`` columns, ``record_no`` (1-based) and ``columns``.
@@ -56,8 +77,7 @@ def parse_records(files: DataFrame, content: str = "content", keep=("file_path",
     A column the header lacks is '' (or null with ``absent_as_null``); a field
     missing from a short record is ''; surplus fields are ignored.
     """
-    text = F.regexp_replace(F.col(content), "^\ufeff", "")
-    lines = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != "")
+    lines = _records(content)
     parsed = files.select(
         *keep,
         _fields(F.try_element_at(lines, F.lit(1))).alias("_header"),
@@ -82,6 +102,31 @@ def parse_records(files: DataFrame, content: str = "content", keep=("file_path",
     return exploded.select(*keep, "record_no", *out)
 
 
+def file_structure(files: DataFrame, expected: list[str], content: str = "content", keep=("file_path",)) -> DataFrame:
+    """Per file: its header, how that differs from the ``expected`` columns, and how its records fit the header.
+
+    ``short_records`` have fewer fields than the header and ``surplus_records`` more. A file without a
+    header has empty lists. Names match exactly.
+    """
+    lines = files.select(*keep, _records(content).alias("_lines"))
+    sized = lines.select(
+        *keep,
+        F.coalesce(_fields(F.try_element_at("_lines", F.lit(1))), F.array().cast("array<string>")).alias("header"),
+        F.transform(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))), lambda r: F.size(_fields(r))).alias("_sizes"),
+    )
+    names = F.array(*map(F.lit, expected))
+    width = F.size("header")
+    return sized.select(
+        *keep,
+        "header",
+        F.filter(names, lambda name: ~F.array_contains("header", name)).alias("missing_columns"),
+        F.filter("header", lambda name: ~name.isin(expected)).alias("extra_columns"),
+        F.size("_sizes").cast("bigint").alias("records"),
+        F.size(F.filter("_sizes", lambda n: n < width)).cast("bigint").alias("short_records"),
+        F.size(F.filter("_sizes", lambda n: n > width)).cast("bigint").alias("surplus_records"),
+    )
+
+
 def glob_regex(pattern: str) -> str:
     """Java regex for a path pattern over relative paths.
 
