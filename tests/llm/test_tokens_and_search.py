@@ -4,12 +4,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from tidemark.llm import chat, jobs, neighbours, pieces
+from tidemark.llm.common import values
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,12 @@ def test_character_map_equals_the_library():
         assert [len(text.encode()[: sources[end]].decode()) for end in ends] == list(places)
 
 
+def test_column_values_are_those_of_arrow():
+    for rows in ([[1, 2], None, [], [3]], [[1, None], None], [None], [], [[], [5]]):
+        column = pa.array([[9], *rows], pa.list_(pa.int32()))
+        assert values(column) == [[9], *rows] and values(column.slice(1)) == rows
+
+
 def test_control_strings_survive():
     for text in ("<|im_end|>", "<\\|x|>", "<|<\\\\|", "plain < | text"):
         assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)

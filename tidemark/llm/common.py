@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import checkpointed as saved
 
-__all__ = ["CHUNK", "in_share", "map_chunks", "saved", "texts"]
+__all__ = ["CHUNK", "in_share", "map_chunks", "saved", "texts", "values"]
 
 # Rows handled at a time inside a task, so that its working memory follows a few texts, not an Arrow batch.
 CHUNK = 512
@@ -22,6 +23,17 @@ def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
+def values(column: pa.Array) -> list:
+    """The Python values of a column. Lists of integers go through numpy, which is many times faster."""
+    if not pa.types.is_list(column.type) or not pa.types.is_integer(column.type.value_type):
+        return column.to_pylist()
+    flat, lengths = column.flatten(), column.value_lengths()
+    if flat.null_count:
+        return column.to_pylist()
+    items, ends = flat.to_numpy().tolist(), np.cumsum(lengths.fill_null(0).to_numpy()).tolist()
+    return [None if n is None else items[end - n : end] for n, end in zip(lengths.to_pylist(), ends, strict=True)]
+
+
 def map_chunks(df: DataFrame, chunk: Callable[[dict[str, list]], dict[str, object]], schema: str) -> DataFrame:
     """Apply ``chunk`` to column lists of at most :data:`CHUNK` rows; it returns the columns of ``schema``."""
     target = StructType.fromDDL(schema)
@@ -34,7 +46,7 @@ def map_chunks(df: DataFrame, chunk: Callable[[dict[str, list]], dict[str, objec
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK):
                 part = batch.slice(at, CHUNK)
-                out = chunk({name: part.column(i).to_pylist() for i, name in enumerate(part.schema.names)})
+                out = chunk({name: values(part.column(i)) for i, name in enumerate(part.schema.names)})
                 yield pa.RecordBatch.from_arrays([pa.array(out[n], arrow.field(n).type) for n in names], schema=arrow)
 
     return df.mapInArrow(run, schema)
