@@ -72,8 +72,17 @@ def test_repeated_passage_stays_in_the_first_document(spark):
     assert found == {1: rows[1][1], 2: own("q"), 3: own("x") + own("y"), 4: own("only"), 5: None, 6: ""}
 
 
+def test_space_between_sentences_is_no_repeat(spark):
+    own = lambda name: " ".join(f"{name}{i}" for i in range(40)) + "."
+    texts = ["\n" + own("a"), f"Title\n \n{own('b')}", f"Title\r\n\r\n{own('c')}\r\n\r\n", f" \n\t\n{own('d')}\n \n{own('e')}\n \n"]
+    found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {i: (text, 0) for i, text in enumerate(texts)}
+    copies = remove_repeated_passages(spark.createDataFrame([(i, texts[3]) for i in range(2)], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_sentences - r.n_removed) for r in copies} == {0: (texts[3], 2), 1: ("", 0)}
+
+
 def test_sentences_keep_every_character():
-    for text in ("", "a", "A b. C?! d\n\ne.f  ", "\n\n", ". . ."):
+    for text in ("", "a", "A b. C?! d\n\ne.f  ", "\n\n", ". . .", " \n a\r\n\r\n b"):
         assert "".join(sentences(text)) == text
 
 

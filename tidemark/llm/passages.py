@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import map_chunks, saved, texts
 from tidemark.llm.hashing import prefix_hashes, span_hashes, word_hashes
 
-_END = re.compile(r"[.!?]+\s+|\n+")
+_SPACE = " \t\n\v\f\r"
+_END = re.compile(rf"[.!?]+\s+|\n[{_SPACE}]*")
 
 
 def sentences(text: str) -> list[str]:
-    """The sentences of a text with the space that follows them; joined, they are the text."""
+    """The sentences of a text with the space that follows them; joined, they are the text.
+
+    Space at the start belongs to the first sentence, so each has a word unless the text has none.
+    """
     found, at = [], 0
-    for match in _END.finditer(text):
+    for match in _END.finditer(text, len(text) - len(text.lstrip(_SPACE))):
         found.append(text[at : match.end()])
         at = match.end()
     return [*found, text[at:]] if at < len(text) else found
