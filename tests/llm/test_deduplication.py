@@ -72,6 +72,16 @@ def test_repeated_passage_stays_in_the_first_document(spark):
     assert found == {1: rows[1][1], 2: own("q"), 3: own("x") + own("y"), 4: own("only"), 5: None, 6: ""}
 
 
+def test_passage_inside_sentences_is_found(spark):
+    passage, own = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("p", 90), ("x", 20))]
+    rows = [(1, f"One {passage} ends here."), (2, f"{own} {passage} {own}. Last one."), (3, "ha " * 60)]
+    found = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    left = found[2].text.split()
+    assert found[1].text == rows[0][1] and found[2].n_removed == 0
+    assert left[:20] == own.split() and " ".join(left[-22:]) == f"{own}. Last one." and len(left) <= 42 + 2 * 20
+    assert len(found[3].text.split()) >= 30
+
+
 def test_space_between_sentences_is_no_repeat(spark):
     own = lambda name: " ".join(f"{name}{i}" for i in range(40)) + "."
     texts = ["\n" + own("a"), f"Title\n \n{own('b')}", f"Title\r\n\r\n{own('c')}\r\n\r\n", f" \n\t\n{own('d')}\n \n{own('e')}\n \n"]

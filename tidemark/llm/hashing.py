@@ -116,3 +116,20 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """The hash of each run of words from ``starts`` up to ``ends``, wherever it lies in the text."""
     back = _power("back", _BACK, len(sums))[starts]
     return mix((sums[ends] - sums[starts]) * back ^ (ends - starts).astype(np.uint64))
+
+
+def landmarks(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """Positions of the smallest hash in every stretch of ``reach``: equal stretches have them at equal places."""
+    if len(hashes) < reach:
+        return np.empty(0, np.int64)
+    edge = np.zeros(reach - 1, np.uint64)
+    lowest = np.concatenate((edge, _sliding(np.minimum, hashes, reach), edge))
+    return np.flatnonzero(_sliding(np.maximum, lowest, reach) == hashes)
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray, reach: int) -> np.ndarray:
+    """``pick`` over every stretch of ``reach`` values, by doubling."""
+    width = 1
+    while 2 * width <= reach:
+        values, width = pick(values[:-width], values[width:]), 2 * width
+    return pick(values[: len(values) - (reach - width)], values[reach - width :])
