@@ -21,9 +21,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one row of those that repeat an id and its text."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
+    rest = F.struct("lang", "source", "n_chars")
+    once = docs.groupBy("doc_id", "text").agg(F.min(rest).alias("rest")).select("doc_id", "text", "rest.*")
+    return once.join(kept, "doc_id", "left_semi").select(*COLUMNS)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +37,8 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their target weights; documents of small sources come twice."""
-    copies = mixing.mix_sources(docs, jobs.document_size(), jobs.draw_weight()).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    found = mixing.mix_sources(docs, jobs.document_size(), jobs.draw_weight(), keep=("text", "lang", "source", "n_chars"))
+    return found.where("copies > 0").select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,3 +18,14 @@ def test_stages(spark, data_root, docs):
     mixed = corpus_pipeline.mixed(spark, rows, folder)
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 2
     assert corpus_pipeline.tokens(spark, mixed, folder).count() == mixed.count()
+
+
+def test_repeated_rows_count_once(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, f"{text} {i} " * (i + 1), "en", "ab"[i % 2], 1) for i in range(4)] + [(9, "nine " * 8, "en", "a", 1)] * 30
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.one_of_each(spark, docs, "")
+    assert once.where("doc_id = 9").count() == 1
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    assert tuple(mixed.columns) == corpus_pipeline.COLUMNS
+    assert mixed.where("doc_id = 9").count() <= 2 * 30

@@ -49,9 +49,12 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     seed: int = 17,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How much of each document the mix takes.
 
+    ``keep`` names further columns to return as they are, so that no join on the id has to fetch them.
+
     ``size`` counts a document's words (or tokens) and ``quality`` is its weight in the draw, above 0. Returns
     ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``. ``taken`` adds up to the
     source's target, rounded: at most one document of a source gives only the words that still fit.
@@ -64,12 +67,14 @@ def mix_sources(
     """
     chance = (F.xxhash64(F.col(id_col), F.lit(seed)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
     draw = -F.log(chance) / F.greatest(quality.cast("double"), F.lit(1e-6))
+    carried = [F.struct(*keep).alias("kept")] if keep else []
     rows = saved(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),
             F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
             F.coalesce(draw, F.lit(1e9)).alias("draw"),
+            *carried,
         )
     )
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
@@ -88,7 +93,7 @@ def mix_sources(
     other = sums.select(F.col("source").alias("of"), F.col("bucket").alias("at"), *names)
     dealt = rows.join(other, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("at"))).drop("of", "at")
     cut = (F.col("room") > 0) & (F.col("room") < F.col("bucket_size"))
-    order = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size", *(["kept"] if keep else [])).rowsBetween(Window.unboundedPreceding, -1)
     last = dealt.where(cut).withColumn("room", F.col("room") - F.coalesce(F.sum("size").over(order), F.lit(0)))
     part = F.greatest(F.least("size", "room"), F.lit(0))
     every = dealt.where(~cut).unionByName(last).withColumn("part", part)
@@ -99,4 +104,5 @@ def mix_sources(
         "target",
         (F.col("passes") * F.col("size") + F.col("part")).cast("long").alias("taken"),
         (F.col("passes") + F.when((F.col("size") > 0) & (2 * F.col("part") >= F.col("size")), 1).otherwise(0)).cast("int").alias("copies"),
+        *(F.col("kept")[name].alias(name) for name in keep),
     )
