@@ -60,8 +60,8 @@ class IncrementalOrders:
     * ``clean/run=<id>/``, ``errors/run=<id>/``: rows appended by one run;
     * ``report/run=<id>/``: that run's counts and issue histogram;
     * ``commits/run=<id>/``: the source files the run committed, written last;
-    * ``quality_report/``: the cumulative report over committed runs, refreshed
-      after each commit.
+    * ``quality_report/``, ``issue_counts/``: totals over committed runs (one row), and
+      one row per distinct message, refreshed after each commit.
 
     A run's outputs count only once its commit entry exists, so a run stopped
     midway leaves nothing visible and its files are taken again by the next run
@@ -112,7 +112,8 @@ class IncrementalOrders:
             if stop_before_commit:
                 return 0
             n = write_parquet(batch.withColumn("run", F.lit(run_id)), self._path("commits"), partition_by=part)
-            write_json(self.quality_report(), self._path("quality_report"))
+            write_json(quality.with_rate(self.totals()), self._path("quality_report"))
+            write_json(self.issue_counts(), self._path("issue_counts"))
             return n
         finally:
             batch.unpersist()
@@ -141,13 +142,23 @@ class IncrementalOrders:
     def rejected_rows(self) -> DataFrame:
         return self._committed_rows("errors")
 
-    def quality_report(self) -> DataFrame:
-        """Cumulative report over committed runs: totals, rate and message histogram."""
-        rows = self._committed_rows("report")
-        totals = rows.where(F.col("issue").isNull()).agg(
+    def totals(self) -> DataFrame:
+        """Total, valid and rejected records of all committed runs."""
+        return self._committed_rows("report").where(F.col("issue").isNull()).agg(
             *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("total_records", "valid_records", "error_records")]
         )
-        counts = rows.where(F.col("issue").isNotNull()).groupBy("issue").agg(F.sum("count").cast("bigint").alias("count"))
+
+    def issue_counts(self) -> DataFrame:
+        """Rejected records of all committed runs per full message (bad value included)."""
+        rows = self._committed_rows("report").where(F.col("issue").isNotNull())
+        return rows.groupBy("issue").agg(F.sum("count").cast("bigint").alias("count"))
+
+    def quality_report(self) -> DataFrame:
+        """Totals, rate and message histogram in one row, for inputs with few distinct messages.
+
+        The row grows with the number of distinct messages; :meth:`issue_counts` has them as a table.
+        """
+        totals, counts = self.totals(), self.issue_counts()
         entries = counts.select(
             *[F.lit(None).cast("bigint").alias(c) for c in ("total_records", "valid_records", "error_records")],
             F.struct("issue", "count").alias("entry"),
