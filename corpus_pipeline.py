@@ -21,11 +21,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of those that repeat an id and its text."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    """Keep one document of each group of near-duplicates, and one row of those that repeat an id and its text.
+
+    Documents without an id can't be named in a group; of them, only those with equal texts become one.
+    """
+    others = near_duplicates.near_duplicates(docs.where("doc_id is not null")).where("not kept").select("doc_id")
     rest = F.struct("lang", "source", "n_chars")
     once = docs.groupBy("doc_id", "text").agg(F.min(rest).alias("rest")).select("doc_id", "text", "rest.*")
-    return once.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    return once.join(others, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

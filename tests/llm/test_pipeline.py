@@ -29,3 +29,12 @@ def test_repeated_rows_count_once(spark):
     mixed = corpus_pipeline.mixed(spark, docs, "")
     assert tuple(mixed.columns) == corpus_pipeline.COLUMNS
     assert mixed.where("doc_id = 9").count() <= 2 * 30
+
+
+def test_documents_without_an_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, "en", "a", 1), (2, text, "en", "a", 1), (None, text, "en", "a", 1), (None, f"{text}. {text}", "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.one_of_each(spark, docs, "")
+    found = corpus_pipeline.no_repeated_passages(spark, once, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, text), (0, f"{text}. {text}"), (1, text)]

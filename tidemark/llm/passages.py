@@ -107,7 +107,7 @@ def remove_repeated_passages(
     ends inside a sentence, up to ``stretch - words`` words can stay at that end. ``n_removed`` counts the
     sentences of which nothing is left.
     Texts stay as they are otherwise, null and empty ones included; a text that holds nothing else becomes
-    empty. Ids are integers, not null; rows that repeat an id and its text each lose the same words.
+    empty. Ids are integers; rows without one stay as they are and count for no other. Rows that repeat an id and its text each lose the same words.
     """
     whole = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *keep)
     docs = texts(docs, id_col, text_col)
@@ -116,14 +116,17 @@ def remove_repeated_passages(
         own = [np.unique(run.hashes).view(np.int64) for run in _runs(rows["text"], words, stretch)]
         return {"doc_id": np.repeat(np.array(rows["doc_id"], np.int64), list(map(len, own))), "run": np.concatenate(own)}
 
-    runs = map_chunks(docs, hashed, "doc_id long, run long")
+    runs = map_chunks(docs.where("doc_id is not null"), hashed, "doc_id long, run long")
     first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     later = runs.join(first.drop("last"), "run").where("doc_id != first")
     later = saved(later.groupBy("doc_id").agg(F.collect_set("run").alias("elsewhere")))
 
     def cleaned(rows: dict[str, list]) -> dict[str, object]:
         found = _runs(rows["text"], words, stretch)
-        kept = [_without(own, elsewhere or []) for own, elsewhere in zip(found, rows["elsewhere"], strict=True)]
+        kept = [
+            (text, 0) if doc_id is None else _without(own, elsewhere or [])
+            for doc_id, text, own, elsewhere in zip(rows["doc_id"], rows["text"], found, rows["elsewhere"], strict=True)
+        ]
         return {
             **rows,
             "text": [None if text is None else left for text, (left, _) in zip(rows["text"], kept, strict=True)],
