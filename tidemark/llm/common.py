@@ -14,8 +14,10 @@ from tidemark.session import checkpointed as saved
 
 __all__ = ["CHUNK", "in_share", "map_chunks", "saved", "texts", "values"]
 
-# Rows handled at a time inside a task, so that its working memory follows a few texts, not an Arrow batch.
+# Rows, and bytes of several rows, handled at a time inside a task, so that its working memory follows a few texts,
+# not an Arrow batch.
 CHUNK = 512
+CHUNK_BYTES = 1 << 24
 
 
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -35,7 +37,10 @@ def values(column: pa.Array) -> list:
 
 
 def map_chunks(df: DataFrame, chunk: Callable[[dict[str, list]], dict[str, object]], schema: str) -> DataFrame:
-    """Apply ``chunk`` to column lists of at most :data:`CHUNK` rows; it returns the columns of ``schema``."""
+    """Apply ``chunk`` to column lists of at most :data:`CHUNK` rows; it returns the columns of ``schema``.
+
+    Rows of over :data:`CHUNK_BYTES` together are handled in smaller groups, down to a single row.
+    """
     target = StructType.fromDDL(schema)
     names = target.fieldNames()
 
@@ -44,8 +49,12 @@ def map_chunks(df: DataFrame, chunk: Callable[[dict[str, list]], dict[str, objec
 
         arrow = to_arrow_schema(target)
         for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
+            at = 0
+            while at < batch.num_rows:
                 part = batch.slice(at, CHUNK)
+                while part.num_rows > 1 and part.nbytes > CHUNK_BYTES:
+                    part = part.slice(0, part.num_rows // 2)
+                at += part.num_rows
                 out = chunk({name: values(part.column(i)) for i, name in enumerate(part.schema.names)})
                 yield pa.RecordBatch.from_arrays([pa.array(out[n], arrow.field(n).type) for n in names], schema=arrow)
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, near_duplicates, neighbours, outliers, passages, pieces, quality, toxicity
+from tidemark.llm import language, mixing, near_duplicates, neighbours, outliers, passages, pieces, quality, simhash, toxicity
 from tidemark.llm.common import in_share
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -89,3 +89,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and its offending sentences, learnt from two thirds of the labels."""
     docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
     return toxicity.toxicity_scores(docs, labels, in_share(F.col("doc_id"), 3, 1))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same or almost the same SimHash fingerprint: a quick look for copies with small edits."""
+    return simhash.similar_fingerprints(_read(spark, data_dir, "documents"))
