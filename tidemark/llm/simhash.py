@@ -194,12 +194,12 @@ def _links(entries: DataFrame, most: int, crowded: int) -> DataFrame:
     Each round splits crowded top nodes by one more block of bits, in every way that keeps a link together. A node
     that leaves few bits open has few entries, so a handful of rounds is enough whatever the table.
     """
-    spark, found = entries.sparkSession, []
-    masks, rows = [0], entries.withColumn("mask", F.lit(0).cast("long"))
+    found, masks, rows = [], [0], entries.withColumn("mask", F.lit(0).cast("long"))
     while True:
-        finer = [(_signed(mask), _signed(block)) for mask in masks for block in _blocks(mask, most)]
-        rows = rows.join(F.broadcast(spark.createDataFrame(finer, "mask long, finer long")), "mask")
-        rows = rows.select(F.col("finer").alias("mask"), F.col("bits").bitwiseAND(F.col("finer")).alias("pattern"), "bits", "node")
+        blocks = {_signed(mask): [F.lit(_signed(block)) for block in _blocks(mask, most)] for mask in masks}
+        finer = F.coalesce(*(F.when(F.col("mask") == mask, F.array(*own)) for mask, own in blocks.items()))
+        rows = rows.select(F.explode(finer).alias("mask"), "bits", "node")
+        rows = rows.withColumn("pattern", F.col("bits").bitwiseAND(F.col("mask")))
         node = ["mask", "pattern"]
         full = saved(rows.groupBy(*node).agg(F.count("*").alias("n")).where(F.col("n") > crowded).select(*node))
         masks = [mask % (1 << BITS) for (mask,) in full.select("mask").distinct().collect()]
