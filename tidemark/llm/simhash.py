@@ -199,7 +199,7 @@ def _links(entries: DataFrame, most: int, crowded: int) -> DataFrame:
         blocks = {_signed(mask): [F.lit(_signed(block)) for block in _blocks(mask, most)] for mask in masks}
         finer = F.coalesce(*(F.when(F.col("mask") == mask, F.array(*own)) for mask, own in blocks.items()))
         rows = rows.select(F.explode(finer).alias("mask"), "bits", "node")
-        rows = rows.withColumn("pattern", F.col("bits").bitwiseAND(F.col("mask")))
+        rows = rows.select("mask", F.col("bits").bitwiseAND(F.col("mask")).alias("pattern"), "bits", "node")
         node = ["mask", "pattern"]
         full = saved(rows.groupBy(*node).agg(F.count("*").alias("n")).where(F.col("n") > crowded).select(*node))
         masks = [mask % (1 << BITS) for (mask,) in full.select("mask").distinct().collect()]
