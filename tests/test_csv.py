@@ -2,11 +2,13 @@
 
 import csv
 import io
+from collections import Counter
 
 import pytest
 
 from tidemark.plans import csv_orders
 from tidemark.sources import csv_text
+from tidemark.sources.csv_files import write_files
 
 FILES_SCHEMA = "file_path string, content string"
 
@@ -97,7 +99,7 @@ def test_positions_follow_path_then_record(spark, monkeypatch):
 
 
 def test_orders_job_writes_three_outputs(spark, sf001, scratch):
-    files = csv_orders.csv_files(spark, sf001)
+    files = csv_orders.landed_files(spark, sf001)
     written = csv_orders.run_orders_job(files, csv_orders.ORDERS_PATTERN, scratch)
     assert written["quality_report"] == 1
     again = csv_orders.run_orders_job(files, csv_orders.ORDERS_PATTERN, scratch)
@@ -128,8 +130,16 @@ def test_orders_job_on_files_in_a_folder(spark, tmp_path):
     (inbox / "a b.csv").write_text("order_id,customer_name,amount,order_date\n1,Ann,5,2026-01-01\n2,,5,2026-01-01\n")
     (inbox.parent / "top.csv").write_text("amount,order_id,order_date,customer_name\n7,3,2026-01-02,Bo\n")
     (inbox / "other.txt").write_text("order_id\n4\n")
-    files = csv_text.stored_files(spark, str(tmp_path))
-    written = csv_orders.run_orders_job(files, "in box+1/**/*.csv", str(tmp_path / "out"))
-    assert (written["order_clean"], written["order_errors"]) == (2, 1)
+    clean = csv_orders.run_stored_orders_job(spark, f"file://{tmp_path}", "in box+1/**/*.csv", str(tmp_path / "out"))
+    assert clean.count() == 2 and spark.read.json(str(tmp_path / "out" / "order_errors")).count() == 1
     with pytest.raises(FileNotFoundError):
-        csv_orders.run_orders_job(files, "elsewhere/*.csv", str(tmp_path / "out"))
+        csv_orders.run_stored_orders_job(spark, str(tmp_path), "elsewhere/*.csv", str(tmp_path / "out"))
+
+
+def test_stored_files_give_the_orders_of_the_landed_ones(spark, sf001, tmp_path):
+    write_files(csv_orders.landed_files(spark, sf001), str(tmp_path / "in"))
+    stored = csv_orders.run_stored_orders_job(spark, str(tmp_path / "in"), csv_orders.ORDERS_PATTERN, str(tmp_path / "out"))
+    landed = csv_orders.orders_job(spark, sf001)
+    assert stored.select("file_path", "record_no").distinct().count() == stored.count() > 0
+    count = lambda rows: Counter(map(str, rows.collect()))
+    assert count(stored.drop("file_path", "record_no")) == count(landed)

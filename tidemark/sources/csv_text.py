@@ -9,14 +9,15 @@ Possessive quantifiers keep the regex engine from backtracking (or recursing)
 on long quoted fields.
 
 One file is one row, so a file is parsed by one task; the table of files is
-spread across the cluster like any other table.
+spread across the cluster like any other table. Files in storage, which may be
+larger, are read by :mod:`tidemark.sources.csv_files`.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.positions import with_positions
@@ -38,21 +39,6 @@ _RECORD = rf"\G({_FIELD_BODY}(?:,{_FIELD_BODY})*+)(?:\r\n|\n|\r|\z)"
 _FIELD = rf"\G,({_FIELD_BODY})"
 
 
-def stored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a storage folder: ``file_path``, relative to it, and ``content``.
-
-    Any storage that Spark reads will do. Spark passes over names that start with '_' or '.'.
-    """
-    def local(path: str) -> str:
-        return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
-
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    # The path comes as a URI; in it, a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    start = F.instr(path, F.lit(local(folder) + "/")) + len(local(folder)) + 1
-    return files.select(F.substr(path, start).alias("file_path"), F.col("value").alias("content"))
-
-
 def _unquote(field: Column) -> Column:
     """Value of a raw field: a quoted field loses its quotes, ``""`` becomes ``"``, tail kept."""
     inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)', 1), '""', '"')
