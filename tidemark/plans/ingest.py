@@ -17,6 +17,7 @@ from tidemark.functions.time import iso_utc_text
 from tidemark.operators import medallion as m
 from tidemark.session import work_dir
 from tidemark.sources import api
+from tidemark.sources.json_text import record_leaves
 from tidemark.sources.sinks import read_written, write_parquet
 from tidemark.sources.tables import API_RESPONSES, read_table
 
@@ -95,13 +96,13 @@ def complete_round_payloads(log: DataFrame) -> DataFrame:
 def bronze_tables(payloads: DataFrame) -> dict[str, DataFrame]:
     """Typed Bronze rows per entity, with unknown fields in ``extra_fields``.
 
-    ``record`` keeps the whole record as JSON text, so that what the typed columns can't hold isn't lost: a
-    company that is plain text, say, or a new field of an address. Numbers keep their value, not their spelling.
+    ``record`` keeps the record's text exactly as delivered, so that what the typed columns can't hold isn't lost: a
+    company that is plain text, say, a new field of an address, or the trailing zero of 1.50.
     """
     out = {}
     for entity in api.ENTITIES:
-        records = api.payload_records(payloads.where(F.col("entity") == entity), keep=(ROUND, "ingested_at"))
-        typed = api.typed_records(records, entity, keep=(ROUND, "ingested_at", "fields", "record"))
+        records = api.payload_records(payloads.where(F.col("entity") == entity), keep=(ROUND, "ingested_at"), as_delivered=True)
+        typed = api.typed_records(records, entity, keep=(ROUND, "ingested_at", "position", "fields", "record"))
         out[entity] = typed.withColumn("extra_fields", api.extra_fields(entity)).drop("fields")
     return out
 
@@ -141,15 +142,33 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written(spark, os.path.join(out, "landed_rounds"), LANDED_SCHEMA)
 
 
+def delivered_values(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Every value that the landed Bronze tables hold, by record and JSON Pointer, as it was delivered.
+
+    A record's own ``ingested_at`` is left out, since Bronze stamps its own.
+    """
+    keys = [ROUND, "entity", "position"]
+    tables = [read_bronze(spark, paths, entity).withColumn("entity", F.lit(entity)).select(*keys, "record") for entity in api.ENTITIES]
+    return record_leaves(tables[0].unionByName(tables[1]).unionByName(tables[2]), keys, without="ingested_at")
+
+
+def bronze_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each complete fetch round as Bronze; return every delivered value, read back from there."""
+    paths = land_bronze(responses(spark, data_dir), os.path.join(work_dir(spark, "bronze_as_delivered"), "bronze"))
+    return delivered_values(spark, paths)
+
+
 def build_rounds(
-    spark: SparkSession, bronze_paths: dict[str, str], silver_path: str, gold_path: str, rounds: Sequence[int] | None = None
+    spark: SparkSession, bronze_paths: dict[str, str], silver_path: str, gold_path: str, rounds: Sequence[int] | None = None,
+    gates_path: str | None = None,
 ) -> DataFrame:
     """Silver and Gold per round from landed Bronze; rounds failing a gate publish neither.
 
     Gates are computed for all rounds in one aggregate; failing rounds are
     removed with an anti join before Silver and Gold are written (partitioned
     by round, so earlier outputs of other rounds stay intact). ``rounds`` limits
-    the work to those just landed. Returns the Gold table.
+    the work to those just landed. With ``gates_path``, each round's number of Silver rows with a null that the gate
+    forbids is written there. Returns the Gold table.
     """
     chosen = F.lit(True) if rounds is None else F.col(ROUND).isin(list(rounds))
     users, posts, comments = (read_bronze(spark, bronze_paths, e).where(chosen) for e in api.ENTITIES)
@@ -160,6 +179,9 @@ def build_rounds(
         failing = gates.where(
             F.greatest(*[F.col(c) for c in m.REQUIRED_COLUMNS], F.col("negative_comment_count")) > 0
         ).select(ROUND)
+        if gates_path:
+            nulls = F.count_if(F.exists(F.array(*(F.col(c).isNull() for c in m.REQUIRED_COLUMNS)), lambda x: x))
+            write_parquet(silver.groupBy(ROUND).agg(nulls.alias("gate_null_rows")), gates_path)
         passed = silver.join(failing, ROUND, "left_anti")
         write_parquet(passed, silver_path, partition_by=(ROUND,))
     finally:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import iso_utc_text
+from tidemark.sources.json_text import split_elements
 
 MAX_ATTEMPTS = 3
 ENTITIES = ["users", "posts", "comments"]
@@ -48,9 +49,12 @@ def is_json_array(payload: Column) -> Column:
 def elements(payload: Column) -> Column:
     """The text of each array element; null unless the payload is one array and nothing else.
 
-    Parsed as a field of an object, since a parser of the bare text would stop after the first value.
+    A parser stops after the first value and ignores what follows. So the text is parsed inside an object and inside
+    an array: text that ends one of them early is an error in the other.
     """
-    return F.from_json(F.concat(F.lit('{"a":'), payload, F.lit("}")), "a array<string>")["a"]
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    inside = F.from_json(F.concat(F.lit('{"a":'), payload, F.lit("}")), "a array<string>", {"allowSingleQuotes": "false"})
+    return F.when(alone, inside["a"])
 
 
 def is_2xx(status: Column) -> Column:
@@ -160,10 +164,13 @@ def ingestion_stamps(responses: DataFrame) -> DataFrame:
     )
 
 
-def payload_records(payloads: DataFrame, keep=("batch_id", "entity")) -> DataFrame:
-    """One row per array element: ``keep`` columns, ``position`` (1-based), ``fields`` map and ``record``, its text."""
+def payload_records(payloads: DataFrame, keep=("batch_id", "entity"), as_delivered: bool = False) -> DataFrame:
+    """One row per array element: ``keep`` columns, ``position`` (1-based), ``fields`` map and ``record``, its text.
+
+    With ``as_delivered``, ``record`` is the very text of the payload; otherwise numbers may be written differently.
+    """
     # Each element by itself, so that one that isn't an object costs only its own fields.
-    texts = elements(F.col("payload"))
+    texts = split_elements(F.col("payload")) if as_delivered else elements(F.col("payload"))
     # posexplode_outer plus a filter on its output: a plain posexplode would make
     # the optimizer push size(from_json(...)) > 0 down and parse every payload twice.
     exploded = payloads.select(*keep, F.posexplode_outer(texts).alias("_pos", "record"))

@@ -108,10 +108,10 @@ def start_bronze_landing(log: DataFrame, bronze_dir: str, checkpoint: str, **tri
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         payloads = batch.withColumn("ingested_at", iso_utc_text(F.timestamp_micros("requested_at_micros"))).persist()
         try:
+            if payloads.isEmpty():
+                return
             for entity, table in bronze_tables(payloads).items():
                 write_parquet(table, os.path.join(bronze_dir, entity), partition_by=(ROUND,))
             landed = payloads.select(
