@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +61,13 @@ class IncrementalOrders:
     * ``clean/run=<id>/``, ``errors/run=<id>/``: rows appended by one run;
     * ``report/run=<id>/``: that run's counts and issue histogram;
     * ``commits/run=<id>/``: the source files the run committed, written last;
-    * ``quality_report/``, ``issue_counts/``: totals over committed runs (one row), and
-      one row per distinct message, refreshed after each commit.
+    * ``issue_counts/``, ``quality_report/``: one row per distinct message, and totals over
+      committed runs (one row, with their number as ``runs``), refreshed after each commit.
 
     A run's outputs count only once its commit entry exists, so a run stopped
     midway leaves nothing visible and its files are taken again by the next run
-    (under a new run id). Files are taken by set difference with the committed
+    (under a new run id). A report that misses a committed run is refreshed by the next
+    run, even if that finds no new files. Files are taken by set difference with the committed
     files, not by landing time, so late files are never skipped.
     """
 
@@ -98,6 +100,8 @@ class IncrementalOrders:
         batch = pending.persist()
         try:
             if batch.isEmpty():
+                if self._reported_runs() != self._runs().count():
+                    self.refresh_report()
                 return 0
             run_id = uuid.uuid4().hex
             rows = records.join(batch.select("source_file"), "source_file", "left_semi")
@@ -112,12 +116,30 @@ class IncrementalOrders:
             if stop_before_commit:
                 return 0
             n = write_parquet(batch.withColumn("run", F.lit(run_id)), self._path("commits"), partition_by=part)
-            write_json(quality.with_rate(self.totals()), self._path("quality_report"))
-            write_json(self.issue_counts(), self._path("issue_counts"))
+            self.refresh_report()
             return n
         finally:
             batch.unpersist()
 
+    def _runs(self) -> DataFrame:
+        return self.committed().select("run").distinct()
+
+    def _reported_runs(self) -> int | None:
+        """How many committed runs the report covers; None if there is no complete report."""
+        try:
+            row = self.spark.read.schema("runs bigint").json(self._path("quality_report")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return row and row.runs
+
+    def refresh_report(self) -> None:
+        """Write the report over all committed runs; the row that says how many they are comes last."""
+        runs = self._runs().count()
+        write_json(self.issue_counts(), self._path("issue_counts"))
+        write_json(quality.with_rate(self.totals()).withColumn("runs", F.lit(runs)), self._path("quality_report"))
+
     @staticmethod
     def _run_report(annotated: DataFrame, run_id: str) -> DataFrame:
         """One totals row (issue null) plus one row per issue message for this run."""
@@ -133,8 +155,7 @@ class IncrementalOrders:
         return totals.unionByName(counts)
 
     def _committed_rows(self, name: str) -> DataFrame:
-        runs = self.committed().select("run").distinct()
-        return self._read(name).join(runs, "run", "left_semi").drop("run")
+        return self._read(name).join(self._runs(), "run", "left_semi").drop("run")
 
     def clean_rows(self) -> DataFrame:
         return self._committed_rows("clean")
