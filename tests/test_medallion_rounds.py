@@ -5,8 +5,10 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
-from tidemark.plans import ingest
+from tidemark.plans import ingest, medallion_runs
+from tidemark.sources.published import current_version, read_published
 
 
 def _ok(row):
@@ -22,11 +24,12 @@ def _words(text):
     return None if text is None else len(text.split())
 
 
-def _gold_per_round(path):
+def _rounds(path):
+    """Gold rows by round and name, and a report by round, from plain loops over the log."""
     requests = collections.defaultdict(list)
     for row in pq.read_table(path).to_pylist():
         requests[(row["batch_id"], row["entity"])].append(row)
-    out = {}
+    out, report = {}, {}
     for batch in sorted({b for b, _ in requests}):
         data = {}
         for entity in ("users", "posts", "comments"):
@@ -34,7 +37,10 @@ def _gold_per_round(path):
             if good:
                 data[entity] = json.loads(good[0]["payload"])
         if len(data) < 3:
+            failed = next(e for e in ("users", "posts", "comments") if e not in data)
+            report[batch] = ("fetch_failed", failed, 0, 0, 0, 0, 0, 0)
             continue
+        landed = tuple(len(data[e]) for e in ("users", "posts", "comments"))
         counts = collections.Counter(c.get("postId") for c in data["comments"] if c.get("postId") is not None)
         silver = []
         for post in data["posts"]:
@@ -44,20 +50,62 @@ def _gold_per_round(path):
                 if post.get("title") in (None, "") or post.get("body") in (None, ""):
                     continue
                 silver.append((user.get("name"), user.get("email"), _words(post["body"]), counts.get(post.get("id"), 0)))
-        if any(name is None or email is None for name, email, _, _ in silver):
+        nulls = sum(name is None or email is None for name, email, _, _ in silver)
+        if nulls:
+            report[batch] = ("gate_failed", None, *landed, nulls, 0, 0)
             continue
+        report[batch] = ("published", None, *landed, 0, len(silver), len({name for name, *_ in silver}))
         per_name = collections.defaultdict(list)
         for name, _, body_words, comments in silver:
             per_name[name].append((body_words, comments))
         for name, rows in per_name.items():
             out[(batch, name)] = (len(rows), sum(c for _, c in rows), sum(w for w, _ in rows) / len(rows))
-    return out
+    return out, report
 
 
 def test_rounds_match_plain_python(spark, sf001):
-    expected = _gold_per_round(os.path.join(sf001, "api_responses.parquet"))
+    expected, _ = _rounds(os.path.join(sf001, "api_responses.parquet"))
     got = {(r.batch_id, r.user_name): (r.total_posts, r.total_comments_received, r.avg_body_length)
            for r in ingest.medallion_job(spark, sf001).collect()}
     assert got.keys() == expected.keys()
     for key, (posts, comments, mean) in expected.items():
         assert got[key][:2] == (posts, comments) and abs(got[key][2] - mean) < 1e-9
+
+
+def test_report_matches_plain_python(spark, sf001):
+    _, expected = _rounds(os.path.join(sf001, "api_responses.parquet"))
+    found = medallion_runs.medallion_run_report(spark, sf001).collect()
+    assert len(found) == len(expected) and {row.batch_id: tuple(row)[1:] for row in found} == expected
+
+
+def test_rounds_are_published_in_pairs(spark, data_root, scratch, monkeypatch):
+    path = os.path.join(data_root, "sf0.01", "api_responses.parquet")
+    log = spark.read.parquet(path)
+    _, expected = _rounds(path)
+    times = {}
+    for row in pq.read_table(path).to_pylist():
+        times[row["batch_id"]] = max(times.get(row["batch_id"], row["requested_at"]), row["requested_at"])
+    order = sorted((time, batch) for batch, time in times.items() if expected[batch][0] == "published")
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, scratch, "silver")
+    found = medallion_runs.publish_rounds(log, scratch).collect()
+    clear = lambda time: time and time.replace(tzinfo=None)
+    assert sorted((clear(r.current_from), r.batch_id, clear(r.current_until), r.silver_rows, r.gold_rows) for r in found) == [
+        (clear(time), batch, clear(order[i + 1][0]) if i + 1 < len(order) else None, *expected[batch][6:])
+        for i, (time, batch) in enumerate(order)
+    ]
+
+    # A run that stops before its tables are complete leaves readers with the earlier pair.
+    before = current_version(scratch)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(medallion_runs, "switch_to", stop)
+        with pytest.raises(RuntimeError):
+            medallion_runs.publish_rounds(log.limit(0), scratch)
+    silver, gold = read_published(spark, scratch, "silver", "gold")
+    assert current_version(scratch) == before and silver.count() == sum(row.silver_rows for row in found)
+    assert gold.count() == sum(row.gold_rows for row in found)
+    assert medallion_runs.publish_rounds(log.where("batch_id = 1"), scratch).count() <= 1 and current_version(scratch) != before

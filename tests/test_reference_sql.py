@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tidemark.plans import bronze_history, csv_orders, ingest, medallion, order_versions, orders, orders_jobs
+from tidemark.plans import bronze_history, csv_orders, history, ingest, medallion, order_versions, orders, orders_jobs
 from tidemark.streaming import jobs as streams
 
 PAIRS = [
@@ -39,6 +39,8 @@ PAIRS = [
     (order_versions.rejected_order_followup, order_versions.REJECTED_ORDER_FOLLOWUP_SQL),
     (bronze_history.author_activity_by_month, bronze_history.AUTHOR_ACTIVITY_BY_MONTH_SQL),
     (bronze_history.bronze_compaction, bronze_history.BRONZE_COMPACTION_SQL),
+    (history.posts_with_author_as_of, history.POSTS_WITH_AUTHOR_AS_OF_SQL),
+    (history.ingestion_gap_outages, history.INGESTION_GAP_OUTAGES_SQL),
     (medallion.flatten_company, medallion.FLATTEN_COMPANY_SQL),
     (medallion.join_posts_users, medallion.JOIN_POSTS_USERS_SQL),
     (medallion.comments_per_post, medallion.COMMENTS_PER_POST_SQL),
