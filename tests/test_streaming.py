@@ -53,6 +53,21 @@ def test_quality_windows_count_late_rows_in_their_own_hour(spark, scratch):
     assert [(r.total_records, r.error_records, r.error_rate) for r in rows] == [(3, 1, 33.3), (9, 3, 33.3)]
 
 
+def test_late_file_joins_two_deliveries_after_a_restart(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    found = []
+    for batch, rows in enumerate((
+        _records("f1", T0, 6) + _records("f2", T0 + timedelta(minutes=100), 3) + _records("f3", T0 + timedelta(minutes=160), 3),
+        _records("f0", T0 + timedelta(minutes=50), 4),
+    )):
+        _land(spark, rows, RECORDS, src, f"b{batch}")
+        orders.start_file_counts(stream_files(spark, src, schema=RECORDS), out, os.path.join(out, "_checkpoint")).awaitTermination()
+        now = orders.deliveries(spark.read.parquet(os.path.join(out, "files"))).orderBy("first_landed_at").collect()
+        found.append([(r.files, r.records, r.error_records) for r in now])
+    # The last file lands an hour after the second one, which is a delivery of its own.
+    assert found == [[(1, 6, 2), (1, 3, 1), (1, 3, 1)], [(3, 13, 4), (1, 3, 1)]]
+
+
 def test_comment_counts_stream_continues_after_restart(spark, scratch):
     schema = "postId bigint, id bigint"
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import parse_iso_instant, utc_date
 from tidemark.operators import medallion as m
+from tidemark.operators.difference import row_differences
+from tidemark.operators.heavy_hitters import daily_summaries, frequent_values
 from tidemark.plans.medallion import bronze
 from tidemark.session import checkpointed, work_dir
 from tidemark.sources.sinks import read_written, write_parquet
@@ -69,6 +71,33 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
+def silver_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change in Silver if it were rebuilt from compacted Bronze tables: rows, and their copies before and after."""
+    tables = bronze(spark, data_dir)
+    before, after = m.build_silver(*tables), m.build_silver(*map(latest_rows, tables))
+    return row_differences(before, after, "published_copies", "rebuilt_copies")
+
+
+def write_comment_summaries(comments: DataFrame, path: str) -> DataFrame:
+    """Write the most commented posts of each UTC day of ingestion, and return them (see ``heavy_hitters``)."""
+    days = comments.select("postId", utc_date(parse_iso_instant(F.col("ingested_at"))).alias("day"))
+    summaries = daily_summaries(days, "postId", "day")
+    write_parquet(summaries, path, sort_by=("day",))
+    return read_written(comments.sparkSession, path, summaries.schema)
+
+
+def commented_posts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that draw a large share of a month's comments, from stored summaries of its days.
+
+    All with 0.2 % of the comments are there, and none with less than 0.15 %; counts fall short by up to 0.025 % of
+    the month's comments.
+    """
+    _, _, comments = bronze(spark, data_dir)
+    summaries = write_comment_summaries(comments, os.path.join(work_dir(spark, "comment_summaries"), "days"))
+    found = frequent_values(summaries, F.substring(F.col("day").cast("string"), 1, 7), share=0.0015)
+    return found.select(F.col("period").alias("month"), F.col("value").alias("postId"), F.col("estimate").alias("comment_count_estimate"))
+
+
 AUTHOR_ACTIVITY_BY_MONTH_SQL = """
 WITH authored AS (
   SELECT p.id, u.name AS user_name, strftime(CAST(p.ingested_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC', '%Y-%m') AS month

@@ -21,6 +21,7 @@ CLEAN_SCHEMA = (
     "status string, amount_category string"
 )
 WINDOWS_SCHEMA = f"window_start timestamp, total_records bigint, valid_records bigint, error_records bigint, {EPOCH} bigint"
+FILES_SCHEMA = "source_file string, landed_at timestamp, records bigint, error_records bigint"
 COUNTS_SCHEMA = f"postId bigint, comment_count bigint, {EPOCH} bigint"
 
 
@@ -40,6 +41,14 @@ def orders_stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFra
     return orders.current_windows(read_written(spark, os.path.join(out, "windows"), WINDOWS_SCHEMA))
 
 
+def order_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order records; return the deliveries that their files form, with sizes and rejected records."""
+    out = work_dir(spark, "order_deliveries_stream")
+    q = orders.start_file_counts(stream_table(spark, data_dir, ORDER_RECORDS), out, os.path.join(out, "_checkpoint"))
+    q.awaitTermination()
+    return orders.deliveries(read_written(spark, os.path.join(out, "files"), FILES_SCHEMA))
+
+
 def comment_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze comments into running counts per post; return the final counts."""
     out = work_dir(spark, "comment_counts_stream")
