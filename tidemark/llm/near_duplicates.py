@@ -158,16 +158,19 @@ def near_duplicates(
     leaders = buckets.groupBy("bucket").agg(F.array(F.min("node"), F.min_by("node", F.xxhash64("node", "bucket"))).alias("b"))
     edges = saved(links(buckets.join(leaders, "bucket").select(F.col("node").alias("a"), F.explode("b").alias("b"))))
     groups = connected_components(edges)
-    # Shared halves of hashes are at least as many as shared hashes, so no link is lost here.
-    halves = F.transform("shingles", lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int")).alias("halves")
-    mixed = _mixed(buckets, groups).join(sketches, "node").join(sets.select("node", halves), "node")
-    other = mixed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "sketch", "halves")))
+    # Halves of hashes take half the room. Where some of a set are equal, that many more may be shared, so no link is lost.
+    halves = F.array_distinct(F.transform("shingles", lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int"))).alias("halves")
+    half = sets.select("node", halves, F.size("shingles").alias("n"))
+    mixed = _mixed(buckets, groups).join(sketches, "node").join(half, "node")
+    other = mixed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "sketch", "halves", "n")))
+    equal = F.least(F.col("n") - F.size("halves"), F.col("n_b") - F.size("halves_b"))
+    both = F.size(F.array_intersect("halves", "halves_b")) + equal
     rest = mixed.join(
         other,
         (mixed["bucket"] == other["bucket"])
         & (F.col("component") < F.col("component_b"))
         & (_different_bits("sketch", "sketch_b") <= most_different_bits(similarity))
-        & _similar("halves", "halves_b", similarity),
+        & (100 * both >= round(100 * similarity) * (F.col("n") + F.col("n_b") - both)),
     )
     edges = edges.unionByName(links(rest.select(F.col("node").alias("a"), F.col("node_b").alias("b"))))
     groups = connected_components(edges)
