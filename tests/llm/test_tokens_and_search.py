@@ -67,6 +67,13 @@ def test_conversations_read_back(spark, ranks):
     assert (found[2].n_turns, found[2].loss_chars) == (1, 0)
 
 
+def test_long_white_space_reads_back(spark, ranks):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 250_001, " "]
+    turns = chat.format_turns(spark.createDataFrame([(i, 0, "assistant", text) for i, text in enumerate(texts)], "conv_id long, turn long, role string, text string"), ranks)
+    digest = lambda text: __import__("hashlib").sha256(text.encode()).hexdigest()
+    assert {r.conv_id: r.loss_sha256 for r in chat.read_back(turns, ranks).collect()} == dict(enumerate(map(digest, texts)))
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 16)).astype(np.float32)

@@ -22,6 +22,8 @@ from tidemark.llm.common import map_chunks
 
 # The usual split of byte-level BPE: contractions, letters, numbers, other characters, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer fails on much longer runs of white space, so they are encoded in parts of this length.
+SPACES = re.compile(r"(\s{100000})")
 START, BODY, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 
@@ -43,9 +45,12 @@ class Template:
         self.start, self.body, self.end = (max(table.values()) + n for n in (1, 2, 3))
         self.names = {self.start: START, self.body: BODY, self.end: END}
 
+    def encode(self, text: str) -> list[int]:
+        return [i for part in SPACES.split(text) if part for i in self.encoding.encode_ordinary(part)]
+
     def turn(self, role: str, text: str, learn: bool) -> tuple[np.ndarray, np.ndarray]:
         """A turn's ids, and for each whether it counts towards the loss: the text's do if ``learn``."""
-        head, content = self.encoding.encode_ordinary(escape(role)), self.encoding.encode_ordinary(escape(text))
+        head, content = self.encode(escape(role)), self.encode(escape(text))
         ids = np.array([self.start, *head, self.body, *content, self.end], np.int32)
         steps = np.zeros(len(ids) + 1, np.int8)
         if learn:
