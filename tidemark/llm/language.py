@@ -12,35 +12,55 @@ from tidemark.llm.common import map_chunks, texts
 
 ORDERS = (1, 2, 3)
 HASH_BITS = 14
-# Bytes of text turned into n-grams at a time: bounds the memory of a task whatever the length of a text.
-_PIECE = 1 << 18
-_OTHER = bytes(32 if chr(b).isascii() and not chr(b).isalpha() else b for b in range(256))
-
-
-def _pieces(text: str) -> Iterator[np.ndarray]:
-    """The lower-cased text as bytes, everything but letters blanked; pieces overlap by an n-gram less one."""
-    data = np.frombuffer(b" " + text.lower().encode("utf-8", "surrogatepass").translate(_OTHER) + b" ", np.uint8)
-    for at in range(0, len(data), _PIECE):
-        yield data[at : at + _PIECE + ORDERS[-1] - 1]
-
-
-def _grams(data: np.ndarray, last: bool) -> np.ndarray:
-    """The buckets of all n-grams that start in a piece, each order in a range of its own."""
-    found, code = [], np.zeros(len(data), np.uint32)
-    for order in ORDERS:
-        n = len(data) - order + 1
-        if n <= 0:
-            break
-        code = (code[:n] << np.uint32(8)) | data[order - 1 :]
-        own = (code * np.uint32(2654435761) + np.uint32(order * 40503)) * np.uint32(2246822519) >> np.uint32(32 - HASH_BITS)
-        starts = n if last else len(data) - ORDERS[-1] + 1
-        found.append(own[:starts].astype(np.int64))
-    return np.concatenate(found)
-
-
-def _counts(text: str) -> np.ndarray:
-    pieces = list(_pieces(text))
-    return sum(np.bincount(_grams(p, i == len(pieces) - 1), minlength=1 << HASH_BITS) for i, p in enumerate(pieces))
+# Characters turned into n-grams at a time: bounds the memory of a task whatever the length of a text.
+_PIECE = 1 << 17
+_SPACE = np.uint64(ord(" "))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _letters(text: str) -> np.ndarray:
+    """The lower-cased text as code points, ASCII characters that are no letters blanked, between two spaces."""
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    return np.where((codes < 128) & ((codes < ord("a")) | (codes > ord("z"))), _SPACE, codes)
+
+
+def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of all character n-grams, a piece at a time, and the number of the text that each comes from."""
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        codes = _letters(text)
+        # Pieces of a long text overlap by an n-gram less one; each n-gram belongs to the piece that it starts in.
+        for at in range(0, len(codes), _PIECE):
+            part, last = codes[at : at + _PIECE + ORDERS[-1] - 1], at + _PIECE >= len(codes)
+            for order in ORDERS:
+                n = len(part) - order + 1 if last else _PIECE
+                code = np.full(max(n, 0), np.uint64(order))
+                for k in range(order):
+                    code = (code + part[k : k + len(code)]) * _STEP
+                held.append((number, (code >> np.uint64(64 - HASH_BITS)).astype(np.int64)))
+            size += len(part)
+            if size >= _PIECE:
+                yield _joined(held)
+                held, size = [], 0
+    if held:
+        yield _joined(held)
+
+
+def _joined(held: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    numbers, grams = zip(*held, strict=True)
+    return np.concatenate(grams), np.repeat(numbers, [len(g) for g in grams])
+
+
+def log_likelihoods(texts: list[str], table: np.ndarray) -> np.ndarray:
+    """For each text the sum of its n-grams' rows in ``table``, which has a column per language."""
+    total = np.zeros((len(texts), table.shape[1]))
+    for grams, numbers in _grams(texts):
+        # Equal n-grams of a text are counted first: a sparse matrix of texts by buckets, times the table.
+        cells, counts = np.unique(numbers << HASH_BITS | grams, return_counts=True)
+        rows, columns = cells >> HASH_BITS, cells & (1 << HASH_BITS) - 1
+        starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+        total[rows[starts]] += np.add.reduceat(table[columns] * counts[:, None], starts)
+    return total
 
 
 def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", smoothing: float = 0.5) -> tuple[list[str], np.ndarray]:
@@ -56,8 +76,10 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", smooth
 
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                totals[label] = totals.get(label, 0) + _counts(text)
+            texts, labels = (column.to_pylist() for column in batch.columns)
+            for label in set(labels):
+                for grams, _ in _grams([text for text, own in zip(texts, labels, strict=True) if own == label]):
+                    totals[label] = totals.get(label, 0) + np.bincount(grams, minlength=size)
         for label, total in totals.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"label": pa.repeat(label, len(used)), "bucket": used, "n": total[used].astype(np.int64)})
@@ -86,17 +108,13 @@ def languages(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     table = np.ascontiguousarray(logs.T)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def name(text: str | None) -> tuple[str, float]:
-        if not names or not text or not any(map(str.isalpha, text)):
-            return "und", 0.0
-        counts = _counts(text)
-        used = np.flatnonzero(counts)
-        total = counts[used] @ shared.value[used]
-        best = int(total.argmax())
-        return names[best], float(1 / np.exp(total - total[best]).sum())
-
     def chunk(rows: dict[str, list]) -> dict[str, object]:
-        found = [name(text) for text in rows["text"]]
+        found = [("und", 0.0)] * len(rows["text"])
+        told = [i for i, text in enumerate(rows["text"]) if names and text and any(map(str.isalpha, text))]
+        total = log_likelihoods([rows["text"][i] for i in told], shared.value)
+        for i, own in zip(told, total, strict=True):
+            best = int(own.argmax())
+            found[i] = names[best], float(1 / np.exp(own - own[best]).sum())
         return {"doc_id": rows["doc_id"], "held_out": rows["held_out"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
 
     marked = texts(docs, id_col, text_col).withColumn("held_out", held_out)
