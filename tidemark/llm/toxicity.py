@@ -32,32 +32,31 @@ def terms(words: Iterable[str]) -> set[str]:
     return found | {f"{word[:n]}-" for word in found for n in STEMS if len(word) > n}
 
 
-def _document_counts(rows: DataFrame, known: frozenset[str] | None) -> DataFrame:
-    """In how many documents each term occurs; ``known`` leaves out all others."""
+def _document_counts(rows: DataFrame, name: str) -> DataFrame:
+    """In how many documents each term occurs: ``term`` and ``name``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: Counter[str] = Counter()
         for batch in batches:
+            totals: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
-                own = terms(_WORD.findall((text or "").lower()))
-                totals.update(own if known is None else own & known)
-        yield pa.RecordBatch.from_pydict({"term": list(totals), "n": pa.array(totals.values(), pa.int64())})
+                totals.update(terms(_WORD.findall((text or "").lower())))
+            yield pa.RecordBatch.from_pydict({"term": pa.array(totals, pa.string()), "n": pa.array(totals.values(), pa.int64())})
 
-    return rows.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return rows.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias(name))
 
 
 def vocabulary(rows: DataFrame, size: int = 4096, least: int = 4) -> list[str]:
     """The terms that tell toxic documents from others, by document counts over ``rows`` (``text``, ``label``).
 
     A term must occur in ``least`` toxic documents and be ten times as frequent there. The ``size`` most
-    frequent of them are taken, out of eight times as many candidates.
+    frequent of those are taken.
     """
     documents = {label: n for label, n in rows.groupBy("label").count().collect()}
-    toxic = _document_counts(rows.where("label = 1"), None).where(F.col("n") >= least)
-    toxic = dict(toxic.orderBy(F.desc("n"), "term").limit(8 * size).collect())
-    clean = dict(_document_counts(rows.where("label = 0"), frozenset(toxic)).collect())
     odds = documents.get(1, 1) / max(documents.get(0, 1), 1)
-    return sorted([term for term, n in toxic.items() if n >= 10 * odds * (clean.get(term, 0) + 0.5)][:size])
+    toxic = _document_counts(rows.where("label = 1"), "toxic").where(F.col("toxic") >= least)
+    both = toxic.join(_document_counts(rows.where("label = 0"), "clean"), "term", "left").fillna(0, ["clean"])
+    telling = both.where(F.col("toxic") >= 10 * odds * (F.col("clean") + 0.5))
+    return sorted(row.term for row in telling.orderBy(F.desc("toxic"), "term").select("term").limit(size).collect())
 
 
 class SentenceModel:
@@ -92,8 +91,11 @@ class SentenceModel:
         return float(1 / (1 + np.exp(-(self.bias + self.weights[own].sum()))))
 
 
-def train(bags: list[list[list[int]]], labels: np.ndarray, size: int, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Fit term weights and bias to document labels through the noisy-or of sentence scores (Adam)."""
+def train(bags: list[list[list[int]]], labels: np.ndarray, shares: np.ndarray, size: int, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Fit term weights and bias to document labels through the noisy-or of sentence scores (Adam).
+
+    ``shares`` says how much each document counts.
+    """
     sentence = np.array([i for i, s in enumerate(s for bag in bags for s in bag) for _ in s], dtype=np.int64)
     term = np.array([t for bag in bags for s in bag for t in s], dtype=np.int64)
     bag_of = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
@@ -105,16 +107,19 @@ def train(bags: list[list[list[int]]], labels: np.ndarray, size: int, steps: int
         clean = np.exp(np.bincount(bag_of, np.log1p(-np.minimum(p, 1 - 1e-9)), minlength=len(bags)))
         toxic = np.clip(1 - clean, 1e-9, 1)
         # Derivative of the log-likelihood by each sentence's logit.
-        slope = p * np.where(labels[bag_of] == 1, (clean / toxic)[bag_of], -1.0)
-        gradient = np.append(np.bincount(term, slope[sentence], minlength=size), slope.sum()) / max(len(bags), 1)
+        slope = shares[bag_of] * p * np.where(labels[bag_of] == 1, (clean / toxic)[bag_of], -1.0)
+        gradient = np.append(np.bincount(term, slope[sentence], minlength=size), slope.sum()) / max(shares.sum(), 1)
         gradient[:-1] -= decay * weights[:-1]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         weights += rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return weights[:-1], float(weights[-1])
 
 
-def fit(rows: DataFrame) -> SentenceModel:
-    """Fit a model to ``text`` and ``label``; what the driver gets is, for each row, the known terms by sentence."""
+def fit(rows: DataFrame, shares: dict[int, float]) -> SentenceModel:
+    """Fit a model to ``text`` and ``label``; what the driver gets is, for each row, the known terms by sentence.
+
+    A row counts as ``shares`` says for its label.
+    """
     known = vocabulary(rows)
     blank = SentenceModel(known, np.zeros(len(known)), 0.0)
 
@@ -123,7 +128,7 @@ def fit(rows: DataFrame) -> SentenceModel:
 
     bags = map_chunks(rows.select("text", "label"), chunk, "label int, bag array<array<int>>").where(F.size("bag") > 0)
     found = sorted((row.label, row.bag) for row in bags.collect())
-    weights, bias = train([bag for _, bag in found], np.array([label for label, _ in found]), len(known))
+    weights, bias = train([bag for _, bag in found], np.array([label for label, _ in found]), np.array([shares[label] for label, _ in found]), len(known))
     return SentenceModel(known, weights, bias)
 
 
@@ -135,14 +140,17 @@ def toxicity_scores(
 
     ``labels`` has the id and a 0/1 label of some documents; null labels are left out, as are rows for
     which ``held_out``, a condition on ``doc_id``, is true. Of each label, at most ``sample`` documents are
-    used for training, drawn by a hash of their ids. ``predicted`` is 1 from ``threshold`` on, and
+    used for training, drawn by a hash of their ids; they count as much as all documents of the label, so that scores
+    don't depend on how many were drawn. ``predicted`` is 1 from ``threshold`` on, and
     ``sentences`` lists the sentences that reach it, with their scores. Null and empty texts, and those
     without a known term, score 0.
     """
     docs = texts(docs, id_col, text_col)
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    drawn = [known.where(~held_out & (F.col("label") == label)).orderBy(F.xxhash64("doc_id")).limit(sample) for label in (0, 1)]
-    model = fit(saved(docs.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select("text", "label")))
+    known = known.where(~held_out)
+    shares = {label: max(n / sample, 1.0) for label, n in known.groupBy("label").count().collect()}
+    drawn = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(sample) for label in (0, 1)]
+    model = fit(saved(docs.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select("text", "label")), shares)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def chunk(rows: dict[str, list]) -> dict[str, object]:
