@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, mixing, outliers, quality, toxicity
@@ -42,6 +43,42 @@ def test_held_out_accuracy(docs, labels):
     assert named.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_likelihoods_equal_plain_sums():
+    # Made up: letters of several scripts, and a text longer than what is handled at a time.
+    texts = ["Ab, c", "", "éü", "привет мир 12", "你好", "xyz " * 50_000]
+    table = np.random.default_rng(4).normal(size=(1 << language.HASH_BITS, 3))
+
+    def bucket(gram):
+        code = len(gram)
+        for letter in gram:
+            code = (code + ord(letter)) * 0x9E3779B97F4A7C15 % (1 << 64)
+        return code >> 64 - language.HASH_BITS
+
+    for text, found in zip(texts, language.log_likelihoods(texts, table), strict=True):
+        plain = f" {re.sub('[^a-z]', lambda m: m[0] if ord(m[0]) > 127 else ' ', text.lower())} "
+        grams = [plain[i : i + n] for n in (1, 2, 3) for i in range(len(plain) - n + 1)]
+        assert np.allclose(found, sum((table[bucket(gram)] for gram in grams), np.zeros(3)))
+
+
+def test_distances_follow_the_language_less_as_groups_grow(spark):
+    rng = np.random.default_rng(6)
+    rows = [("big", 0.0, 2000), ("other", 3.0, 2000), ("single", 9.0, 1)]
+    points = [(name, "l", (centre + rng.normal(size=2)).tolist(), True) for name, centre, n in rows for _ in range(n)]
+    points += [("big", "l", [0.0, 0.0], False), ("other", "l", [3.0, 3.0], False), ("unused", "l", [1.5, 1.5], False), ("alone", "m", [1.0, 1.0], False)]
+    found = outliers.robust_distances(spark.createDataFrame(points, "group string, language string, x array<double>, used boolean"), 2)
+    unused = {row.group: row.distance for row in found.where("not used").collect()}
+    # Large groups lie around their own centre, a group without documents around that of the language.
+    assert unused["big"] < 0.1 and unused["other"] < 0.1 and unused["unused"] < 0.5 and unused["alone"] is None
+    judged = found.where("used").groupBy("group").agg(F.avg((F.col("distance") < 9.21).cast("int"))).collect()
+    assert all(abs(share - 0.99) < 0.03 for group, share in judged if group in ("big", "other")) and dict(judged)["single"] == 0
+
+
+def test_rare_toxic_terms_count_however_many_terms_are_common(spark):
+    # Made up: "grubble" is rarer than all other words, but only toxic texts have it.
+    rows = [(" ".join(f"w{n}" for n in range(300)) + (" grubble" if i < 5 else ""), int(i < 20)) for i in range(60)]
+    assert set(toxicity.vocabulary(spark.createDataFrame(rows, "text string, label int"), size=20)) == {"grubble", "grub-", "grubb-", "grubbl-"}
+
+
 def test_toxic_sentence_is_located(spark):
     # Made up: "grubble" stands for an offence.
     rows = [(i, f"Fine words here. You are a {'grubble' if i % 2 else 'friend'} today! More text.") for i in range(60)]

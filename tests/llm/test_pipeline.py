@@ -38,3 +38,12 @@ def test_documents_without_an_id_stay(spark):
     once = corpus_pipeline.one_of_each(spark, docs, "")
     found = corpus_pipeline.no_repeated_passages(spark, once, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, text), (0, f"{text}. {text}"), (1, text)]
+
+
+def test_odd_documents_pass_every_stage(spark, data_root, odd_docs):
+    folder = os.path.join(data_root, "sf0.01")
+    for docs in (odd_docs.withColumn("n_chars", F.length("text").cast("long")), odd_docs.limit(0).withColumn("n_chars", F.lit(0).cast("long"))):
+        rows, empty = docs.select(*corpus_pipeline.COLUMNS), docs.isEmpty()
+        for _, stage in corpus_pipeline.STAGES:
+            found = stage(spark, rows, folder)
+            assert found.isEmpty() or not empty

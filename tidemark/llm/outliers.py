@@ -3,7 +3,8 @@
 Everything here is DataFrame functions. Simple rules reject texts that are too short or repeat themselves.
 The other documents of one language and source form a group, whose centre and covariance are estimated by
 the minimum covariance determinant: start from medians and quartiles, take the documents nearest to the
-centre, estimate again from those, and repeat. Documents far from the centre by Mahalanobis distance are
+centre, estimate again from those, and repeat; no step can raise the determinant. Each estimate is drawn towards that
+of the whole language, the more so the smaller the group. Documents far from the centre by Mahalanobis distance are
 rejected.
 """
 
@@ -28,8 +29,9 @@ STEPS = 3
 CUTOFF = 41.0
 # Standard deviation granted to every statistic: in many groups most documents share one value.
 TOLERANCE = 0.25
-# Groups with fewer documents are judged together with the other small groups of their language.
-LEAST_GROUP = 100
+# A group's estimate and that of its language count alike when the group has so many documents. The more it has, the
+# more its own counts; there is no size at which the rule changes.
+PRIOR = 100
 
 
 def words_of(text: Column) -> Column:
@@ -112,27 +114,45 @@ def _cholesky(groups: DataFrame, size: int) -> DataFrame:
     return groups.select("group", "centre", F.array(*cells).alias("factor"))
 
 
+def _blend(own: Column, whole: Column) -> Column:
+    """A value of a group of ``n`` documents, drawn towards that of its language."""
+    return (F.col("n") * own + PRIOR * whole) / (F.col("n") + PRIOR)
+
+
 def robust_distances(rows: DataFrame, size: int) -> DataFrame:
-    """Each row's squared distance from its group's core: ``rows`` has ``group``, ``x`` (an array) and ``used``.
+    """Each row's squared distance from its group's core: ``rows`` has ``group``, ``language``, ``x`` (an array) and ``used``.
 
-    Rows that aren't ``used`` get a distance but don't shape the estimate; it is null if no row is used.
+    Rows that aren't ``used`` get a distance but don't shape the estimate. A group without used rows has its
+    language's estimate; the distance is null if the language has none either.
     """
-    x = [F.col("x")[i] for i in range(size)]
-    used = rows.where("used")
-    quartiles = used.groupBy("group").agg(*(F.percentile_approx(x[i], [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i in range(size)))
-    spread = lambda i: F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.35, 2) + TOLERANCE**2
-    cells = [F.sqrt(spread(i)) if i == j else F.lit(0.0) for i in range(size) for j in range(size)]
-    groups = quartiles.select("group", F.array(*(F.col(f"q_{i}")[1] for i in range(size))).alias("centre"), F.array(*cells).alias("factor"))
+    x, pairs = [F.col("x")[i] for i in range(size)], [(i, j) for i in range(size) for j in range(i, size)]
+    used, all_groups = rows.where("used"), saved(rows.groupBy("group", "language").agg(F.count_if("used").alias("n")))
+    quartiles = lambda by, name: used.groupBy(by).agg(*(F.percentile_approx(x[i], [0.25, 0.5, 0.75], 1000).alias(f"{name}_{i}") for i in range(size)))
+    start = all_groups.join(quartiles("language", "p"), "language").join(quartiles("group", "q"), "group", "left")
+    middle = lambda name, i: F.col(f"{name}_{i}")[1]
+    spread = lambda name, i: F.pow((F.col(f"{name}_{i}")[2] - F.col(f"{name}_{i}")[0]) / 1.35, 2) + TOLERANCE**2
+    drawn = lambda value, i: _blend(F.coalesce(value("q", i), value("p", i)), value("p", i))
+    cells = [F.sqrt(drawn(spread, i)) if i == j else F.lit(0.0) for i in range(size) for j in range(size)]
+    groups = start.select("group", F.array(*(drawn(middle, i) for i in range(size))).alias("centre"), F.array(*cells).alias("factor"))
     for _ in range(STEPS):
-        near = used.join(saved(groups), "group").select("group", "x", _distance(size).alias("d"))
-        edge = near.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
-        core = near.join(edge, "group").where("d <= edge")
-        cells = [F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i in range(size) for j in range(i, size)]
-        found = core.groupBy("group").agg(F.array(*map(F.avg, x)).alias("centre"), *cells)
-        cells = [
-            (WIDEN * F.col(f"c_{i}_{j}") + (TOLERANCE**2 if i == j else 0.0)).alias(f"s_{i}_{j}") for i in range(size) for j in range(i, size)
-        ]
-        groups = _cholesky(found.select("group", "centre", *cells), size)
+        near = used.join(saved(groups), "group").select("group", "language", "x", _distance(size).alias("d"))
+        edge = lambda by: near.groupBy(by).agg(F.percentile_approx("d", CORE, 1000).alias(f"{by}_edge"))
+        edges = all_groups.join(edge("language"), "language").join(edge("group"), "group")
+        edges = edges.select("group", _blend(F.col("group_edge"), F.col("language_edge")).alias("edge"))
+        core = near.join(edges, "group").where("d <= edge")
+        means = [F.avg(x[i]).alias(f"m_{i}") for i in range(size)]
+        found = saved(core.groupBy("group", "language").agg(F.count("*").alias("n"), *means, *(F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i, j in pairs)))
+        # Means and covariances of a language's whole core follow from those of its groups.
+        mean = lambda value: F.sum(F.col("n") * value) / F.sum("n")
+        moments = [mean(F.col(f"c_{i}_{j}") + F.col(f"m_{i}") * F.col(f"m_{j}")) - mean(F.col(f"m_{i}")) * mean(F.col(f"m_{j}")) for i, j in pairs]
+        whole = found.groupBy("language").agg(
+            *(mean(F.col(f"m_{i}")).alias(f"whole_m_{i}") for i in range(size)),
+            *(moment.alias(f"whole_c_{i}_{j}") for moment, (i, j) in zip(moments, pairs, strict=True)),
+        )
+        both = all_groups.select("group", "language").join(whole, "language").join(found.drop("language"), "group", "left").fillna(0, ["n"])
+        drawn_to = lambda name: _blend(F.coalesce(name, F.lit(0.0)), F.col(f"whole_{name}"))
+        cells = [(WIDEN * drawn_to(f"c_{i}_{j}") + (TOLERANCE**2 if i == j else 0.0)).alias(f"s_{i}_{j}") for i, j in pairs]
+        groups = _cholesky(both.select("group", F.array(*(drawn_to(f"m_{i}") for i in range(size))).alias("centre"), *cells), size)
     return rows.join(saved(groups), "group", "left").withColumn("distance", _distance(size)).drop("centre", "factor")
 
 
@@ -156,11 +176,8 @@ def rule_filter(
         F.log(share("n_repeat_words", "n_words") + 0.2),
     )
     rows = measures.withColumn("base_failed", failed).withColumn("used", ~failed).withColumn("x", F.array(*statistics))
-    own = F.struct("lang", "source")
-    sizes = rows.groupBy(F.xxhash64(F.to_json(own)).alias("own")).agg(F.count_if("used").alias("n"))
-    rows = rows.withColumn("own", F.xxhash64(F.to_json(own))).join(sizes, "own")
-    pooled = F.xxhash64(F.to_json(F.struct("lang")))
-    rows = saved(rows.withColumn("group", F.when(F.col("n") < LEAST_GROUP, pooled).otherwise(F.col("own"))).drop("own", "n"))
+    number = lambda *names: F.xxhash64(F.to_json(F.struct(*names)))
+    rows = saved(rows.withColumns({"group": number("lang", "source"), "language": number("lang")}))
     judged = robust_distances(rows, len(statistics))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
