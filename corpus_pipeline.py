@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import jobs, mixing, near_duplicates, passages, pieces, quality
+from tidemark.session import checkpointed as saved
 from tidemark.session import work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -25,10 +26,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Documents without an id can't be named in a group; of them, only those with equal texts become one.
     """
-    others = near_duplicates.near_duplicates(docs.where("doc_id is not null")).where("not kept").select("doc_id")
-    rest = F.struct("lang", "source", "n_chars")
-    once = docs.groupBy("doc_id", "text").agg(F.min(rest).alias("rest")).select("doc_id", "text", "rest.*")
-    return once.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    named = docs.where("doc_id is not null")
+    others = near_duplicates.near_duplicates(named).where("not kept").select("doc_id")
+    repeated = saved(named.groupBy("doc_id").count().where("count > 1").select("doc_id").join(others, "doc_id", "left_anti"))
+    # Only texts that may be repeated are grouped; all others pass by.
+    once = named.join(others.unionByName(repeated), "doc_id", "left_anti")
+    again = named.join(repeated, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    again = again.groupBy("doc_id", "text").agg(F.min(F.struct("lang", "source", "n_chars")).alias("rest"))
+    return once.select(*COLUMNS).unionByName(again.select("doc_id", "text", "rest.*"))
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
