@@ -151,10 +151,14 @@ def toxicity_scores(
     shares = {label: max(n / sample, 1.0) for label, n in known.groupBy("label").count().collect()}
     drawn = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(sample) for label in (0, 1)]
     model = fit(saved(docs.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select("text", "label")), shares)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, which tasks can read without this package; each makes its model from them once.
+    shared = docs.sparkSession.sparkContext.broadcast((list(model.index), model.weights, model.bias))
+    made: list[SentenceModel] = []
 
     def chunk(rows: dict[str, list]) -> dict[str, object]:
-        found = [[(s, shared.value.score(own)) for s, own in shared.value.instances(text)] for text in rows["text"]]
+        if not made:
+            made.append(SentenceModel(*shared.value))
+        found = [[(s, made[0].score(own)) for s, own in made[0].instances(text)] for text in rows["text"]]
         scores = np.array([1 - np.prod([1 - p for _, p in own]) for own in found], dtype=float)
         return {
             "doc_id": rows["doc_id"],
