@@ -62,7 +62,8 @@ class IncrementalOrders:
     * ``report/run=<id>/``: that run's counts and issue histogram;
     * ``commits/run=<id>/``: the source files the run committed, written last;
     * ``issue_counts/``, ``quality_report/``: one row per distinct message, and totals over
-      committed runs (one row, with their number as ``runs``), refreshed after each commit.
+      committed runs (one row), refreshed after each commit;
+    * ``reported/``: the number of runs that this report covers, written last.
 
     A run's outputs count only once its commit entry exists, so a run stopped
     midway leaves nothing visible and its files are taken again by the next run
@@ -127,7 +128,7 @@ class IncrementalOrders:
     def _reported_runs(self) -> int | None:
         """How many committed runs the report covers; None if there is no complete report."""
         try:
-            row = self.spark.read.schema("runs bigint").json(self._path("quality_report")).first()
+            row = self.spark.read.schema("runs bigint").json(self._path("reported")).first()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -135,10 +136,11 @@ class IncrementalOrders:
         return row and row.runs
 
     def refresh_report(self) -> None:
-        """Write the report over all committed runs; the row that says how many they are comes last."""
+        """Write the report over all committed runs, and then how many they are."""
         runs = self._runs().count()
         write_json(self.issue_counts(), self._path("issue_counts"))
-        write_json(quality.with_rate(self.totals()).withColumn("runs", F.lit(runs)), self._path("quality_report"))
+        write_json(quality.with_rate(self.totals()), self._path("quality_report"))
+        write_json(self.spark.createDataFrame([(runs,)], "runs bigint"), self._path("reported"))
 
     @staticmethod
     def _run_report(annotated: DataFrame, run_id: str) -> DataFrame:
