@@ -4,7 +4,7 @@ import random
 import re
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.near_duplicates import estimated_similarity, minhashes, near_duplicates, odd_sketches
+from tidemark.llm.near_duplicates import COUNTERS, estimated_similarity, minhashes, near_duplicates, odd_sketches, rarest
 from tidemark.llm.passages import remove_repeated_passages, sentences
 
 import numpy as np
@@ -58,6 +58,25 @@ def test_sketches_estimate_similarity():
     assert abs(estimated_similarity(different) - 0.9) < 0.12
 
 
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    rng = np.random.default_rng(8)
+    counts = rng.integers(0, 4, COUNTERS)
+    for _ in range(300):
+        size = int(rng.integers(1, 60))
+        common = rng.integers(-(2**63), 2**63, size)
+        a, b = (np.concatenate((common, rng.integers(-(2**63), 2**63, int(rng.integers(0, size // 4 + 1))))) for _ in "ab")
+        if 100 * size >= 80 * (len(a) + len(b) - size):
+            assert np.intersect1d(rarest(a, counts, 0.8), rarest(b, counts, 0.8)).size
+
+
+def test_pages_of_one_template_are_told_apart(spark):
+    template = [f"t{i}" for i in range(150)]
+    own = lambda page: [f"p{page}w{i}" for i in range(50)]
+    rows = [(i, " ".join(template + own(i - i % 2 if i >= 280 else i))) for i in range(300)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 if i >= 280 else i for i in range(300)}
+
+
 def test_components_of_paths_and_cycles(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (200, 200)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -7,8 +7,9 @@ Two documents are linked when their sets of word shingles have at least the give
    exclusive or of two bitmaps are set.
 2. Documents with the same set are one node, named by their smallest id.
 3. In every bucket, nodes are compared with two leaders rather than with each other, so a bucket of n
-   copies costs 2n comparisons. The groups found so are merged, and a second pass compares what is still in
-   different groups of the same bucket. It passes on only pairs that are links.
+   copies costs 2n comparisons. The groups found so are merged. Where a bucket still holds different groups, a
+   second pass compares its nodes with those that share one of their rarest shingles: similar sets must, while
+   pages that have only a template in common don't. It passes on only pairs that are links.
 4. Sketches that differ too much drop a pair; the rest are confirmed on the full sets.
 """
 
@@ -27,6 +28,8 @@ from tidemark.llm.hashing import mix, shingle_sets
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
+# Counters that tell frequent shingles from rare ones, each for all shingles whose hash ends alike. The driver holds them.
+COUNTERS = 1 << 18
 # Shingles sampled at a time: bounds memory for very long texts.
 _COLUMNS = 4096
 
@@ -98,16 +101,46 @@ def _different_bits(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words))
 
 
-def _similar(a: str, b: str, similarity: float) -> Column:
-    both = F.size(F.array_intersect(a, b))
-    return 100 * both >= round(100 * similarity) * (F.size(a) + F.size(b) - both)
+def _enough(both: Column, a: Column, b: Column, similarity: float) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` that share ``both`` elements are similar."""
+    return 100 * both >= round(100 * similarity) * (a + b - both)
 
 
-def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The buckets whose members aren't all in one group yet, with each member's group."""
-    buckets = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ends = buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return buckets.join(ends.where("low != high").select("bucket"), "bucket")
+def _mixed(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one group."""
+    ends = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return rows.join(ends.where("low != high").select(key), key)
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest shingles of a set, rarest first: so many that any two similar sets have one in common.
+
+    All sets order their shingles alike, by ``counts`` and then by hash. Similar sets share at least ``shared``
+    shingles, so the first of them comes early enough in both. Wrong counts cost time, not links.
+    """
+    shared = -(-round(100 * similarity) * len(shingles) // 100)
+    return shingles[np.lexsort((shingles, counts[shingles & (COUNTERS - 1)]))[: len(shingles) - shared + 1]]
+
+
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each set: ``node``, ``component``, ``n`` (its size), ``shingle``, ``at`` (its place)."""
+    found = sets.select(F.explode("shingles").alias("shingle"))
+    found = found.groupBy(F.col("shingle").bitwiseAND(COUNTERS - 1).alias("ending")).count().toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["ending"].to_numpy()] = found["count"].to_numpy()
+
+    def chunk(rows: dict[str, list]) -> dict[str, object]:
+        own = [rarest(np.array(s, np.int64), counts, similarity) for s in rows["shingles"]]
+        sizes = list(map(len, own))
+        return {
+            "node": np.repeat(np.array(rows["node"], np.int64), sizes),
+            "component": np.repeat(np.array(rows["component"], np.int64), sizes),
+            "n": np.repeat([len(s) for s in rows["shingles"]], sizes),
+            "shingle": np.concatenate(own),
+            "at": np.concatenate([np.arange(n) for n in sizes]),
+        }
+
+    return map_chunks(sets, chunk, "node long, component long, n long, shingle long, at long")
 
 
 def near_duplicates(
@@ -153,24 +186,24 @@ def near_duplicates(
         close = pairs.where(_different_bits("sketch_a", "sketch_b") <= most_different_bits(similarity)).select("a", "b")
         for side in "ab":
             close = close.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        return close.where(_similar("set_a", "set_b", similarity)).select("a", "b")
+        both = F.size(F.array_intersect("set_a", "set_b"))
+        return close.where(_enough(both, F.size("set_a"), F.size("set_b"), similarity)).select("a", "b")
 
     leaders = buckets.groupBy("bucket").agg(F.array(F.min("node"), F.min_by("node", F.xxhash64("node", "bucket"))).alias("b"))
     edges = saved(links(buckets.join(leaders, "bucket").select(F.col("node").alias("a"), F.explode("b").alias("b"))))
     groups = connected_components(edges)
-    # Halves of hashes take half the room. Where some of a set are equal, that many more may be shared, so no link is lost.
-    halves = F.array_distinct(F.transform("shingles", lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int"))).alias("halves")
-    half = sets.select("node", halves, F.size("shingles").alias("n"))
-    mixed = _mixed(buckets, groups).join(sketches, "node").join(half, "node")
-    other = mixed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "sketch", "halves", "n")))
-    equal = F.least(F.col("n") - F.size("halves"), F.col("n_b") - F.size("halves_b"))
-    both = F.size(F.array_intersect("halves", "halves_b")) + equal
-    rest = mixed.join(
+    grouped = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = saved(sets.join(_mixed(grouped, "bucket").select("node", "component").distinct(), "node"))
+    rare = _mixed(saved(_rare_shingles(apart, similarity)), "shingle").join(sketches, "node")
+    other = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "at", "sketch")))
+    # From the first rare shingle that two sets share, they share no more than what follows it.
+    follow = F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
+    rest = rare.join(
         other,
-        (mixed["bucket"] == other["bucket"])
+        (rare["shingle"] == other["shingle"])
         & (F.col("component") < F.col("component_b"))
-        & (_different_bits("sketch", "sketch_b") <= most_different_bits(similarity))
-        & (100 * both >= round(100 * similarity) * (F.col("n") + F.col("n_b") - both)),
+        & _enough(follow, F.col("n"), F.col("n_b"), similarity)
+        & (_different_bits("sketch", "sketch_b") <= most_different_bits(similarity)),
     )
     edges = edges.unionByName(links(rest.select(F.col("node").alias("a"), F.col("node_b").alias("b"))))
     groups = connected_components(edges)
