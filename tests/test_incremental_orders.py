@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 
+from tests.test_plans import plan_text
 from tidemark.plans import orders_jobs
 
 # Made up: three files of one order each, the second without a customer.
@@ -41,3 +42,20 @@ def test_report_is_current_after_any_stop(spark, scratch, monkeypatch):
         if not stopped:
             break
     assert stop_after > 5
+
+
+def test_a_run_reads_only_the_time_its_files_landed_in(spark, scratch, monkeypatch):
+    columns = "source_file string, line_no long, landed_at string, order_id string, customer_name string, amount string, order_date string, status string, note string"
+    # Made up: besides the three files, one that landed at no known time, and a row that landed long after the rest of its file.
+    rows = [*ROWS, ("f0", 1, None, "4", *ROWS[0][4:]), ("f1", 2, "2024-03-01", "5", *ROWS[0][4:])]
+    spark.createDataFrame(rows, columns).withColumn("landed_at", orders_jobs.F.to_timestamp("landed_at")).write.parquet(f"{scratch}/records")
+    records, read = spark.read.parquet(f"{scratch}/records"), []
+    between = orders_jobs.IncrementalOrders._landed_between
+    monkeypatch.setattr(orders_jobs.IncrementalOrders, "_landed_between", lambda self, *args: read.append(between(*args)) or read[-1])
+    job = orders_jobs.IncrementalOrders(spark, f"{scratch}/job")
+    while job.run(records, max_files=1):
+        pass
+    assert [sorted(row.source_file for row in df.collect()) for df in read] == [["f0"], ["f0", "f1", "f1", "f2", "f3"], ["f0", "f2"], ["f0", "f3"]]
+    pushed = next(line for line in plan_text(read[-1]).splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(landed_at" in pushed and "LessThanOrEqual(landed_at" in pushed
+    assert sorted((r.source_file, r.line_no) for r in job.clean_rows().collect()) == [("f0", 1), ("f1", 1), ("f1", 2), ("f3", 1)]

@@ -69,7 +69,8 @@ class IncrementalOrders:
     midway leaves nothing visible and its files are taken again by the next run
     (under a new run id). A report that misses a committed run is refreshed by the next
     run, even if that finds no new files. Files are taken by set difference with the committed
-    files, not by landing time, so late files are never skipped.
+    files, not by landing time, so late files are never skipped. The landing times of a run's files
+    only bound what it reads: on a table written in that order, the rest of it is skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -90,9 +91,16 @@ class IncrementalOrders:
         return self._read("commits")
 
     def pending_files(self, records: DataFrame) -> DataFrame:
-        files = records.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+        """``(source_file, landed_at, last_landed_at)`` of every file not yet committed."""
+        files = records.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("last_landed_at"))
         return files.join(self.committed().select("source_file"), "source_file", "left_anti")
 
+    @staticmethod
+    def _landed_between(records: DataFrame, start: int | None, end: int | None) -> DataFrame:
+        """Rows that landed in a range of microseconds since 1970, or at no known time: a filter that the scan can use."""
+        known = F.col("landed_at").between(*(F.timestamp_micros(F.lit(at).cast("long")) for at in (start, end)))
+        return records.where(F.col("landed_at").isNull() | known)
+
     def run(self, records: DataFrame, max_files: int | None = None, stop_before_commit: bool = False) -> int:
         """Process up to ``max_files`` uncommitted files (oldest landing first); return files committed."""
         pending = self.pending_files(records)
@@ -100,12 +108,18 @@ class IncrementalOrders:
             pending = pending.orderBy("landed_at", "source_file").limit(max_files)
         batch = pending.persist()
         try:
-            if batch.isEmpty():
+            found = batch.agg(
+                F.count("*").alias("files"),
+                F.unix_micros(F.min("landed_at")).alias("start"),
+                F.unix_micros(F.max("last_landed_at")).alias("end"),
+            ).first()
+            if not found.files:
                 if self._reported_runs() != self._runs().count():
                     self.refresh_report()
                 return 0
             run_id = uuid.uuid4().hex
-            rows = records.join(batch.select("source_file"), "source_file", "left_semi")
+            rows = self._landed_between(records, found.start, found.end)
+            rows = rows.join(batch.select("source_file"), "source_file", "left_semi")
             annotated = validation.annotate(rows).withColumn("run", F.lit(run_id)).persist()
             try:
                 part = ("run",)
@@ -116,7 +130,7 @@ class IncrementalOrders:
                 annotated.unpersist()
             if stop_before_commit:
                 return 0
-            n = write_parquet(batch.withColumn("run", F.lit(run_id)), self._path("commits"), partition_by=part)
+            n = write_parquet(batch.drop("last_landed_at").withColumn("run", F.lit(run_id)), self._path("commits"), partition_by=part)
             self.refresh_report()
             return n
         finally:
