@@ -32,6 +32,42 @@ def test_ids_and_spans(docs, odd_docs):
             assert len(spans) == len(row.ids) and b"".join(data[a:b] for a, b in spans) == data
 
 
+def test_pieces_of_a_normalising_model():
+    """A model that maps characters, drops spaces and has no piece for most letters: ids, and what each piece covers."""
+    proto = sentencepiece_model_pb2.ModelProto.FromString(jobs.tokenizer_model())
+    library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
+    proto.normalizer_spec.CopyFrom(sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto()).normalizer_spec)
+    proto.normalizer_spec.remove_extra_whitespaces = proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.escape_whitespaces = True
+    proto.trainer_spec.byte_fallback = False
+    for piece in proto.pieces:
+        if piece.type == sentencepiece_model_pb2.ModelProto.SentencePiece.BYTE:
+            piece.type = sentencepiece_model_pb2.ModelProto.SentencePiece.UNUSED
+    model = proto.SerializeToString()
+    whole = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng = random.Random(4)
+    texts = ["", "  ", "ﬁne  ① ㍿ words", *("".join(rng.choices(" \tabthe①㍿ｱﾞが가é́ﬁ½🙂Å", k=rng.randrange(30))) for _ in range(300))]
+    for text, (ids, offsets) in zip(texts, pieces.Encoder(model).encode(texts), strict=True):
+        assert ids.tolist() == whole.encode(text)
+        assert len(offsets) == len(ids) + 1 and (np.diff(offsets) >= 0).all() and offsets[-1] <= len(text.encode())
+    (ids, offsets), = pieces.Encoder(model).encode(["a ﬁne day"])
+    spans = ["a ﬁne day".encode()[a:b].decode() for a, b in zip(offsets, offsets[1:], strict=False)]
+    assert "".join(spans) == "a ﬁne day" and any("ﬁ" in span for span in spans)
+
+
+def test_digests_of_a_table(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    library = sentencepiece.SentencePieceProcessor(model_proto=jobs.tokenizer_model())
+    digest = lambda text: __import__("hashlib").sha256(text.encode()).hexdigest()
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    found = jobs.token_digests(spark, str(tmp_path)).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = [*library.encode(texts[row.doc_id]), library.eos_id()]
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(" ".join(map(str, ids))))
+        assert (row.decoded_sha256, row.n_bytes) == (digest(library.decode(ids)), len(texts[row.doc_id].encode()))
+    assert pieces.encode_documents(odd_docs.limit(0), jobs.tokenizer_model()).count() == 0
+
+
 def test_character_map_equals_the_library():
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     own = pieces.Normaliser(sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto()).normalizer_spec)

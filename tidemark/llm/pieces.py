@@ -1,7 +1,8 @@
 """SentencePiece encoding that keeps track of where in the text each piece comes from.
 
 The model's compiled character map is applied here, longest match first, and each normalised byte remembers
-its source. The library encodes; the pieces' lengths then lead back to spans of the original bytes.
+its source. The library cuts that normalised text into pieces, without normalising it again; the pieces'
+lengths then lead back to spans of the original bytes.
 """
 
 from __future__ import annotations
@@ -86,20 +87,25 @@ class Encoder:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.normalise = Normaliser(proto.normalizer_spec)
+        plain = sentencepiece_model_pb2.ModelProto.FromString(model)
+        plain.normalizer_spec.precompiled_charsmap = b""
+        for step in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
+            setattr(plain.normalizer_spec, step, False)
+        self.cutter = sentencepiece.SentencePieceProcessor(model_proto=plain.SerializeToString())
         byte = sentencepiece_model_pb2.ModelProto.SentencePiece.BYTE
         self.widths = np.array([1 if p.type == byte else len(p.piece.encode()) for p in proto.pieces])
 
     def encode(self, texts_: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each text's ids, and one offset more: piece i covers the bytes from offset i up to offset i + 1."""
         results = []
-        for text, found in zip(texts_, self.library.encode(texts_, num_threads=1), strict=True):
+        normal = [self.normalise(text.encode("utf-8", "replace")) for text in texts_]
+        for (data, sources), found in zip(normal, self.cutter.encode([data for data, _ in normal], num_threads=1), strict=True):
             ids = np.array(found, np.int64)
             widths = self.widths[ids]
-            if self.library.unk_id() in found:
+            if self.cutter.unk_id() in found:
                 # Unknown characters are as long as they are in the text.
-                pieces = self.library.encode(text, return_type="proto").pieces
-                widths = np.where(ids == self.library.unk_id(), [len(piece.piece.encode()) for piece in pieces], widths)
-            _, sources = self.normalise(text.encode("utf-8", "replace"))
+                pieces = self.cutter.encode(data, return_type="proto").pieces
+                widths = np.where(ids == self.cutter.unk_id(), [len(piece.piece.encode()) for piece in pieces], widths)
             results.append((ids, sources[np.concatenate(([0], np.cumsum(widths)))]))
         return results
 
@@ -131,9 +137,10 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """The texts that the ids stand for: ``doc_id``, ``ids`` and ``text``."""
+    """The texts that the ids stand for: ``doc_id``, ``ids``, ``offsets`` and ``text``."""
 
     def chunk(rows: dict[str, list]) -> dict[str, object]:
         return {**rows, "text": [encoder(model).library.decode(ids) for ids in rows["ids"]]}
 
-    return map_chunks(encoded.select("doc_id", "ids"), chunk, "doc_id long, ids array<int>, text string")
+    columns = "doc_id long, ids array<int>, offsets array<long>, text string"
+    return map_chunks(encoded.select("doc_id", "ids", "offsets"), chunk, columns)
