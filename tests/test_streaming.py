@@ -125,9 +125,36 @@ def test_incremental_gold_equals_full_rebuild(spark, sf001, scratch):
         part_rows = tables[name].where(F.pmod(F.xxhash64("id"), F.lit(3)) == part)
         part_rows.coalesce(1).write.mode("overwrite").parquet(os.path.join(dirs[name], f"p{part}"))
         streams = [stream_files(spark, dirs[n], schema=tables[n].schema) for n in ("users", "posts", "comments")]
-        state, q = gold.start_refresh(*streams, root, ck)
+        state, q = gold.start_refresh(*streams, root, ck, merge_every=3)
         q.awaitTermination()
+    silver = m.build_silver(users, posts, comments_t)
+    assert silver.exceptAll(state.silver()).count() == state.silver().exceptAll(silver).count() == 0
+    assert len(os.listdir(os.path.join(root, "pointers"))) == 2
     got = sorted(tuple(r) for r in state.gold().collect())
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g[:3] == e[:3] and abs(g[3] - e[3]) < 1e-9
+
+
+def test_refresh_writes_touched_authors_only_and_survives_a_replay(spark, scratch):
+    state = gold.IncrementalGold(spark, scratch, merge_every=2)
+    columns = [c.split()[0] for c in gold.CHANGE_SCHEMA.split(", ")]
+
+    def batch(*rows):
+        return spark.createDataFrame([tuple(row.get(c) for c in columns) for row in rows], gold.CHANGE_SCHEMA)
+
+    user = lambda i, name: {"entity": "users", "id": i, "name": name, "email": "e"}
+    post = lambda i, author, body: {"entity": "posts", "id": i, "userId": author, "title": "t", "body": body}
+    comment = lambda i, on: {"entity": "comments", "id": i, "postId": on}
+    state.apply(batch(user(1, "A"), user(2, "B"), user(3, "A"), post(10, 1, "a b"), post(20, 2, "a"), post(30, 3, "a b c d")), 0)
+    state.apply(batch(comment(1, 10), comment(2, 10), comment(3, None), comment(4, 99)), 1)
+    changed = state.tables.rows("silver").where("epoch = 1").select("userId").collect()
+    assert [r.userId for r in changed] == [1]
+    for _ in range(2):  # The second time is the replay after a stop; epochs 0 and 1 have been merged by then.
+        state.apply(batch(comment(5, 30), post(11, 1, "a b c")), 2)
+        assert sorted(map(tuple, state.gold().collect())) == [("A", 3, 3, 3.0), ("B", 1, 0, 1.0)]
+        ranks = {r.post_id: (r.user_post_rank, r.comment_count) for r in state.silver().collect()}
+        assert ranks == {10: (2, 2), 11: (1, 0), 20: (1, 0), 30: (1, 1)}
+    state.apply(batch(), 3)
+    state.apply(batch(user(2, "C")), 4)
+    assert sorted(map(tuple, state.gold().collect())) == [("A", 3, 3, 3.0), ("B", 1, 0, 1.0), ("C", 1, 0, 1.0)]

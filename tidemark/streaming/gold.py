@@ -3,68 +3,65 @@
 Bronze users, posts and comments arrive as three streams in any interleaving.
 Each micro-batch:
 
-1. appends its rows to slim Bronze copies: users and posts (without body text,
-   with word counts) partitioned by the author's hash bucket, a post -> author
-   bucket index and per-post comment count partials, both partitioned by the
-   post's hash bucket;
-2. finds the author buckets the batch can change: new users, authors of new
-   posts, and authors of posts that received new comments (looked up in the
-   post buckets those comments name);
-3. recomputes Silver (join, counts, rank, filter) for those author buckets only,
-   runs both gates on it, and replaces just those Silver partitions, together
-   with their per-author-name contributions to Gold (posts, comments, words),
-   one small row per author bucket and name;
-4. rebuilds Gold for the name buckets those contributions touch.
-
-Bronze, Silver and contribution reads are pruned to the partitions a
-micro-batch touches; contributions are filtered by name bucket, which their
-row-group statistics make cheap because each file is sorted by it. Rows are only ever
-added, so no Silver, contribution or Gold partition has to shrink to empty.
-Every write replaces the partitions of its own epoch or bucket, so a
-micro-batch replayed after a restart rewrites the same data and nothing is
-counted twice. The bucket lists collected to the driver are bounded by the
-bucket count.
+1. adds its users, its posts (without body text, with word counts) and its
+   comment counts per post to slim Bronze copies;
+2. finds the authors it can change: new users, authors of new posts, and
+   authors of posts that received comments;
+3. recomputes Silver (join, counts, rank, filter) for those authors only, runs
+   both gates on it, and adds the result as their newest rows, together with
+   what each of them contributes to Gold;
+4. recomputes Gold for the names of those authors.
+
+An author's newest Silver rows replace all earlier ones, and a name's newest
+Gold row likewise. Bronze rows are only ever added, so none of them has to
+vanish. A micro-batch replayed after a restart replaces its own rows, so
+nothing is counted twice. Every few micro-batches the tables are merged, which
+drops replaced rows and small files.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import medallion as m
-from tidemark.sources.sinks import read_written, write_parquet
-from tidemark.streaming.common import start
-
-BUCKETS = 16
-EPOCH = "epoch"
+from tidemark.session import checkpointed
+from tidemark.sources.change_tables import EPOCH, ChangeTable, ChangeTables, newest
+from tidemark.streaming.common import latest_per_key, start
 
 CHANGE_SCHEMA = (
     "entity string, id bigint, userId bigint, postId bigint, title string, body string, "
     "name string, email string, company_name string"
 )
-USERS_SCHEMA = "id bigint, name string, email string, company_name string, user_bucket int, epoch bigint"
-POSTS_SCHEMA = (
-    "id bigint, userId bigint, title string, title_word_count bigint, body_word_count bigint, keep boolean, "
-    "post_bucket int, user_bucket int, epoch bigint"
-)
-OWNERS_SCHEMA = "id bigint, user_bucket int, post_bucket int, epoch bigint"
-PARTIALS_SCHEMA = "postId bigint, comment_count bigint, post_bucket int, epoch bigint"
 SILVER_SCHEMA = (
-    "post_id bigint, user_name string, user_email string, company_name string, title string, "
-    "title_word_count bigint, body_word_count bigint, comment_count bigint, user_post_rank bigint, user_bucket int"
+    "userId bigint, post_id bigint, user_name string, user_email string, company_name string, title string, "
+    "title_word_count bigint, body_word_count bigint, comment_count bigint, user_post_rank bigint"
 )
-CONTRIBUTIONS_SCHEMA = (
-    "user_name string, posts bigint, comments bigint, words bigint, name_bucket int, user_bucket int"
-)
-GOLD_SCHEMA = "user_name string, total_posts bigint, total_comments_received bigint, avg_body_length double, name_bucket int"
 
 
-def bucket(c, buckets: int = BUCKETS) -> F.Column:
-    """Hash bucket of a key; raise ``BUCKETS`` for larger tables (more, smaller partitions)."""
-    return F.pmod(F.xxhash64(F.col(c) if isinstance(c, str) else c), F.lit(buckets)).cast("int")
+def _counts(partials: DataFrame) -> DataFrame:
+    """Comments per post from those of each micro-batch."""
+    return partials.groupBy("postId").agg(F.sum("comment_count").cast("bigint").alias("comment_count"), F.max(EPOCH).alias(EPOCH))
+
+
+TABLES = [
+    ChangeTable("users", "id bigint, name string, email string, company_name string", "id"),
+    ChangeTable(
+        "posts", "id bigint, userId bigint, title string, title_word_count bigint, body_word_count bigint, keep boolean", "userId"
+    ),
+    ChangeTable("post_authors", "id bigint, userId bigint", "id", source="posts"),
+    ChangeTable("comment_counts", "postId bigint, comment_count bigint", "postId", merge=_counts),
+    ChangeTable("silver", SILVER_SCHEMA, "userId", merge=lambda rows: newest(rows, "userId")),
+    ChangeTable(
+        "contributions", "userId bigint, user_name string, posts bigint, comments bigint, words bigint", "user_name",
+        merge=lambda rows: newest(rows, "userId", "user_name"),
+    ),
+    ChangeTable(
+        "gold", "user_name string, total_posts bigint, total_comments_received bigint, avg_body_length double", "user_name",
+        merge=lambda rows: newest(rows, "user_name"),
+    ),
+]
 
 
 def changes(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -80,123 +77,72 @@ def changes(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFram
     return tagged(users, "users").unionByName(tagged(posts, "posts")).unionByName(tagged(comments, "comments")).select(*cols)
 
 
-def _buckets(df: DataFrame, column: str) -> list[int]:
-    """Distinct bucket numbers of ``df`` (at most ``BUCKETS`` values)."""
-    return sorted(r[0] for r in df.select(column).distinct().collect())
-
-
 class IncrementalGold:
     """Silver and Gold kept current under ``root`` from a stream of Bronze changes."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        return read_written(self.spark, self.path(name), schema)
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = 20):
+        self.tables = ChangeTables(spark, root, TABLES, merge_every)
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
+        self.tables.merge_before(epoch_id)
         batch.persist()
         try:
             self._append_bronze(batch, epoch_id)
-            user_buckets = self._affected_user_buckets(batch)
+            authors = self._touched_authors(batch)
         finally:
             batch.unpersist()
-        if user_buckets:
-            name_buckets = self._refresh_silver(user_buckets)
-            if name_buckets:
-                self._refresh_gold(name_buckets)
+        names = self._refresh_silver(authors, epoch_id)
+        self._refresh_gold(names, epoch_id)
 
     def _append_bronze(self, batch: DataFrame, epoch_id: int) -> None:
-        epoch = F.lit(epoch_id).cast("bigint").alias(EPOCH)
-        users = batch.where(F.col("entity") == "users").select(
-            "id", "name", "email", "company_name", bucket("id").alias("user_bucket"), epoch)
-        write_parquet(users, self.path("users"), partition_by=("user_bucket", EPOCH))
-        posts = m.slim_posts(batch.where((F.col("entity") == "posts") & F.col("userId").isNotNull()))
-        posts = posts.select("id", "userId", "title", "title_word_count", "body_word_count", "keep",
-                             bucket("id").alias("post_bucket"), bucket("userId").alias("user_bucket"), epoch)
-        write_parquet(posts, self.path("posts"), partition_by=("user_bucket", EPOCH))
-        owners = batch.where((F.col("entity") == "posts") & F.col("userId").isNotNull()).select(
-            "id", bucket("userId").alias("user_bucket"), bucket("id").alias("post_bucket"), epoch)
-        write_parquet(owners, self.path("post_owners"), partition_by=("post_bucket", EPOCH))
-        partials = m.counts_per_post(batch.where(F.col("entity") == "comments")).select(
-            "postId", "comment_count", bucket("postId").alias("post_bucket"), epoch)
-        write_parquet(partials, self.path("comment_counts"), partition_by=("post_bucket", EPOCH))
-
-    def _affected_user_buckets(self, batch: DataFrame) -> list[int]:
-        from_users = batch.where(F.col("entity") == "users").select(bucket("id").alias("b"))
-        from_posts = batch.where((F.col("entity") == "posts") & F.col("userId").isNotNull()).select(
-            bucket("userId").alias("b"))
-        commented = batch.where((F.col("entity") == "comments") & F.col("postId").isNotNull()).select(
-            "postId", bucket("postId").alias("post_bucket")).distinct().persist()
-        try:
-            post_buckets = _buckets(commented, "post_bucket")
-            owners = self.read("post_owners", OWNERS_SCHEMA).where(F.col("post_bucket").isin(post_buckets))
-            from_comments = owners.join(commented, owners["id"] == commented["postId"], "left_semi").select(
-                F.col("user_bucket").alias("b"))
-            found = from_users.unionByName(from_posts).unionByName(from_comments)
-            return _buckets(found, "b")
-        finally:
-            commented.unpersist()
-
-    def _refresh_silver(self, user_buckets: list[int]) -> list[int]:
-        """Recompute Silver and Gold contributions of ``user_buckets``; return touched name buckets."""
-        in_buckets = F.col("user_bucket").isin(user_buckets)
-        users = self.read("users", USERS_SCHEMA).where(in_buckets)
-        posts = self.read("posts", POSTS_SCHEMA).where(in_buckets).persist()
-        try:
-            post_buckets = _buckets(posts, "post_bucket")
-            partials = self.read("comment_counts", PARTIALS_SCHEMA).where(F.col("post_bucket").isin(post_buckets))
-            partials = partials.join(posts.select("id"), partials["postId"] == F.col("id"), "left_semi")
-            counts = partials.groupBy("postId").agg(F.sum("comment_count").cast("bigint").alias("comment_count"))
-            ranked = m.join_and_rank(posts.drop("user_bucket", "post_bucket", EPOCH),
-                                     m.authors(users.drop("user_bucket", EPOCH)), counts)
-            silver = m.silver_projection(ranked.withColumn("user_bucket", bucket("userId")), extra_keys=["user_bucket"])
-            silver = silver.persist()
-        finally:
-            posts.unpersist()
-        try:
-            m.check_gates(silver)
-            write_parquet(silver, self.path("silver"), partition_by=("user_bucket",))
-            contributions = silver.groupBy("user_bucket", "user_name").agg(
-                F.count(F.lit(1)).alias("posts"),
-                F.sum("comment_count").cast("bigint").alias("comments"),
-                F.sum("body_word_count").cast("bigint").alias("words"),
-            ).withColumn("name_bucket", bucket("user_name")).persist()
-        finally:
-            silver.unpersist()
-        try:
-            # Sorted by name bucket inside each author-bucket partition, so the Gold
-            # refresh's name-bucket filter skips row groups through their statistics.
-            write_parquet(contributions, self.path("contributions"), partition_by=("user_bucket",),
-                          sort_by=("name_bucket",))
-            return _buckets(contributions, "name_bucket")
-        finally:
-            contributions.unpersist()
-
-    def _refresh_gold(self, name_buckets: list[int]) -> None:
-        parts = self.read("contributions", CONTRIBUTIONS_SCHEMA).where(F.col("name_bucket").isin(name_buckets))
-        gold = parts.groupBy("name_bucket", "user_name").agg(
+        self.tables.append("users", batch.where("entity = 'users'"), epoch_id)
+        self.tables.append("posts", m.slim_posts(batch.where("entity = 'posts' and userId is not null")), epoch_id)
+        self.tables.append("comment_counts", m.counts_per_post(batch.where("entity = 'comments'")), epoch_id)
+
+    def _touched_authors(self, batch: DataFrame) -> DataFrame:
+        """The ids of all authors whose Silver rows the micro-batch can change."""
+        commented = batch.where("entity = 'comments' and postId is not null").select(F.col("postId").alias("id")).distinct()
+        found = batch.where("entity = 'users'").select(F.col("id").alias("userId"))
+        found = found.unionByName(batch.where("entity = 'posts'").select("userId"))
+        found = found.unionByName(self.tables.rows("post_authors", commented).select("userId"))
+        return checkpointed(found.where("userId is not null").distinct())
+
+    def _refresh_silver(self, authors: DataFrame, epoch_id: int) -> DataFrame:
+        """Recompute Silver and the contributions to Gold of ``authors``; return their names."""
+        users = self.tables.rows("users", authors.withColumnRenamed("userId", "id"))
+        posts = checkpointed(self.tables.rows("posts", authors).drop(EPOCH))
+        counts = _counts(self.tables.rows("comment_counts", posts.select(F.col("id").alias("postId")).distinct())).drop(EPOCH)
+        ranked = m.join_and_rank(posts, m.authors(users), counts)
+        silver = checkpointed(m.silver_projection(ranked, extra_keys=["userId"]))
+        m.check_gates(silver)
+        self.tables.append("silver", silver, epoch_id)
+        contributions = checkpointed(silver.groupBy("userId", "user_name").agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.sum("comment_count").cast("bigint").alias("comments"),
+            F.sum("body_word_count").cast("bigint").alias("words"),
+        ))
+        self.tables.append("contributions", contributions, epoch_id)
+        return contributions.select("user_name").distinct()
+
+    def _refresh_gold(self, names: DataFrame, epoch_id: int) -> None:
+        parts = latest_per_key(self.tables.rows("contributions", names), ["userId", "user_name"])
+        gold = parts.groupBy("user_name").agg(
             F.sum("posts").cast("bigint").alias("total_posts"),
             F.sum("comments").cast("bigint").alias("total_comments_received"),
             (F.sum("words") / F.sum("posts")).alias("avg_body_length"),
         )
-        write_parquet(gold, self.path("gold"), partition_by=("name_bucket",))
+        self.tables.append("gold", gold, epoch_id)
 
     def silver(self) -> DataFrame:
-        return self.read("silver", SILVER_SCHEMA).drop("user_bucket")
+        return newest(self.tables.rows("silver"), "userId").drop("userId", EPOCH)
 
     def gold(self) -> DataFrame:
-        return self.read("gold", GOLD_SCHEMA).select(
-            "user_name", "total_posts", "total_comments_received", "avg_body_length")
+        return latest_per_key(self.tables.rows("gold"), ["user_name"])
 
 
 def start_refresh(users: DataFrame, posts: DataFrame, comments: DataFrame, root: str, checkpoint: str,
-                  **trigger) -> tuple[IncrementalGold, StreamingQuery]:
+                  merge_every: int = 20, **trigger) -> tuple[IncrementalGold, StreamingQuery]:
     """Start keeping Silver and Gold under ``root`` current from three Bronze streams."""
-    state = IncrementalGold(users.sparkSession, root)
+    state = IncrementalGold(users.sparkSession, root, merge_every)
     query = start(changes(users, posts, comments), state.apply, checkpoint, **trigger)
     return state, query
