@@ -65,6 +65,9 @@ def test_digests_of_a_table(spark, odd_docs, tmp_path):
         ids = [*library.encode(texts[row.doc_id]), library.eos_id()]
         assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(" ".join(map(str, ids))))
         assert (row.decoded_sha256, row.n_bytes) == (digest(library.decode(ids)), len(texts[row.doc_id].encode()))
+    encoded = pieces.encode_documents(odd_docs, jobs.tokenizer_model())
+    decoded = {r.doc_id: r.text for r in pieces.decode_documents(encoded, jobs.tokenizer_model()).collect()}
+    assert decoded == {i: library.decode(library.encode(text)) for i, text in texts.items()}
     assert pieces.encode_documents(odd_docs.limit(0), jobs.tokenizer_model()).count() == 0
 
 

@@ -61,17 +61,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests tell whether anything changed between runs.
 
-    ``n_bytes`` is how much of the text the pieces cover, ``offsets_sha256`` the digest of where each one starts.
+    ``n_bytes`` is how much of the text the pieces cover, ``offsets_hash`` a hash of where each one starts.
     """
-    model = tokenizer_model()
-    encoded = pieces.encode_documents(_read(spark, data_dir, "documents"), model)
-    return pieces.decode_documents(encoded, model).select(
+    encoded = pieces.encode_documents(_read(spark, data_dir, "documents"), tokenizer_model(), decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.element_at("offsets", -1).alias("n_bytes"),
-        F.sha2(F.array_join(F.col("offsets").cast("array<string>"), " "), 256).alias("offsets_sha256"),
+        F.xxhash64("offsets").alias("offsets_hash"),
     )
 
 

@@ -116,11 +116,12 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Every document as pieces: ``doc_id``, ``ids`` (with the end id last) and ``offsets``.
 
     ``model`` is the content of a SentencePiece model file. Piece i covers the text's UTF-8 bytes from
     ``offsets[i]`` up to ``offsets[i + 1]``; the end id covers none. A null text is an empty one.
+    With ``decode``, the text that the ids stand for follows as ``decoded``, to check that nothing is lost.
     """
 
     def chunk(rows: dict[str, list]) -> dict[str, object]:
@@ -131,16 +132,17 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
             "doc_id": rows["doc_id"],
             "ids": [np.append(ids, end).astype(np.int32) for ids, _ in found],
             "offsets": [np.append(at, at[-1]) for _, at in found],
+            "decoded": [own.library.decode([*ids.tolist(), end]) for ids, _ in found] if decode else None,
         }
 
-    return map_chunks(texts(docs, id_col, text_col), chunk, "doc_id long, ids array<int>, offsets array<long>")
+    schema = "doc_id long, ids array<int>, offsets array<long>" + ", decoded string" * decode
+    return map_chunks(texts(docs, id_col, text_col), chunk, schema)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
-    """The texts that the ids stand for: ``doc_id``, ``ids``, ``offsets`` and ``text``."""
+    """The texts that the ids stand for: ``doc_id``, ``ids`` and ``text``."""
 
     def chunk(rows: dict[str, list]) -> dict[str, object]:
         return {**rows, "text": [encoder(model).library.decode(ids) for ids in rows["ids"]]}
 
-    columns = "doc_id long, ids array<int>, offsets array<long>, text string"
-    return map_chunks(encoded.select("doc_id", "ids", "offsets"), chunk, columns)
+    return map_chunks(encoded.select("doc_id", "ids"), chunk, "doc_id long, ids array<int>, text string")
