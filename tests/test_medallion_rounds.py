@@ -1,6 +1,8 @@
 """The per-round medallion job against a plain-Python rebuild of each fetch round."""
 
 import collections
+import datetime
+import glob
 import json
 import os
 
@@ -9,6 +11,7 @@ import pytest
 
 from tidemark.plans import ingest, medallion_runs
 from tidemark.sources.published import current_version, read_published
+from tidemark.sources.sinks import NEW_PARTS, replace_keys, write_parquet
 
 
 def _ok(row):
@@ -109,3 +112,39 @@ def test_rounds_are_published_in_pairs(spark, data_root, scratch, monkeypatch):
     assert current_version(scratch) == before and silver.count() == sum(row.silver_rows for row in found)
     assert gold.count() == sum(row.gold_rows for row in found)
     assert medallion_runs.publish_rounds(log.where("batch_id = 1"), scratch).count() <= 1 and current_version(scratch) != before
+
+
+def test_many_rounds_share_few_folders(spark, scratch):
+    # Made up for the test: 100 small rounds, of which every tenth fails.
+    payloads = {
+        "users": [{"id": 1, "name": "Ann", "email": "a@example.com"}],
+        "posts": [{"id": 1, "userId": 1, "title": "t", "body": "b c"}],
+        "comments": [{"id": 1, "postId": 1}, {"id": 2, "postId": 1}],
+    }
+    at = datetime.datetime(2025, 1, 1)
+    log = spark.createDataFrame(
+        [(n, e, e, 1, at, 500 if n % 10 == 0 and e == "posts" else 200, None, json.dumps(p)) for n in range(100) for e, p in payloads.items()],
+        "batch_id long, entity string, url string, attempt int, requested_at timestamp, http_status int, error string, payload string",
+    )
+    report = {row.batch_id: tuple(row)[1:9] for row in medallion_runs.run_rounds(log, scratch).select(*medallion_runs.REPORT_COLUMNS).collect()}
+    failed, published = ("fetch_failed", "posts", 0, 0, 0, 0, 0, 0), ("published", None, 1, 1, 2, 0, 1, 1)
+    assert report == {n: published if n % 10 else failed for n in range(100)}
+    for table in ("bronze/users", "bronze/posts", "bronze/comments", "bronze/landed_rounds", "silver", "gold"):
+        assert 0 < len(glob.glob(f"{scratch}/{table}/*/*.parquet")) <= NEW_PARTS
+
+
+def test_only_the_given_keys_are_replaced(spark, scratch):
+    path, found = f"{scratch}/table", lambda: sorted(tuple(row) for row in spark.read.parquet(path).select("k", "v").collect())
+    rows = lambda keys, v: spark.createDataFrame([(k, v) for k in keys], "k long, v string")
+    replace_keys(rows([*range(100), 7], "old"), path, "k")
+    replace_keys(rows([200, 201], "old"), path, "k")
+    replace_keys(rows([7, 8, 201, 300, 300], "new"), path, "k")
+    kept = [(k, "old") for k in range(100) if k not in (7, 8)] + [(200, "old")]
+    assert found() == sorted(kept + [(k, "new") for k in (7, 8, 201, 300, 300)])
+
+
+def test_a_table_with_a_folder_for_each_key_keeps_its_layout(spark, scratch):
+    path, rows = f"{scratch}/table", lambda values: spark.createDataFrame(values, "k long, v string")
+    write_parquet(rows([(1, "old"), (2, "old")]), path, partition_by=("k",))
+    replace_keys(rows([(2, "new"), (3, "new")]), path, "k")
+    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, "old"), (2, "new"), (3, "new")]

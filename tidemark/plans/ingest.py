@@ -18,7 +18,7 @@ from tidemark.operators import medallion as m
 from tidemark.session import work_dir
 from tidemark.sources import api
 from tidemark.sources.json_text import record_leaves
-from tidemark.sources.sinks import read_written, write_parquet
+from tidemark.sources.sinks import read_written, replace_keys, write_parquet
 from tidemark.sources.tables import API_RESPONSES, read_table
 
 ROUND = "batch_id"
@@ -110,9 +110,8 @@ def bronze_tables(payloads: DataFrame) -> dict[str, DataFrame]:
 def land_bronze(log: DataFrame, bronze_dir: str) -> dict[str, str]:
     """Land every complete round as Bronze ``users``, ``posts`` and ``comments``.
 
-    A round is landed only when all three of its requests succeeded; each
-    table is partitioned by round, and rerunning replaces only the rounds
-    present. ``landed_rounds`` records the number of elements of each payload.
+    A round is landed only when all three of its requests succeeded, and
+    rerunning replaces only the rounds present. ``landed_rounds`` records the number of elements of each payload.
     Returns the table paths.
     """
     payloads = complete_round_payloads(log).persist()
@@ -120,10 +119,10 @@ def land_bronze(log: DataFrame, bronze_dir: str) -> dict[str, str]:
         paths = {}
         for entity, table in bronze_tables(payloads).items():
             paths[entity] = os.path.join(bronze_dir, entity)
-            write_parquet(table, paths[entity], partition_by=(ROUND,))
+            replace_keys(table, paths[entity], ROUND)
         elements = F.coalesce(F.json_array_length("payload"), F.lit(0)).cast("bigint").alias("rows_written")
         landed = payloads.select(ROUND, "entity", elements)
-        write_parquet(landed, os.path.join(bronze_dir, "landed_rounds"), partition_by=(ROUND,))
+        replace_keys(landed, os.path.join(bronze_dir, "landed_rounds"), ROUND)
         return paths
     finally:
         payloads.unpersist()
@@ -165,8 +164,8 @@ def build_rounds(
     """Silver and Gold per round from landed Bronze; rounds failing a gate publish neither.
 
     Gates are computed for all rounds in one aggregate; failing rounds are
-    removed with an anti join before Silver and Gold are written (partitioned
-    by round, so earlier outputs of other rounds stay intact). ``rounds`` limits
+    removed with an anti join before Silver and Gold are written (replacing
+    only these rounds, so earlier outputs of other rounds stay intact). ``rounds`` limits
     the work to those just landed. With ``gates_path``, each round's number of Silver rows with a null that the gate
     forbids is written there. Returns the Gold table.
     """
@@ -183,11 +182,11 @@ def build_rounds(
             nulls = F.count_if(F.exists(F.array(*(F.col(c).isNull() for c in m.REQUIRED_COLUMNS)), lambda x: x))
             write_parquet(silver.groupBy(ROUND).agg(nulls.alias("gate_null_rows")), gates_path)
         passed = silver.join(failing, ROUND, "left_anti")
-        write_parquet(passed, silver_path, partition_by=(ROUND,))
+        replace_keys(passed, silver_path, ROUND)
     finally:
         silver.unpersist()
     gold = m.gold_summary(read_written(spark, silver_path, silver.schema).where(chosen), extra_keys=[ROUND])
-    write_parquet(gold, gold_path, partition_by=(ROUND,))
+    replace_keys(gold, gold_path, ROUND)
     return read_written(spark, gold_path, gold.schema)
 
 

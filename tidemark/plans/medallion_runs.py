@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.ingest import LANDED_SCHEMA, ROUND, build_rounds, land_bronze, responses
-from tidemark.session import work_dir
+from tidemark.session import checkpointed, work_dir
 from tidemark.sources import api
 from tidemark.sources.published import new_version, read_published, switch_to
 from tidemark.sources.sinks import read_written, write_parquet
@@ -20,10 +20,10 @@ FETCH_FAILED, GATE_FAILED, PUBLISHED = "fetch_failed", "gate_failed", "published
 REPORT_COLUMNS = [ROUND, "outcome", "failed_entity", *api.ENTITIES, "gate_null_rows", "silver_rows", "gold_rows"]
 
 
-def failed_requests(log: DataFrame) -> DataFrame:
-    """Requests without a succeeding attempt: round, entity, ``url``, last ``http_status`` and last ``error``."""
+def failed_requests(attempts: DataFrame) -> DataFrame:
+    """Requests whose ``attempts`` are all not ``ok``: round, entity, ``url``, last ``http_status`` and last ``error``."""
     last = F.max_by(F.struct("url", "http_status", "error"), "attempt")
-    requests = api.with_outcome(log).groupBy(ROUND, "entity").agg(F.max("ok").alias("ok"), last.alias("last"))
+    requests = attempts.groupBy(ROUND, "entity").agg(F.max("ok").alias("ok"), last.alias("last"))
     return requests.where("not ok").select(ROUND, "entity", "last.*")
 
 
@@ -34,13 +34,15 @@ def run_rounds(log: DataFrame, out_dir: str) -> DataFrame:
     itself. ``failed_entity`` is the first request that failed, in the order in which they are sent.
     """
     spark, path = log.sparkSession, lambda name: os.path.join(out_dir, name)
-    write_parquet(failed_requests(log), path("failed_requests"))
+    # Without the payloads, so that those are parsed once for all that needs only the outcome.
+    attempts = checkpointed(api.with_outcome(log).drop("payload"))
+    write_parquet(failed_requests(attempts), path("failed_requests"))
     bronze = land_bronze(log, path("bronze"))
     gold = build_rounds(spark, bronze, path("silver"), path("gold"), gates_path=path("gates"))
     silver = read_written(spark, path("silver"), f"{ROUND} bigint")
     landed = read_written(spark, os.path.join(path("bronze"), "landed_rounds"), LANDED_SCHEMA)
 
-    fetched = api.with_outcome(log).groupBy(ROUND).agg(
+    fetched = attempts.groupBy(ROUND).agg(
         F.max("requested_at").alias("run_at"), *(F.max(F.col("ok") & (F.col("entity") == entity)).alias(f"{entity}_ok") for entity in api.ENTITIES)
     )
     first_failed = F.coalesce(*(F.when(~F.col(f"{entity}_ok"), F.lit(entity)) for entity in api.ENTITIES))
