@@ -100,3 +100,8 @@ def test_no_inferred_size_filter_reaches_the_scan(spark, sf001, query):
         query(spark, sf001).explain()
     scans = [line for line in buffer.getvalue().splitlines() if "FileScan" in line]
     assert scans and all("DataFilters: [" in line and "size(" not in line for line in scans)
+
+
+def test_complete_rounds_parse_each_payload_once(spark, sf001):
+    text = plan_text(ingest.complete_round_payloads(ingest.responses(spark, sf001)))
+    assert len(_read_schemas(text)) == 1

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import iso_utc_text
@@ -81,16 +81,11 @@ def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_round_payloads(log: DataFrame) -> DataFrame:
     """Succeeding payloads of rounds whose three requests all succeeded, with the entity stamp."""
-    payloads = api.succeeded_payloads(log)
-    complete = (
-        payloads.groupBy(ROUND)
-        .agg(F.count_distinct("entity").alias("_entities"))
-        .where(F.col("_entities") == len(api.ENTITIES))
-        .select(ROUND)
-    )
-    return payloads.join(complete, ROUND, "left_semi").withColumn(
-        "ingested_at", iso_utc_text(F.col("requested_at"))
-    )
+    payloads = api.succeeded_payloads(log).where(F.col(ROUND).isNotNull())
+    # A window, not a join with the complete rounds, which would parse every payload again.
+    entities = F.size(F.collect_set("entity").over(Window.partitionBy(ROUND)))
+    complete = payloads.withColumn("_entities", entities).where(F.col("_entities") == len(api.ENTITIES)).drop("_entities")
+    return complete.withColumn("ingested_at", iso_utc_text(F.col("requested_at")))
 
 
 def bronze_tables(payloads: DataFrame) -> dict[str, DataFrame]:
