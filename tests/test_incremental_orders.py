@@ -59,3 +59,16 @@ def test_a_run_reads_only_the_time_its_files_landed_in(spark, scratch, monkeypat
     pushed = next(line for line in plan_text(read[-1]).splitlines() if line.startswith("PushedFilters"))
     assert "GreaterThanOrEqual(landed_at" in pushed and "LessThanOrEqual(landed_at" in pushed
     assert sorted((r.source_file, r.line_no) for r in job.clean_rows().collect()) == [("f0", 1), ("f1", 1), ("f1", 2), ("f3", 1)]
+
+
+def test_runs_over_one_table_list_its_files_once(spark, scratch, monkeypatch):
+    columns = "source_file string, line_no long, landed_at string, order_id string, customer_name string, amount string, order_date string, status string, note string"
+    # Made up: besides the three files, one that landed at no known time, and a record that is there twice.
+    rows = [*ROWS, ("f0", 1, None, "4", *ROWS[0][4:]), ROWS[2]]
+    records = spark.createDataFrame(rows, columns).withColumn("landed_at", orders_jobs.F.to_timestamp("landed_at"))
+    records.write.parquet(f"{scratch}/order_records.parquet")
+    listed, listing = [], orders_jobs.IncrementalOrders.landed_files
+    monkeypatch.setattr(orders_jobs.IncrementalOrders, "landed_files", staticmethod(lambda table: listed.append(listing(table)) or listed[-1]))
+    found = orders_jobs.orders_incremental_job(spark, scratch, runs=4, stop_first_run=True)
+    assert sorted((r.source_file, r.line_no, r.order_id) for r in found.collect()) == [("f0", 1, "4"), ("f1", 1, "1"), ("f3", 1, "3"), ("f3", 1, "3")]
+    assert len(listed) == 1 and not listed[0].storageLevel.useMemory

@@ -90,9 +90,14 @@ class IncrementalOrders:
         """``(source_file, landed_at, run)`` of every committed file."""
         return self._read("commits")
 
-    def pending_files(self, records: DataFrame) -> DataFrame:
-        """``(source_file, landed_at, last_landed_at)`` of every file not yet committed."""
-        files = records.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("last_landed_at"))
+    @staticmethod
+    def landed_files(records: DataFrame) -> DataFrame:
+        """``(source_file, landed_at, last_landed_at)`` of every file, from one pass over the whole table."""
+        return records.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("last_landed_at"))
+
+    def pending_files(self, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
+        """The :meth:`landed_files` of ``records`` not yet committed; ``files`` has them if the caller listed them before."""
+        files = self.landed_files(records) if files is None else files
         return files.join(self.committed().select("source_file"), "source_file", "left_anti")
 
     @staticmethod
@@ -101,9 +106,13 @@ class IncrementalOrders:
         known = F.col("landed_at").between(*(F.timestamp_micros(F.lit(at).cast("long")) for at in (start, end)))
         return records.where(F.col("landed_at").isNull() | known)
 
-    def run(self, records: DataFrame, max_files: int | None = None, stop_before_commit: bool = False) -> int:
-        """Process up to ``max_files`` uncommitted files (oldest landing first); return files committed."""
-        pending = self.pending_files(records)
+    def run(self, records: DataFrame, max_files: int | None = None, stop_before_commit: bool = False,
+            files: DataFrame | None = None) -> int:
+        """Process up to ``max_files`` uncommitted files (oldest landing first); return files committed.
+
+        Several runs over the same ``records`` can share one persisted list of its :meth:`landed_files`.
+        """
+        pending = self.pending_files(records, files)
         if max_files is not None:
             pending = pending.orderBy("landed_at", "source_file").limit(max_files)
         batch = pending.persist()
@@ -219,10 +228,13 @@ def orders_incremental_job(spark: SparkSession, data_dir: str, runs: int = 2, st
     """
     records = order_records(spark, data_dir)
     job = IncrementalOrders(spark, work_dir(spark, "orders_incremental_job"))
-    files = records.select("source_file").distinct().count()
-    per_run = max(1, -(-files // runs))
-    if stop_first_run:
-        job.run(records, max_files=per_run, stop_before_commit=True)
-    while job.run(records, max_files=per_run):
-        pass
+    files = job.landed_files(records).persist()
+    try:
+        per_run = max(1, -(-files.count() // runs))
+        if stop_first_run:
+            job.run(records, max_files=per_run, stop_before_commit=True, files=files)
+        while job.run(records, max_files=per_run, files=files):
+            pass
+    finally:
+        files.unpersist()
     return job.clean_rows().select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
