@@ -1,5 +1,6 @@
 """Monthly activity and compaction of Bronze rows, by hand-worked rows."""
 
+from tests.test_plans import _exchanges, plan_text
 from tidemark.plans import bronze_history
 
 POSTS = "id bigint, userId bigint, title string, body string, ingested_at string"
@@ -26,3 +27,18 @@ def test_latest_rows_compare_instants(spark):
     kept = bronze_history.latest_rows(table)
     assert sorted((row.id, row.title) for row in kept.collect()) == [(1, "b"), (1, "c"), (2, "d")]
     assert bronze_history.latest_rows(kept).exceptAll(kept).isEmpty() and kept.count() == 3
+
+
+def test_latest_rows_shuffle_whole_rows_once(spark, scratch):
+    # Made up: an unreadable time, null texts, and a row that comes twice.
+    late = "2026-01-01T03:00:00+00:00"
+    rows = [(1, 1, None, None, late), (1, 1, None, None, late), (2, None, "a", "", "unknown"), (3, 1, "", "x", late), (3, 1, "", "x", "unknown")]
+    spark.createDataFrame(rows, POSTS).write.parquet(f"{scratch}/posts")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = bronze_history.latest_rows(spark.read.parquet(f"{scratch}/posts"))
+        assert sum("body#" in columns for columns, _ in _exchanges(plan_text(kept))) == 1
+        assert sorted(map(tuple, kept.collect())) == [(1, 1, None, None, late), (3, 1, "", "x", late)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

Latest Bronze rows: shuffle whole rows once, not twice (silver_rebuild_diff)

Symptom: Comparing Silver with a rebuild shuffled 286 MB for Bronze tables of 0.05 GB.
Evidence: To find the latest rows of each id, whole posts, users and comments were shuffled for the join with the latest times, and again by all columns to drop repeats; the second shuffle moved about 97 MB.
Fix: Repeats are dropped where the join has left the rows, by id and time. The join hashes its narrow side, which spares a sort of whole rows and keeps memory down.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 671 -> 586 s, shuffle 2.87 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 226 -> 189 MB; at 6 GB of input CPU 2224 -> 1774 s, shuffle 17.96 -> 11.85 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 619 -> 529 s, shuffle 2.82 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 226 -> 189 MB.

@@ -48,11 +48,13 @@ def author_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_rows(table: DataFrame) -> DataFrame:
     """The rows of each id with its latest ``ingested_at``; equal rows once, different ones all.
 
-    Times are compared as instants, whatever offset they are written with.
+    Times are compared as instants, whatever offset they are written with. Equal rows are found while the rows lie by
+    id and instant, where the join has put them, so whole rows are shuffled only once.
     """
     timed = table.withColumn("_at", parse_iso_instant(F.col("ingested_at")))
     latest = timed.groupBy("id").agg(F.max("_at").alias("_at"))
-    return timed.join(latest, ["id", "_at"], "left_semi").select(*table.columns).distinct()
+    # Hashing the narrow side spares a sort of whole rows, whose memory the search for equal rows needs in the same task.
+    return timed.join(latest.hint("shuffle_hash"), ["id", "_at"], "left_semi").distinct().select(*table.columns)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
