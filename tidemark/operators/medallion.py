Silver: join authors last, so their columns are shuffled once (silver_rebuild_diff)

Symptom: Comparing Silver with a rebuild still shuffled 189 MB for Bronze tables of 0.05 GB.
Evidence: Posts were joined to their authors first, so the shuffles for comment counts and ranks carried each author's name, email and company with every post.
Fix: Posts are joined to comment counts and ranks while they are narrow, and to authors last. Every query that builds Silver uses this order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 671 -> 586 s, shuffle 2.87 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 226 -> 189 MB; at 6 GB of input CPU 2224 -> 1774 s, shuffle 17.96 -> 11.85 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 619 -> 529 s, shuffle 2.82 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 226 -> 189 MB.

@@ -159,26 +159,26 @@ def counts_per_post(comments: DataFrame, extra_keys=()) -> DataFrame:
 
 
 def join_and_rank(posts: DataFrame, author_rows: DataFrame, counts: DataFrame, extra_keys=()) -> DataFrame:
-    """Join slim posts to authors (inner) and counts (left, 0 when none), then rank per author.
+    """Join slim posts to counts (left, 0 when none) and to their rank per author, then to authors (inner).
 
     Ranks come from the posts themselves: a post whose author is missing is
-    dropped by the join anyway, so the ranking needs no join with users.
+    dropped by the join anyway, so the ranking needs no join with users. Authors
+    come last: their columns would make each row longer in the other joins' shuffles.
     """
     keys = list(extra_keys)
     author_rows = author_rows.select(*[F.col(k).alias(f"_author_{k}") for k in keys],
                                      *[c for c in author_rows.columns if c not in keys])
-    same = posts["userId"] == author_rows["author_id"]
+    cond = posts["id"] == counts["postId"]
     for k in keys:
-        same = same & (posts[k] == author_rows[f"_author_{k}"])
-    joined = posts.join(author_rows, same)
-    joined = joined.drop("author_id", *[f"_author_{k}" for k in keys])
-    cond = joined["id"] == counts["postId"]
-    for k in keys:
-        cond = cond & (joined[k] == counts[k])
-    joined = joined.join(counts, cond, "left").drop("postId", *[counts[k] for k in keys])
-    joined = joined.withColumn("comment_count", F.coalesce(F.col("comment_count"), F.lit(0).cast("bigint")))
+        cond = cond & (posts[k] == counts[k])
+    counted = posts.join(counts, cond, "left").drop("postId", *[counts[k] for k in keys])
+    counted = counted.withColumn("comment_count", F.coalesce(F.col("comment_count"), F.lit(0).cast("bigint")))
     group = (*keys, "userId")
-    return attach_ranks(joined, length_ranks(posts.where(F.col("userId").isNotNull()), group), group)
+    ranked = attach_ranks(counted, length_ranks(posts.where(F.col("userId").isNotNull()), group), group)
+    same = ranked["userId"] == author_rows["author_id"]
+    for k in keys:
+        same = same & (ranked[k] == author_rows[f"_author_{k}"])
+    return ranked.join(author_rows, same).drop("author_id", *[f"_author_{k}" for k in keys])
 
 
 def ranked_posts(users: DataFrame, posts: DataFrame, comments: DataFrame, extra_keys=()) -> DataFrame:
